@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cardiolens import presets
 
 
-def _level_is(text: Column, level: str) -> Column:
+def _level_is(text: Column, level: str, normalized_input: bool = False) -> Column:
     """Level comparison that ignores case and surrounding white space."""
     from cardiolens.functions.text import normalized
-    return normalized(text) == F.lit(level.lower())
+    return (text if normalized_input else normalized(text)) == F.lit(level.lower())
 
 
-def linear_risk(age: Column, weight: Column, levels: dict[str, Column]) -> Column:
+def linear_risk(age: Column, weight: Column, levels: dict[str, Column], normalized_input: bool = False) -> Column:
     """Weighted sum of centred age and weight, marker levels and habits.
 
     ``levels`` maps each of cholesterol, glucose, blood_sugar, smoking,
@@ -25,21 +25,36 @@ def linear_risk(age: Column, weight: Column, levels: dict[str, Column]) -> Colum
     """
     risk = F.lit(presets.AGE_WEIGHT) * (age - F.lit(presets.AGE_CENTER))
     risk = risk + F.lit(presets.WEIGHT_WEIGHT) * (weight - F.lit(presets.WEIGHT_CENTER))
-    for name, weights in presets.LEVEL_WEIGHTS.items():
+    for name, level_weights in presets.LEVEL_WEIGHTS.items():
         col = levels[name]
         term = F.lit(0.0)
-        for level, weight in weights.items():
-            term = F.when(_level_is(col, level), F.lit(weight)).otherwise(term)
+        for level, w in level_weights.items():
+            term = F.when(_level_is(col, level, normalized_input), F.lit(w)).otherwise(term)
         risk = risk + term
-    for name, weight in presets.HABIT_WEIGHTS:
-        hit = F.when(_level_is(levels[name], "Yes"), F.lit(abs(weight))).otherwise(F.lit(0.0))
-        risk = risk + hit if weight > 0 else risk - hit
+    for name, w in presets.HABIT_WEIGHTS:
+        hit = F.when(_level_is(levels[name], "Yes", normalized_input), F.lit(abs(w))).otherwise(F.lit(0.0))
+        risk = risk + hit if w > 0 else risk - hit
     inputs_present = age.isNotNull() & weight.isNotNull()
     for col in levels.values():
         inputs_present = inputs_present & col.isNotNull()
     return F.when(inputs_present, risk)
 
 
+def with_linear_risk(df, out: str = "risk", age: str = "age", weight: str = "weight",
+                     level_cols: list[str] | None = None):
+    """Add the linear risk score as column ``out``.
+
+    Each level column is normalized once in its own projection, so the
+    stripping and lower-casing is not repeated for every level compared.
+    """
+    from cardiolens.functions.text import normalized
+    level_cols = presets.CATEGORICAL_COLUMNS[1:] if level_cols is None else level_cols
+    temps = {f"_norm_{c}": normalized(F.col(c)) for c in level_cols}
+    staged = df.withColumns(temps)
+    levels = {c: F.col(f"_norm_{c}") for c in level_cols}
+    return staged.withColumn(out, linear_risk(F.col(age), F.col(weight), levels, normalized_input=True)).drop(*temps)
+
+
 def noise_free_probability(risk: Column) -> Column:
     """``1 / (1 + exp(1.2 - risk))``: the label probability without noise."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-presets.LOGIT_INTERCEPT) - risk))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 MAX_CLASSES = 1_000
 
@@ -22,24 +23,25 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
 
 
 def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """Counts by (actual, predicted) over the sorted union of classes, zero cells included."""
-    counts = df.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    actual = counts.select(F.col("actual").alias("c"))
-    predicted = counts.select(F.col("predicted").alias("c"))
-    classes = actual.union(predicted).distinct().where(F.col("c").isNotNull())
-    grid = _class_grid(classes)
-    return grid.join(counts, ["actual", "predicted"], "left").select(
-        "actual", "predicted", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
-    )
+    """Counts by (actual, predicted) over the sorted union of classes, zero cells included.
 
-
-def _class_grid(classes: DataFrame) -> DataFrame:
-    """All (actual, predicted) pairs of a small class list, built as arrays so
-    no join is needed: one row holds the sorted class list, exploded twice."""
-    listed = classes.agg(F.array_sort(F.collect_set("c")).alias("cs"))
-    return listed.select(F.explode("cs").alias("actual"), "cs").select("actual", F.explode("cs").alias("predicted"))
+    The counting is one distributed aggregation; its result has at most
+    classes^2 rows (checked), so the grid with zero cells is completed on a
+    small local table and later report steps never rerun the aggregation.
+    """
+    counts = df.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
+        F.count(F.lit(1)).alias("count"))
+    rows = counts.limit(MAX_CLASSES * MAX_CLASSES + 1).collect()
+    classes = sorted({r["actual"] for r in rows if r["actual"] is not None}
+                     | {r["predicted"] for r in rows if r["predicted"] is not None})
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes")
+    found = {(r["actual"], r["predicted"]): r["count"] for r in rows}
+    dtype = df.schema[label].dataType
+    as_type = int if isinstance(dtype, IntegralType) else float
+    grid = [(as_type(a), as_type(p), int(found.get((a, p), 0))) for a in classes for p in classes]
+    label_type = dtype.simpleString()
+    return df.sparkSession.createDataFrame(grid, f"actual {label_type}, predicted {label_type}, count bigint")
 
 
 def classification_report(confusion: DataFrame, label_format=None) -> DataFrame:
@@ -204,7 +206,7 @@ def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     )
 
 
-def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, bins: int = 2_000) -> DataFrame:
+def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, bins: int = 1_000) -> DataFrame:
     """Approximate AUC from a score histogram, for very large tables.
 
     Scores are cut at approximate quantiles into about ``bins`` buckets; pairs

@@ -74,7 +74,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2
     n = sum(counts.values())
     bits = max(10, min(24, math.ceil(math.log2(max(2, n / rows_per_bucket)))))
     shift = 63 - bits
-    order = F.xxhash64(F.lit(seed), F.col(key)) & F.lit(0x7FFFFFFFFFFFFFFF)
+    order = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     keyed = df.withColumn("_order", order).withColumn("_bucket", F.shiftright(F.col("_order"), shift))
 
     # Per class, the bucket where the running count first reaches the quota.

@@ -270,11 +270,12 @@ class DropFirstEncoder(Estimator, _Base):
     single-level column disappears. Other columns pass through."""
 
     maxLevels = LevelCoder.maxLevels
+    positional = Param(Params._dummy(), "positional", "name indicators by position", typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, inputCols=None, maxLevels=DEFAULT_MAX_LEVELS):
+    def __init__(self, inputCols=None, maxLevels=DEFAULT_MAX_LEVELS, positional=False):
         super().__init__()
-        self._setDefault(maxLevels=DEFAULT_MAX_LEVELS)
+        self._setDefault(maxLevels=DEFAULT_MAX_LEVELS, positional=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "DropFirstEncoderModel":
@@ -282,25 +283,41 @@ class DropFirstEncoder(Estimator, _Base):
         levels = collect_levels(df, cols, self.getOrDefault(self.maxLevels))
         model = DropFirstEncoderModel()
         _copy_params(self, model)
+        model._set(positional=self.getOrDefault(self.positional))
         return model._with_state({"levels": levels, "order": cols})
 
 
 class DropFirstEncoderModel(Model, _Base):
+    """Fitted drop-first indicators. With ``positional`` set, indicator
+    columns are named ``_indicator_<i>`` so that names differing only in case
+    (levels 'Female' and 'female') never collide; ``indicator_names`` keeps
+    the readable ``<column>_<level>`` names in the same order."""
+
     maxLevels = LevelCoder.maxLevels
+    positional = Param(Params._dummy(), "positional", "name indicators by position", typeConverter=TypeConverters.toBoolean)
 
     def __init__(self):
         super().__init__()
+        self._setDefault(positional=False)
 
     def indicator_names(self) -> list[str]:
         state = self._state()
         return [f"{c}_{lv}" for c in state.get("order", []) for lv in state["levels"][c][1:]]
 
+    def output_names(self) -> list[str]:
+        """Column names the transform produces, in indicator order."""
+        names = self.indicator_names()
+        if self.getOrDefault(self.positional):
+            return [f"_indicator_{i}" for i in range(len(names))]
+        return names
+
     def _transform(self, df: DataFrame) -> DataFrame:
         state = self._state()
         cols = state.get("order", [])
+        pairs = [(c, lv) for c in cols for lv in state["levels"][c][1:]]
         indicators = [
-            F.when(F.col(c) == F.lit(lv), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}_{lv}")
-            for c in cols for lv in state["levels"][c][1:]
+            F.when(F.col(c) == F.lit(lv), F.lit(1)).otherwise(F.lit(0)).alias(name)
+            for (c, lv), name in zip(pairs, self.output_names())
         ]
         kept = [quoted(c) for c in df.columns if c not in cols]
         return df.select(*kept, *indicators)

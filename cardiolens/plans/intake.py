@@ -95,7 +95,7 @@ def _form_checks_sql() -> str:
             choices = ", ".join(f"'{v}'" for v in presets.FORM_CHOICES[c])
             cond = f"{c} IS NULL OR {c} NOT IN ({choices})"
         parts.append(f"CASE WHEN {cond} THEN '{c}' END")
-    return f"list_filter([{', '.join(parts)}], x -> x IS NOT NULL)"
+    return f"list_filter([{', '.join(parts)}], lambda x: x IS NOT NULL)"
 
 
 VALIDATE_INTAKE_FORMS_SQL = f"""
@@ -137,10 +137,11 @@ def valid_form_inputs(forms: DataFrame) -> DataFrame:
 def rule_risk(forms: DataFrame) -> DataFrame:
     """Rule chain over valid forms with the noise-free label model standing in
     for the forest: p = sigmoid(risk - 1.2) rounded to 4 decimals."""
-    inputs = valid_form_inputs(forms)
-    risk = risk_fn.linear_risk(F.col("age"), F.col("weight"), {c: F.col(c) for c in presets.CATEGORICAL_COLUMNS[1:]})
-    p = round_nearest_half_even(risk_fn.noise_free_probability(risk), 4)
-    chained = apply_rule_chain(inputs, p, F.when(p.isNotNull(), (p > F.lit(0.5)).cast("int")))
+    inputs = risk_fn.with_linear_risk(valid_form_inputs(forms))
+    staged = inputs.withColumn("_p_raw", risk_fn.noise_free_probability(F.col("risk")))
+    staged = staged.withColumn("_p", round_nearest_half_even(F.col("_p_raw"), 4))
+    prediction = F.when(F.col("_p").isNotNull(), (F.col("_p") > F.lit(0.5)).cast("int"))
+    chained = apply_rule_chain(staged, F.col("_p"), prediction)
     return chained.select(*RULE_COLUMNS)
 
 

@@ -21,14 +21,10 @@ from cardiolens.sources.tables import read_table
 _LEVEL_INPUTS = presets.CATEGORICAL_COLUMNS[1:]
 
 
-def _risk_column() -> F.Column:
-    return risk_fn.linear_risk(F.col("age"), F.col("weight"), {c: F.col(c) for c in _LEVEL_INPUTS})
-
-
 def cohort_linear_risk(spark: SparkSession, source: str) -> DataFrame:
     """The linear heart-risk score of every distinct patient record."""
     records = prep.distinct_patients(spark, source)
-    return records.select("record_id", "heart_disease", _risk_column().alias("risk"))
+    return risk_fn.with_linear_risk(records).select("record_id", "heart_disease", "risk")
 
 
 def _risk_sql(prefix: str = "") -> str:
@@ -58,6 +54,7 @@ def cohort_logistic_labels(spark: SparkSession, source: str, seed: int = presets
     )
 
 
+
 def rule_rows(spark: SparkSession, source: str) -> DataFrame:
     """Distinct records with a label and a risk score, and the rule prediction."""
     scored = cohort_linear_risk(spark, source).where(F.col("heart_disease").isNotNull() & F.col("risk").isNotNull())
@@ -155,7 +152,7 @@ SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
 FROM run"""
 
 
-def binned_roc_auc(spark: SparkSession, source: str, bins: int = 2_000) -> DataFrame:
+def binned_roc_auc(spark: SparkSession, source: str, bins: int = 1_000) -> DataFrame:
     """Approximate AUC of the risk score from a quantile-binned histogram."""
     return metrics.binned_roc_auc(rule_rows(spark, source), "heart_disease", "risk", bins=bins)
 

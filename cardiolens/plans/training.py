@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardiolens import presets
 from cardiolens.operators import metrics
 from cardiolens.operators.forest import class_probability, feature_importances, forest_classifier, stable_layout
-from cardiolens.operators.split import split_sizes, stratified_split
+from cardiolens.operators import split as splitting
 from cardiolens.operators.stages import ClassIndex, ClassIndexModel, FeatureVector, PopulationScaler, PopulationScalerModel
 from cardiolens.operators.validate import require_columns
 from cardiolens.plans import preprocessing as prep
@@ -37,14 +37,14 @@ def paths(spark: SparkSession, source: str) -> dict:
 
 def stratified_split_sizes(spark: SparkSession, source: str, test_size: float = presets.TEST_SIZE) -> DataFrame:
     """Exact per-class train and test sizes for the processed records."""
-    return split_sizes(prep.processed_patients(spark, source), presets.LABEL, test_size)
+    return splitting.split_sizes(prep.processed_patients(spark, source), presets.LABEL, test_size)
 
 
 def stratified_split(spark: SparkSession, source: str, test_size: float = presets.TEST_SIZE,
                      seed: int = presets.DEFAULT_SEED) -> DataFrame:
     """Train or test for every processed record, seeded by record key."""
     processed = prep.processed_patients(spark, source)
-    return stratified_split(processed, presets.LABEL, "record_id", test_size, seed).select(
+    return splitting.stratified_split(processed, presets.LABEL, "record_id", test_size, seed).select(
         "record_id", presets.LABEL, "split")
 
 
@@ -55,7 +55,7 @@ def prepare_training_split(spark: SparkSession, source: str, test_size: float =
     p = paths(spark, source)
     processed = prep.processed_patients(spark, source)
     require_columns(processed, [presets.LABEL] + presets.SCALED_COLUMNS)
-    split = stratified_split(processed, presets.LABEL, "record_id", test_size, seed)
+    split = splitting.stratified_split(processed, presets.LABEL, "record_id", test_size, seed)
     scaler = PopulationScaler(inputCols=presets.SCALED_COLUMNS).fit(split.where(F.col("split") == "train"))
     scaler.write().overwrite().save(p["scaler"])
     ws.commit(spark, p["scaler"])
