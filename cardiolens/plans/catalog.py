@@ -69,3 +69,19 @@ def check_trainable_tables(spark: SparkSession, source: str) -> DataFrame:
         target, _ = detect_target(rows.columns)
         frames.append(check_trainable(rows, target, excluded).selectExpr(f"'{t}' AS table_name", "*"))
     return _union(frames)
+
+
+CHECK_TRAINABLE_TABLES_SQL = """
+SELECT 'patients' AS table_name, 'heart_disease' AS target_column, count(*) AS rows, CAST(13 AS INTEGER) AS features,
+       count(DISTINCT heart_disease) AS classes, count(*) > 0 AND count(DISTINCT heart_disease) >= 2 AS trainable
+FROM (SELECT DISTINCT * FROM patients)
+UNION ALL
+SELECT 'study_upload', 'disease', count(*), CAST(12 AS INTEGER),
+       count(DISTINCT disease) + max(CAST(disease IS NULL AS INTEGER)),
+       count(*) > 0 AND count(DISTINCT disease) + max(CAST(disease IS NULL AS INTEGER)) >= 2
+FROM (SELECT DISTINCT * FROM study_upload)"""
+
+DETECT_TARGET_COLUMN_SQL = """
+SELECT * FROM (VALUES ('patients', 'heart_disease', true), ('score_requests', 'request_id', false),
+                      ('intake_forms', 'form_id', false), ('study_upload', 'disease', true))
+  AS t(table_name, target_column, matched)"""

@@ -13,6 +13,7 @@ from cardiolens.functions.rounding import round_nearest_half_even
 from cardiolens.operators.validate import intake_input_columns
 from cardiolens.operators.validate import intake_model_inputs as to_model_inputs
 from cardiolens.operators.validate import validate_forms
+from cardiolens.plans import sql_parts as sp
 from cardiolens.plans import workspace as ws
 from cardiolens.sources.tables import distinct_by_key, read_table
 
@@ -169,10 +170,68 @@ GROUP BY 1, 2, 3"""
 def risk_level_by_clinic(spark: SparkSession, source: str) -> DataFrame:
     """Spread of valid submissions over overall risk levels per clinic."""
     scored = intake_rule_risk(spark, source)
+    # Summing values fixed to 10 decimals is exact, so the mean does not depend on the
+    # order in which partitions add their rows.
+    exact = F.col("combined_probability").cast("decimal(38,10)")
     per_level = scored.groupBy("clinic_id", "overall_level").agg(
-        F.count(F.lit(1)).alias("forms"), F.avg("combined_probability").alias("mean_combined"))
+        F.count(F.lit(1)).alias("forms"), F.sum(exact).alias("_total")
+    ).withColumn("mean_combined", F.col("_total").cast("double") / F.col("forms")).drop("_total")
     # One row per clinic and level present: a small table, so a per-clinic window over it is cheap.
     share = F.col("forms") / F.sum("forms").over(Window.partitionBy("clinic_id"))
     clinics = read_table(spark, source, "clinics").select("clinic_id", "clinic_name")
     return per_level.withColumn("share", share).join(clinics, "clinic_id", "left").select(
         "clinic_id", "clinic_name", "overall_level", "forms", "mean_combined", "share")
+
+
+def _rule_chain_sql(p: str, prediction: str) -> str:
+    """Rule columns after the model, over a relation with p and prediction columns."""
+    low = " + ".join(f"CAST(form_{c} = 'Low' AS INTEGER)" for c in ["cholesterol", "glucose", "blood_sugar"])
+    status = _bp_sql("systolic_bp", "diastolic_bp", 0)
+    adjustment = _bp_sql("systolic_bp", "diastolic_bp", 2)
+    bmi = "(weight / (greatest(height / 100.0::DOUBLE, 0.01::DOUBLE) * greatest(height / 100.0::DOUBLE, 0.01::DOUBLE)))"
+    return f"""
+s1 AS (SELECT *, least(1.0::DOUBLE, {p} + least(0.04::DOUBLE, 0.02::DOUBLE * ({low}))) AS probability,
+              {status} AS bp_status, {adjustment} AS adjustment, {bmi} AS bmi FROM scored),
+s2 AS (SELECT *, CASE WHEN {prediction} = 1 THEN probability ELSE 1.0::DOUBLE - probability END AS confidence,
+              least(1.0::DOUBLE, probability + adjustment) AS combined_probability FROM s1)
+SELECT form_id, clinic_id, {p} AS p, {prediction} AS prediction, probability, confidence, bp_status,
+  CASE WHEN combined_probability < 0.30::DOUBLE THEN 'Low' WHEN combined_probability < 0.50::DOUBLE THEN 'Moderate' ELSE 'High' END AS overall_level,
+  combined_probability, bmi,
+  CASE WHEN bmi < 18.5::DOUBLE THEN 'Underweight' WHEN bmi < 25.0::DOUBLE THEN 'Normal' WHEN bmi < 30.0::DOUBLE THEN 'Overweight' ELSE 'Obese' END AS bmi_status,
+  least(100.0::DOUBLE, greatest(0.0::DOUBLE, bmi / 40.0::DOUBLE * 100.0::DOUBLE)) AS bmi_scaled
+FROM s2"""
+
+
+def _intake_rule_risk_sql() -> str:
+    from cardiolens.plans.rules import _risk_sql
+    level = lambda c: f"CASE {c} WHEN 'Normal' THEN 'Medium' WHEN 'Low' THEN 'Low' WHEN 'High' THEN 'High' END"
+    p = sp.round_nearest_sql("1.0::DOUBLE / (1.0::DOUBLE + exp(1.2::DOUBLE - risk))", 4)
+    return f"""
+WITH f AS (SELECT DISTINCT * FROM intake_forms),
+v AS (SELECT * FROM f WHERE len({_form_checks_sql()}) = 0),
+i AS (SELECT form_id, clinic_id, systolic_bp, diastolic_bp, cholesterol AS form_cholesterol, glucose AS form_glucose,
+             blood_sugar AS form_blood_sugar, CAST(age AS DOUBLE) AS age, gender, height, weight,
+             {level('cholesterol')} AS cholesterol, {level('glucose')} AS glucose, {level('blood_sugar')} AS blood_sugar,
+             smoking_drinking AS smoking, smoking_drinking AS drinking, 'No' AS yoga, 'No' AS exercise, 'No' AS gym FROM v),
+r AS (SELECT *, {_risk_sql()} AS risk FROM i),
+scored AS (SELECT *, {p} AS p_rounded FROM r),
+{_rule_chain_sql('p_rounded', 'CAST(p_rounded > 0.5::DOUBLE AS INTEGER)')}"""
+
+
+INTAKE_RULE_RISK_SQL = _intake_rule_risk_sql()
+
+RISK_LEVEL_BY_CLINIC_SQL = f"""
+WITH r AS ({INTAKE_RULE_RISK_SQL}),
+g AS (SELECT clinic_id, overall_level, count(*) AS forms,
+             CAST(sum(CAST(combined_probability AS DECIMAL(38, 10))) AS DOUBLE) / count(*) AS mean_combined
+      FROM r GROUP BY 1, 2)
+SELECT g.clinic_id, c.clinic_name, g.overall_level, g.forms, g.mean_combined,
+       g.forms / sum(g.forms) OVER (PARTITION BY g.clinic_id) AS share
+FROM g LEFT JOIN clinics c ON g.clinic_id = c.clinic_id"""
+
+STREAM_INTAKE_BP_COUNTS_SQL = f"""
+WITH f AS (SELECT *, date_trunc('hour', timezone('UTC', submitted_at)) AS window_start
+           FROM (SELECT DISTINCT * FROM intake_forms) WHERE systolic_bp IS NOT NULL AND diastolic_bp IS NOT NULL)
+SELECT window_start, clinic_id, {_bp_sql('systolic_bp', 'diastolic_bp', 0)} AS bp_status, count(*) AS forms
+FROM f WHERE timezone('UTC', received_at) <= window_start + INTERVAL 7 HOUR
+GROUP BY 1, 2, 3"""

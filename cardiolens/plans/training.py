@@ -207,3 +207,25 @@ def explain_saved_risk_model(spark: SparkSession, source: str) -> DataFrame:
     """``explain_risk_model`` for these tables, training the model first if none is saved."""
     ensure_risk_model(spark, source)
     return explain_risk_model(spark, source)
+
+
+def split_sizes_sql(relation: str, label: str, label_type: str, test_size: float = presets.TEST_SIZE) -> str:
+    """Reference SQL of exact stratified split sizes over ``relation``."""
+    return f"""
+WITH c AS (SELECT {label} AS class, count(*) AS total FROM ({relation}) GROUP BY 1),
+n AS (SELECT sum(total) AS n, CAST(ceil({test_size!r}::DOUBLE * sum(total)) AS BIGINT) AS n_test FROM c),
+b AS (SELECT class, total, n.n - n.n_test AS n_train, ((n.n - n.n_test) * total) // n.n AS base,
+             ((n.n - n.n_test) * total) % n.n AS rem FROM c, n),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, class) AS rk, n_train - sum(base) OVER () AS missing FROM b)
+SELECT CAST(class AS {label_type}) AS class, total,
+       CAST(base + CASE WHEN rk <= missing THEN 1 ELSE 0 END AS BIGINT) AS train,
+       CAST(total - base - CASE WHEN rk <= missing THEN 1 ELSE 0 END AS BIGINT) AS test
+FROM r"""
+
+
+def _processed_sql() -> str:
+    from cardiolens.plans.sql_parts import processed_sql
+    return processed_sql()
+
+
+STRATIFIED_SPLIT_SIZES_SQL = split_sizes_sql(_processed_sql(), "heart_disease", "DOUBLE")
