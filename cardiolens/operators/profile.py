@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardiolens.operators.stages import quoted
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 
 
 def table_shape(df: DataFrame, name: str, key: str) -> DataFrame:
@@ -43,34 +45,52 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
-    One aggregation computes every pair. A column that is constant over the
-    shared rows gives null instead of NaN; the diagonal is 1 otherwise.
+    Null-free columns go through MLlib's ``Correlation``, which aggregates
+    the covariance matrix of one vector column in a single tree aggregation.
+    When a column has nulls, each pair is aggregated over its own complete
+    rows instead. A column constant over the shared rows gives null.
     """
-    aggs = []
-    index = {}
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            name = f"r{i}_{j}"
-            index[(i, j)] = index[(j, i)] = name
-            if i == j:
-                aggs.append(F.stddev_pop(x).alias(name))
-            else:
-                aggs.append(F.corr(F.when(both, x), F.when(both, y)).alias(name))
-    row = df.agg(*aggs)
-    items = []
+    values = {c: F.col(c).cast("double") for c in columns}
+    nulls = df.agg(*[F.count_if(v.isNull()).alias(f"z{i}") for i, v in enumerate(values.values())]).collect()[0]
+    if any(nulls[f"z{i}"] > 0 for i in range(len(columns))):
+        return _pairwise_correlation(df, columns)
+    vectors = df.select(array_to_vector(F.array(*values.values())).alias("v"))
+    matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray().tolist()
+    rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            v = F.col(index[(i, j)])
-            if i == j:
-                value = F.when(v > 0, F.lit(1.0))
+            v = matrix[i][j]
+            if math.isnan(v) or math.isnan(matrix[i][i]) or math.isnan(matrix[j][j]):
+                v = None
             else:
-                value = F.when(~F.isnan(v), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), v)))
-            items.append(F.struct(F.lit(a).alias("row_column"), F.lit(b).alias("col_column"), value.alias("corr")))
-    return row.select(F.explode(F.array(*items)).alias("c")).select("c.*")
+                v = 1.0 if i == j else max(-1.0, min(1.0, v))
+            rows.append((a, b, v))
+    return df.sparkSession.createDataFrame(rows, "row_column string, col_column string, corr double")
+
+
+def _pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Correlation of each pair over the rows where both values are present:
+    rows are reshaped into (pair, x, y) and aggregated per pair with stable
+    running moments; partial aggregation keeps the shuffle at one row per
+    pair and partition."""
+    pairs = [
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y"))
+        for i, a in enumerate(columns) for j, b in enumerate(columns) if j >= i
+    ]
+    long = df.select(F.explode(F.array(*pairs)).alias("q")).select("q.*").where(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("a", "b").agg(
+        F.covar_pop("x", "y").alias("c"), F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
+    ratio = F.try_divide(F.col("c"), F.col("sx") * F.col("sy"))
+    value = F.when((F.col("sx") > 0) & (F.col("sy") > 0),
+                   F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio))))
+    upper = stats.select("a", "b", value.alias("corr"))
+    mirrored = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
+    found = upper.unionByName(mirrored)
+    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
+    return grid.join(found, ["a", "b"], "left").select(
+        F.col("a").alias("row_column"), F.col("b").alias("col_column"), "corr")
 
 
 def _range(df: DataFrame, columns: list[str]) -> dict:

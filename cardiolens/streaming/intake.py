@@ -10,7 +10,7 @@ from cardiolens.functions import rules
 from cardiolens.operators.validate import validate_forms
 from cardiolens.plans import intake as intake_plans
 from cardiolens.plans import workspace as ws
-from cardiolens.streaming.runner import (deduplicated, hour_start, read_output, run_to_end, table_stream,
+from cardiolens.streaming.runner import (deduplicated, hour_start, read_output, run_to_end, stream_tag, table_stream,
                                          write_batch_output)
 
 LATENESS_HOURS = 6
@@ -31,6 +31,7 @@ def hourly_bp_counts(spark: SparkSession, source: str, max_files_per_trigger: in
     form alone, so counts do not depend on how arrivals fall into batches.
     """
     f = folders or _folders(spark, source, "intake_bp_counts")
+    tag = stream_tag(f["checkpoint"])
     forms = deduplicated(table_stream(spark, source, "intake_forms", max_files_per_trigger), "form_id", "received_at")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,12 +43,12 @@ def hourly_bp_counts(spark: SparkSession, source: str, max_files_per_trigger: in
         classified = classified.persist()
         counts = classified.where(on_time).groupBy("window_start", "clinic_id", "bp_status").agg(
             F.count(F.lit(1)).alias("forms"))
-        write_batch_output(counts, f["counts"], batch_id)
-        write_batch_output(classified.where(~on_time), f["late"], batch_id)
+        write_batch_output(counts, f["counts"], tag, batch_id)
+        write_batch_output(classified.where(~on_time), f["late"], tag, batch_id)
         classified.unpersist()
 
     run_to_end(forms, f["checkpoint"], on_batch)
-    counts = read_output(spark, f["counts"], COUNT_SCHEMA)
+    counts = read_output(spark, f["counts"], COUNT_SCHEMA, tag)
     return counts.groupBy("window_start", "clinic_id", "bp_status").agg(F.sum("forms").cast("long").alias("forms"))
 
 
@@ -61,12 +62,13 @@ def rule_risk_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     """Apply the calculator's rule chain to forms as they arrive; invalid
     forms go to quarantine once each; results are appended per batch."""
     f = folders or _folders(spark, source, "intake_rule_risk")
+    tag = stream_tag(f["checkpoint"])
     forms = deduplicated(table_stream(spark, source, "intake_forms", max_files_per_trigger), "form_id", "received_at")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch_output(validate_forms(batch).where(~F.col("is_valid")), f["quarantine"], batch_id)
-        write_batch_output(intake_plans.rule_risk(batch), f["results"], batch_id)
+        write_batch_output(validate_forms(batch).where(~F.col("is_valid")), f["quarantine"], tag, batch_id)
+        write_batch_output(intake_plans.rule_risk(batch), f["results"], tag, batch_id)
         batch.unpersist()
 
     run_to_end(forms, f["checkpoint"], on_batch)
@@ -74,7 +76,7 @@ def rule_risk_stream(spark: SparkSession, source: str, max_files_per_trigger: in
         ("form_id", "bigint"), ("clinic_id", "int"), ("p", "double"), ("prediction", "int"), ("probability", "double"),
         ("confidence", "double"), ("bp_status", "string"), ("overall_level", "string"),
         ("combined_probability", "double"), ("bmi", "double"), ("bmi_status", "string"), ("bmi_scaled", "double")])
-    return read_output(spark, f["results"], schema).select(*intake_plans.RULE_COLUMNS)
+    return read_output(spark, f["results"], schema, tag).select(*intake_plans.RULE_COLUMNS)
 
 
 def stream_intake_rule_risk(spark: SparkSession, source: str) -> DataFrame:
