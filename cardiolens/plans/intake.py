@@ -21,8 +21,19 @@ RULE_COLUMNS = ["form_id", "clinic_id", "p", "prediction", "probability", "confi
                 "combined_probability", "bmi", "bmi_status", "bmi_scaled"]
 
 
-def distinct_forms(spark: SparkSession, source: str) -> DataFrame:
-    return distinct_by_key(read_table(spark, source, "intake_forms"), "form_id")
+def distinct_forms(spark: SparkSession, source: str, where: Column | None = None, columns=None) -> DataFrame:
+    """Forms once per form_id. Repeats are exact copies, so a row filter may
+    run before the deduplication, where it reaches the Parquet scan."""
+    forms = read_table(spark, source, "intake_forms")
+    return distinct_by_key(forms if where is None else forms.where(where), "form_id", columns)
+
+
+FORM_FIELDS = ["clinic_id", "age", "systolic_bp", "diastolic_bp", "height", "weight", "gender", "blood_sugar",
+               "smoking_drinking", "glucose", "cholesterol"]
+
+
+def _both_pressures() -> Column:
+    return F.col("systolic_bp").isNotNull() & F.col("diastolic_bp").isNotNull()
 
 
 def utc_day(ts: Column) -> Column:
@@ -38,7 +49,7 @@ def with_bp_class(df: DataFrame) -> DataFrame:
 
 def blood_pressure_class(spark: SparkSession, source: str) -> DataFrame:
     """Five-way blood pressure class, severity and risk adjustment per form."""
-    forms = distinct_forms(spark, source).where(F.col("systolic_bp").isNotNull() & F.col("diastolic_bp").isNotNull())
+    forms = distinct_forms(spark, source, _both_pressures())
     return with_bp_class(forms).select("form_id", "systolic_bp", "diastolic_bp", "bp_status", "severity", "adjustment")
 
 
@@ -78,7 +89,7 @@ def checked_forms(spark: SparkSession, source: str) -> DataFrame:
 def validate_intake_forms(spark: SparkSession, source: str) -> DataFrame:
     """Check each submission against the form's rule set; invalid forms are
     written with their errors to a quarantine table."""
-    checked = checked_forms(spark, source)
+    checked = validate_forms(distinct_forms(spark, source, columns="*"))
     quarantine = f"{ws.workspace(spark, source)}/intake_quarantine"
     ws.write_table(checked.where(~F.col("is_valid")), quarantine)
     return checked.select("form_id", "clinic_id", "is_valid", "errors")
@@ -148,12 +159,12 @@ def rule_risk(forms: DataFrame) -> DataFrame:
 
 def intake_rule_risk(spark: SparkSession, source: str) -> DataFrame:
     """The calculator's risk rules for every valid intake form."""
-    return rule_risk(distinct_forms(spark, source))
+    return rule_risk(distinct_forms(spark, source, columns=FORM_FIELDS))
 
 
 def bp_status_by_clinic_day(spark: SparkSession, source: str) -> DataFrame:
     """Daily submissions per clinic and blood pressure class (UTC day of submission)."""
-    forms = distinct_forms(spark, source).where(F.col("systolic_bp").isNotNull() & F.col("diastolic_bp").isNotNull())
+    forms = distinct_forms(spark, source, _both_pressures())
     return forms.groupBy(
         "clinic_id", utc_day(F.col("submitted_at")).alias("day"),
         rules.bp_status(F.col("systolic_bp"), F.col("diastolic_bp")).alias("bp_status"),

@@ -57,7 +57,7 @@ def approx_median_impute(spark: SparkSession, source: str, accuracy: int = 10_00
 
 def impute_categorical_mode(spark: SparkSession, source: str) -> DataFrame:
     """Fill missing answers with each column's most frequent value (ties to the smallest)."""
-    records = prep.distinct_patients(spark, source)
+    records = prep.distinct_patients(spark, source, columns=_TEXT)
     fills = exact_fill_values(records, [], _TEXT)
     return records.select("record_id", *[
         (F.col(c) if fills[c] is None else F.coalesce(F.col(c), F.lit(fills[c]))).alias(c) for c in _TEXT
@@ -84,7 +84,7 @@ SELECT record_id, {sp.training_bmi_sql('height', 'weight')} AS BMI FROM ({sp.DIS
 
 def category_code_vocabulary(spark: SparkSession, source: str) -> DataFrame:
     """Code of every level of the nine text columns, and the records holding it."""
-    records = prep.distinct_patients(spark, source)
+    records = prep.distinct_patients(spark, source, columns=_TEXT)
     pairs = records.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("level")) for c in _TEXT
     ])).alias("p")).select("p.*").where(F.col("level").isNotNull())
@@ -167,7 +167,7 @@ FROM p"""
 def patients_csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Write distinct patient records as headed CSV files and read them back
     under the declared schema."""
-    records = prep.distinct_patients(spark, source)
+    records = prep.distinct_patients(spark, source, columns="*")
     folder = f"{ws.workspace(spark, source)}/patients_csv"
     csv_io.write_csv(records, folder)
     return csv_io.read_csv(spark, folder, schemas.PATIENTS)

@@ -23,9 +23,12 @@ PROCESSED_COLUMNS = [
 ]
 
 
-def distinct_patients(spark: SparkSession, source: str) -> DataFrame:
-    """Patient records as loaded, exact copies counted once."""
-    return distinct_by_key(read_table(spark, source, "patients"), "record_id")
+def distinct_patients(spark: SparkSession, source: str, where=None, columns=None) -> DataFrame:
+    """Patient records as loaded, exact copies counted once. Copies are
+    identical, so a row filter may run first, where it reaches the scan;
+    ``columns`` keeps only the columns a job reads (see ``distinct_by_key``)."""
+    records = read_table(spark, source, "patients")
+    return distinct_by_key(records if where is None else records.where(where), "record_id", columns)
 
 
 def preprocessor() -> Pipeline:
@@ -53,7 +56,7 @@ def run_preprocessing(spark: SparkSession, source: str) -> DataFrame:
     """Fit and apply the preprocessor; write the processed table, the model,
     the fill values and the codes; return the processed rows."""
     paths = processed_paths(spark, source)
-    records = distinct_patients(spark, source)
+    records = distinct_patients(spark, source, columns="*")
     model = fit_preprocessor(records)
     model.write().overwrite().save(paths["model"])
     ws.commit(spark, paths["model"])

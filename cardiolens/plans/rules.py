@@ -19,11 +19,12 @@ from cardiolens.sources.reports import write_report
 from cardiolens.sources.tables import read_table
 
 _LEVEL_INPUTS = presets.CATEGORICAL_COLUMNS[1:]
+_RISK_INPUTS = ["age", "weight"] + _LEVEL_INPUTS + ["heart_disease"]
 
 
 def cohort_linear_risk(spark: SparkSession, source: str) -> DataFrame:
     """The linear heart-risk score of every distinct patient record."""
-    records = prep.distinct_patients(spark, source)
+    records = prep.distinct_patients(spark, source, columns=_RISK_INPUTS)
     return risk_fn.with_linear_risk(records).select("record_id", "heart_disease", "risk")
 
 
@@ -57,7 +58,8 @@ def cohort_logistic_labels(spark: SparkSession, source: str, seed: int = presets
 
 def rule_rows(spark: SparkSession, source: str) -> DataFrame:
     """Distinct records with a label and a risk score, and the rule prediction."""
-    scored = cohort_linear_risk(spark, source).where(F.col("heart_disease").isNotNull() & F.col("risk").isNotNull())
+    records = prep.distinct_patients(spark, source, F.col("heart_disease").isNotNull(), columns=_RISK_INPUTS)
+    scored = risk_fn.with_linear_risk(records).select("record_id", "heart_disease", "risk").where(F.col("risk").isNotNull())
     return scored.withColumn("prediction", (F.col("risk") > F.lit(presets.RULE_THRESHOLD)).cast("int"))
 
 
@@ -170,7 +172,7 @@ def generate_cohort(spark: SparkSession, source: str, seed: int = presets.DEFAUL
 
 def bmi_status_class(spark: SparkSession, source: str) -> DataFrame:
     """Unrounded BMI, its weight class and meter position per record."""
-    records = prep.distinct_patients(spark, source).where(F.col("height").isNotNull() & F.col("weight").isNotNull())
+    records = prep.distinct_patients(spark, source, F.col("height").isNotNull() & F.col("weight").isNotNull())
     bmi = rules.unrounded_bmi(F.col("height"), F.col("weight"))
     return records.select("record_id", bmi.alias("bmi")).select(
         "record_id", "bmi", rules.bmi_status(F.col("bmi")).alias("bmi_status"),
@@ -194,8 +196,8 @@ FROM (SELECT record_id, {_bmi_sql('height', 'weight')} AS bmi FROM ({sp.DISTINCT
 
 def bmi_class_disease_rate(spark: SparkSession, source: str) -> DataFrame:
     """Records per BMI class and the diagnosed share in each."""
-    records = prep.distinct_patients(spark, source).where(
-        F.col("height").isNotNull() & F.col("weight").isNotNull() & F.col("heart_disease").isNotNull())
+    records = prep.distinct_patients(
+        spark, source, F.col("height").isNotNull() & F.col("weight").isNotNull() & F.col("heart_disease").isNotNull())
     status = rules.bmi_status(rules.unrounded_bmi(F.col("height"), F.col("weight")))
     return records.groupBy(status.alias("bmi_status")).agg(
         F.count(F.lit(1)).alias("patients"), F.sum((F.col("heart_disease") == 1).cast("long")).alias("positives")
@@ -215,7 +217,7 @@ def disease_rate_by_clinic(spark: SparkSession, source: str) -> DataFrame:
     Counts are aggregated per clinic first (partial aggregation absorbs a
     clinic holding a large share of rows), then joined to the clinic list.
     """
-    records = prep.distinct_patients(spark, source).where(F.col("heart_disease").isNotNull())
+    records = prep.distinct_patients(spark, source, F.col("heart_disease").isNotNull())
     per_clinic = records.groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("records"), F.sum((F.col("heart_disease") == 1).cast("long")).alias("positives"))
     clinics = read_table(spark, source, "clinics").select("clinic_id", "clinic_name", "region")

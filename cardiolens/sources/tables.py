@@ -24,7 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
+def distinct_by_key(df: DataFrame, key: str, columns: list[str] | str | None = None) -> DataFrame:
     """One row per key. Rows sharing a key are exact copies in these tables, so
-    any copy serves; the aggregation combines copies map-side before the shuffle."""
-    return df.dropDuplicates([key])
+    any copy serves, and copies are combined map-side before the shuffle.
+
+    With ``columns`` (a list, or ``"*"`` for all), only those columns are kept
+    and whole rows are deduplicated: a hash aggregation on the row itself,
+    which avoids the sort that keeping the first value of text columns needs.
+    Without it, the key alone is deduplicated and later projections still
+    prune the scan.
+    """
+    if columns is None:
+        return df.dropDuplicates([key])
+    if columns == "*":
+        return df.distinct()
+    return df.select(key, *[c for c in columns if c != key]).distinct()
