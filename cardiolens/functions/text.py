@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space: Unicode White_Space plus the ASCII
-# information separators that Python's str.strip() also removes.
-_EDGE_SPACE = r"^[\p{IsWhite_Space}\x1c-\x1f]+|[\p{IsWhite_Space}\x1c-\x1f]+$"
+# White space stripped from both ends: the Unicode White_Space characters
+# (U+0009-U+000D, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
+# U+2029, U+202F, U+205F, U+3000) and the ASCII information separators
+# U+001C-U+001F that Python's str.strip() also removes.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_space(text: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    """Remove leading and trailing white space of any kind (a character-set
+    trim, no regular expression)."""
+    return F.trim(text, F.lit(WHITE_SPACE))
 
 
 def normalized(text: Column) -> Column:

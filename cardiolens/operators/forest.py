@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stable_layout(df: DataFrame, key: str, rows: int, rows_per_partition: int = 250_000) -> DataFrame:
+def stable_layout(df: DataFrame, key: str, rows: int, rows_per_partition: int = 100_000,
+                  min_partitions: int = 16, max_partitions: int = 8192) -> DataFrame:
     """Lay rows out the same way on every run: hash partitions by key, a
     partition count that depends only on the row count, rows sorted inside.
     MLlib's bootstrap draws per partition, so a fixed layout makes a seeded
-    forest repeatable."""
-    parts = max(1, math.ceil(rows / rows_per_partition))
+    forest repeatable; at least ``min_partitions`` keep every core busy."""
+    parts = min(max_partitions, max(min_partitions, math.ceil(rows / rows_per_partition)))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
@@ -25,7 +26,7 @@ def forest_classifier(num_trees: int, seed: int, max_depth: int = 10, max_bins:
     return RandomForestClassifier(
         featuresCol=features_col, labelCol=label_col, numTrees=num_trees, seed=seed, maxDepth=max_depth,
         maxBins=max_bins, featureSubsetStrategy=features_per_split, impurity="gini", minInstancesPerNode=1,
-        subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True,
+        subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True, maxMemoryInMB=512,
     )
 
 

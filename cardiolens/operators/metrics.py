@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from cardiolens.operators.materialize import materialized
+
 MAX_CLASSES = 1_000
 
 
@@ -159,7 +161,7 @@ def roc_curve(df: DataFrame, label: str, score: str, positive=1, drop_intermedia
     is when its own counts equal those of the next lower score. A first point
     at +Infinity with rates 0, 0 is added. Rates are null for a missing class.
     """
-    counts = score_counts(df, label, score, positive)
+    counts = materialized(score_counts(df, label, score, positive))
     running = running_counts_from_top(counts)
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     top = F.col("tp") == F.col("pos")
@@ -192,7 +194,7 @@ def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     pair count is summed exactly in decimal arithmetic; auc is null when a
     class is absent.
     """
-    counts = score_counts(df, label, score, positive)
+    counts = materialized(score_counts(df, label, score, positive))
     running = running_counts_from_top(counts)
     above = F.col("tp") - F.col("pos")
     pairs = (F.col("neg").cast("decimal(38,0)") * (F.lit(2) * above + F.col("pos")).cast("decimal(38,0)"))

@@ -208,16 +208,16 @@ def merge_visits_in_batches(spark: SparkSession, visits: DataFrame, table: str,
 
 
 def latest_patient_records(spark: SparkSession, source: str) -> DataFrame:
-    """Each patient's latest visit as the current record, merged month by month."""
+    """Each patient's latest visit as the current record, merged quarter by quarter."""
     visits = read_table(spark, source, "patients")
     bounds = visits.agg(F.min("recorded_at"), F.max("recorded_at")).collect()[0]
     boundaries = []
     if bounds[0] is not None:
-        start = F.date_trunc("month", F.lit(bounds[0]))
-        months = spark.range(1).select(F.explode(F.sequence(
-            F.add_months(start, 1).cast("timestamp"), F.lit(bounds[1]).cast("timestamp"), F.expr("INTERVAL 1 MONTH")
+        start = F.date_trunc("quarter", F.lit(bounds[0]))
+        quarters = spark.range(1).select(F.explode(F.sequence(
+            F.add_months(start, 3).cast("timestamp"), F.lit(bounds[1]).cast("timestamp"), F.expr("INTERVAL 3 MONTHS")
         )).alias("b")).collect()
-        boundaries = [r["b"] for r in months]
+        boundaries = [r["b"] for r in quarters]
     table = f"{ws.workspace(spark, source)}/current_patients"
     return merge_visits_in_batches(spark, visits, table, boundaries)
 

@@ -22,7 +22,7 @@ from cardiolens.plans import preprocessing as prep
 from cardiolens.plans import workspace as ws
 from cardiolens.sources.reports import write_report
 
-RISK_FOREST_DEPTH = 12
+RISK_FOREST_DEPTH = 10
 PREPARED_COLUMNS = ["record_id", "split"] + presets.FEATURE_ORDER + [presets.LABEL]
 
 

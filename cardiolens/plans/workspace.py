@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolens.sources import fs
 
 COMMIT_MARKER = "_COMMITTED"
+RUN_KEY = "cardiolens.run"  # optional label that keeps one run's outputs apart from another's
 _CODE_DIGEST = None
 
 
@@ -50,6 +51,7 @@ def workspace(spark: SparkSession, source: str) -> str:
     h.update(source.rstrip("/").encode())
     h.update(_source_listing(spark, source).encode())
     h.update(_code_digest().encode())
+    h.update((spark.conf.get(RUN_KEY, None) or "").encode())
     return f"{fs.work_root(spark)}/cardiolens/{h.hexdigest()[:16]}"
 
 
