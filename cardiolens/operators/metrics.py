@@ -117,7 +117,13 @@ def _score_buckets(counts: DataFrame, buckets: int) -> DataFrame:
     return Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
 
 
-def running_counts_from_top(counts: DataFrame, buckets: int = 64) -> DataFrame:
+def _bucket_count(counts: DataFrame, scores_per_bucket: int = 1_000_000) -> int:
+    """Enough range buckets that each orders at most about a million distinct scores."""
+    distinct = counts.count()
+    return int(min(4096, max(64, -(-distinct // scores_per_bucket))))
+
+
+def running_counts_from_top(counts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add ``tp`` and ``fp``: positives and negatives with score >= each
     distinct score, plus ``next_pos``/``next_neg`` (counts at the next lower
     score, null at the lowest).
@@ -125,7 +131,7 @@ def running_counts_from_top(counts: DataFrame, buckets: int = 64) -> DataFrame:
     Distinct scores are range-bucketed; each bucket is ordered in its own
     task, and per-bucket totals (one row per bucket) give the offsets.
     """
-    tagged = _score_buckets(counts, buckets)
+    tagged = _score_buckets(counts, buckets or _bucket_count(counts))
     per_bucket = tagged.groupBy("bucket").agg(
         F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"),
         F.max_by(F.struct("pos", "neg"), "score").alias("b_top"),

@@ -10,7 +10,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardiolens.operators.stages import quoted
 from pyspark.ml.functions import array_to_vector

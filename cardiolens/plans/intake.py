@@ -15,6 +15,7 @@ from cardiolens.operators.validate import intake_input_columns
 from cardiolens.operators.validate import intake_model_inputs as to_model_inputs
 from cardiolens.operators.validate import validate_forms
 from cardiolens.plans import sql_parts as sp
+from cardiolens.plans.rules import risk_sql
 from cardiolens.plans import workspace as ws
 from cardiolens.sources.tables import distinct_by_key, read_table
 
@@ -215,7 +216,6 @@ FROM s2"""
 
 
 def _intake_rule_risk_sql() -> str:
-    from cardiolens.plans.rules import _risk_sql
     level = lambda c: f"CASE {c} WHEN 'Normal' THEN 'Medium' WHEN 'Low' THEN 'Low' WHEN 'High' THEN 'High' END"
     p = sp.round_nearest_sql("1.0::DOUBLE / (1.0::DOUBLE + exp(1.2::DOUBLE - risk))", 4)
     return f"""
@@ -225,7 +225,7 @@ i AS (SELECT form_id, clinic_id, systolic_bp, diastolic_bp, cholesterol AS form_
              blood_sugar AS form_blood_sugar, CAST(age AS DOUBLE) AS age, gender, height, weight,
              {level('cholesterol')} AS cholesterol, {level('glucose')} AS glucose, {level('blood_sugar')} AS blood_sugar,
              smoking_drinking AS smoking, smoking_drinking AS drinking, 'No' AS yoga, 'No' AS exercise, 'No' AS gym FROM v),
-r AS (SELECT *, {_risk_sql()} AS risk FROM i),
+r AS (SELECT *, {risk_sql()} AS risk FROM i),
 scored AS (SELECT *, {p} AS p_rounded FROM r),
 {_rule_chain_sql('p_rounded', 'CAST(p_rounded > 0.5::DOUBLE AS INTEGER)')}"""
 

@@ -3,14 +3,14 @@ the current-record table and exploration."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens import presets
 from cardiolens.functions import rules
 from cardiolens.operators import profile
 from cardiolens.operators.merge import upsert_latest
-from cardiolens.operators.stages import LevelCoderModel, collect_levels, exact_fill_values, population_stats
+from cardiolens.operators.stages import LevelCoderModel, exact_fill_values, population_stats
 from cardiolens.plans import preprocessing as prep
 from cardiolens.plans import sql_parts as sp
 from cardiolens.plans import workspace as ws
@@ -90,7 +90,6 @@ def category_code_vocabulary(spark: SparkSession, source: str) -> DataFrame:
     ])).alias("p")).select("p.*").where(F.col("level").isNotNull())
     counts = pairs.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
     # The level table has one row per distinct level, so ranking it per column is small.
-    from pyspark.sql import Window
     code = F.row_number().over(Window.partitionBy("column_name").orderBy("level")) - 1
     return counts.select("column_name", "level", code.cast("int").alias("code"), "rows")
 

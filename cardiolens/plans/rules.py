@@ -28,7 +28,8 @@ def cohort_linear_risk(spark: SparkSession, source: str) -> DataFrame:
     return risk_fn.with_linear_risk(records).select("record_id", "heart_disease", "risk")
 
 
-def _risk_sql(prefix: str = "") -> str:
+def risk_sql(prefix: str = "") -> str:
+    """Reference SQL of the linear risk score over columns named as in the patient table."""
     n = lambda c: f"lower(trim({prefix}{c}))"
     levels = " + ".join(
         f"CASE WHEN {n(c)} = 'high' THEN {w['High']!r}::DOUBLE WHEN {n(c)} = 'medium' THEN {w['Medium']!r}::DOUBLE ELSE 0.0::DOUBLE END"
@@ -42,7 +43,7 @@ def _risk_sql(prefix: str = "") -> str:
 
 
 COHORT_LINEAR_RISK_SQL = f"""
-SELECT record_id, heart_disease, {_risk_sql()} AS risk FROM ({sp.DISTINCT_PATIENTS})"""
+SELECT record_id, heart_disease, {risk_sql()} AS risk FROM ({sp.DISTINCT_PATIENTS})"""
 
 
 def cohort_logistic_labels(spark: SparkSession, source: str, seed: int = presets.DEFAULT_SEED) -> DataFrame:

@@ -20,6 +20,7 @@ from cardiolens.operators.stages import ClassIndex, ClassIndexModel, FeatureVect
 from cardiolens.operators.validate import require_columns
 from cardiolens.plans import preprocessing as prep
 from cardiolens.plans import workspace as ws
+from cardiolens.plans.sql_parts import processed_sql
 from cardiolens.sources.reports import write_report
 
 RISK_FOREST_DEPTH = 10
@@ -223,9 +224,4 @@ SELECT CAST(class AS {label_type}) AS class, total,
 FROM r"""
 
 
-def _processed_sql() -> str:
-    from cardiolens.plans.sql_parts import processed_sql
-    return processed_sql()
-
-
-STRATIFIED_SPLIT_SIZES_SQL = split_sizes_sql(_processed_sql(), "heart_disease", "DOUBLE")
+STRATIFIED_SPLIT_SIZES_SQL = split_sizes_sql(processed_sql(), "heart_disease", "DOUBLE")

@@ -4,7 +4,6 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cardiolens.functions import risk, rules, text
 from cardiolens.functions.rounding import round_nearest_half_even, round_scaled_half_even

@@ -3,7 +3,6 @@
 import shutil
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from cardiolens.plans import intake as intake_plans
