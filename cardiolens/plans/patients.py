@@ -111,11 +111,6 @@ def preprocess_patients(spark: SparkSession, source: str) -> DataFrame:
 PREPROCESS_PATIENTS_SQL = sp.processed_sql()
 
 
-def preprocess_report(spark: SparkSession, source: str) -> DataFrame:
-    """Null cells left after cleaning, per column and in total."""
-    return profile.missing_counts(prep.processed_patients(spark, source), "processed")
-
-
 def decode_category_codes(spark: SparkSession, source: str) -> DataFrame:
     """Turn the coded text columns of processed records back into their levels."""
     processed = prep.processed_patients(spark, source)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens import presets
+from cardiolens.operators.materialize import materialized
+from cardiolens.operators.profile import missing_counts
 from cardiolens.operators.stages import ExactImputer, ExactImputerModel, LevelCoder, LevelCoderModel, TrainingBmi
 from cardiolens.plans import workspace as ws
 from cardiolens.sources.tables import distinct_by_key, read_table
@@ -49,14 +51,19 @@ def fit_preprocessor(records: DataFrame) -> PipelineModel:
 def processed_paths(spark: SparkSession, source: str) -> dict:
     root = ws.workspace(spark, source)
     return {"table": f"{root}/processed", "model": f"{root}/preprocessor", "fills": f"{root}/fill_values",
-            "codes": f"{root}/category_codes"}
+            "codes": f"{root}/category_codes", "nulls": f"{root}/processed_nulls"}
 
 
 def run_preprocessing(spark: SparkSession, source: str) -> DataFrame:
     """Fit and apply the preprocessor; write the processed table, the model,
-    the fill values and the codes; return the processed rows."""
+    the fill values, the codes and the count of nulls left after cleaning
+    (zero unless a column is entirely null); return the processed rows.
+
+    The distinct records are computed once and checkpointed, so both fits
+    and the final write read them without deduplicating again.
+    """
     paths = processed_paths(spark, source)
-    records = distinct_patients(spark, source, columns="*")
+    records = materialized(distinct_patients(spark, source, columns="*"))
     model = fit_preprocessor(records)
     model.write().overwrite().save(paths["model"])
     ws.commit(spark, paths["model"])
@@ -66,8 +73,9 @@ def run_preprocessing(spark: SparkSession, source: str) -> DataFrame:
     ws.write_table(spark.createDataFrame(fills, "column_name string, fill_value string"), paths["fills"])
     codes = [(c, lv, i) for c, levels in coder.vocabularies().items() for i, lv in enumerate(levels)]
     ws.write_table(spark.createDataFrame(codes, "column_name string, level string, code int"), paths["codes"])
-    processed = model.transform(records).select(*PROCESSED_COLUMNS)
-    return ws.write_table(processed, paths["table"])
+    processed = ws.write_table(model.transform(records).select(*PROCESSED_COLUMNS), paths["table"])
+    ws.write_table(missing_counts(processed, "processed"), paths["nulls"])
+    return processed
 
 
 def processed_patients(spark: SparkSession, source: str) -> DataFrame:
@@ -97,6 +105,7 @@ def stage_of(model: PipelineModel, kind):
     return _stage(model, kind)
 
 
-def remaining_nulls(processed: DataFrame) -> int:
-    """Null cells left after cleaning: zero unless a column is entirely null."""
-    return processed.agg(sum(F.count_if(F.col(c).isNull()) for c in PROCESSED_COLUMNS)).collect()[0][0]
+def remaining_nulls(spark: SparkSession, source: str) -> int:
+    """Null cells left after cleaning, as reported by the last preprocessing run."""
+    nulls = ws.read_committed(spark, processed_paths(spark, source)["nulls"], "null report")
+    return nulls.where(F.col("column_name") == "*").first()["missing"]
