@@ -169,6 +169,44 @@ def generate_cohort(spark: SparkSession, source: str, seed: int = presets.DEFAUL
     return ws.write_table(cohort, f"{ws.workspace(spark, source)}/cohort_seed{seed}")
 
 
+def _label_sql(seed: int, key: str, risk: str) -> str:
+    noise = f"(0.6::DOUBLE * {sp.keyed_normal_sql(seed, 'noise', key)})"
+    logit = f"((-1.2::DOUBLE + {risk}) + {noise})"
+    return f"CAST({sp.keyed_uniform_sql(seed, 'label', key)} < 1.0::DOUBLE / (1.0::DOUBLE + exp(-{logit})) AS INTEGER)"
+
+
+def _category_sql(u: str, choices) -> str:
+    cases, total = [], 0.0
+    for level, p in choices[:-1]:
+        total += p
+        cases.append(f"WHEN {u} < {total!r}::DOUBLE THEN '{level}'")
+    return f"CASE {' '.join(cases)} ELSE '{choices[-1][0]}' END"
+
+
+def _cohort_sql(seed: int = presets.DEFAULT_SEED) -> str:
+    u = lambda tag: sp.keyed_uniform_sql(seed, tag, "row_id")
+    cols = [f"CAST(25 + floor(56.0::DOUBLE * {u('age')}) AS INTEGER) AS age",
+            f"{_category_sql(u('gender'), presets.COHORT_CATEGORIES['gender'])} AS gender"]
+    for name in ("height", "weight"):
+        mean, sd, lo, hi = presets.COHORT_NORMALS[name]
+        x = f"({mean!r}::DOUBLE + {sd!r}::DOUBLE * {sp.keyed_normal_sql(seed, name, 'row_id')})"
+        cols.append(f"round_even(least({hi!r}::DOUBLE, greatest({lo!r}::DOUBLE, {x})) * 10.0::DOUBLE, 0) / 10.0::DOUBLE AS {name}")
+    for name in presets.CATEGORICAL_COLUMNS[1:]:
+        cols.append(f"{_category_sql(u(name), presets.COHORT_CATEGORIES[name])} AS {name}")
+    return f"""
+WITH k AS (SELECT DISTINCT record_id AS row_id FROM patients),
+d AS (SELECT row_id, {', '.join(cols)} FROM k)
+SELECT *, {_label_sql(seed, 'row_id', risk_sql())} AS heart_disease FROM d"""
+
+
+GENERATE_COHORT_SQL = _cohort_sql()
+
+COHORT_LOGISTIC_LABELS_SQL = f"""
+SELECT record_id, risk, 1.0::DOUBLE / (1.0::DOUBLE + exp(1.2::DOUBLE - risk)) AS p,
+       {_label_sql(presets.DEFAULT_SEED, 'record_id', 'risk')} AS label
+FROM ({COHORT_LINEAR_RISK_SQL}) WHERE risk IS NOT NULL"""
+
+
 # --- BMI classes and clinic rates ---------------------------------------------
 
 def bmi_status_class(spark: SparkSession, source: str) -> DataFrame:

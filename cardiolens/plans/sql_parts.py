@@ -67,3 +67,16 @@ def round_nearest_sql(x: str, digits: int) -> str:
 def strip_lower_sql(col: str) -> str:
     """Stripped, lower-cased text, as synonyms are looked up."""
     return f"lower(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'))"
+
+
+def keyed_uniform_sql(seed: int, tag: str, key: str) -> str:
+    """Uniform draw from the first 13 hex digits of md5('<seed>:<tag>:<key>')."""
+    return (f"((CAST(('0x' || substr(md5('{seed}:{tag}:' || CAST({key} AS VARCHAR)), 1, 13)) AS BIGINT) + 0.5::DOUBLE)"
+            f" / 4503599627370496.0::DOUBLE)")
+
+
+def keyed_normal_sql(seed: int, tag: str, key: str) -> str:
+    """Standard normal draw from two keyed uniforms (Box-Muller)."""
+    u1 = keyed_uniform_sql(seed, f"{tag}_1", key)
+    u2 = keyed_uniform_sql(seed, f"{tag}_2", key)
+    return f"(sqrt(-2.0::DOUBLE * ln({u1})) * cos({2 * 3.141592653589793!r}::DOUBLE * {u2}))"

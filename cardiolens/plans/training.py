@@ -225,3 +225,7 @@ FROM r"""
 
 
 STRATIFIED_SPLIT_SIZES_SQL = split_sizes_sql(processed_sql(), "heart_disease", "DOUBLE")
+
+
+SPLIT_FEATURES_TARGET_SQL = f"""
+SELECT record_id, {", ".join(presets.FEATURE_ORDER)}, heart_disease FROM ({processed_sql()})"""
