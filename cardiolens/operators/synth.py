@@ -34,19 +34,43 @@ def clipped_normal(z: Column, mean: float, sd: float, lo: float, hi: float, digi
     return round_scaled_half_even(F.least(F.lit(hi), F.greatest(F.lit(lo), x)), digits)
 
 
-def generate_cohort(keys: DataFrame, key: str, seed: int = presets.DEFAULT_SEED) -> DataFrame:
-    """One synthetic patient per key, with a label from the logistic model."""
+def draw_column(spec: tuple, seed: int, tag: str, key: Column) -> Column:
+    """One column from its distribution spec, drawn per row from keyed hashes:
+    ``("uniform_int", lo, hi)`` (inclusive), ``("category", [(level, p), ...])``
+    or ``("normal", mean, sd, lo, hi, digits)`` (clipped, then rounded)."""
+    kind = spec[0]
+    if kind == "uniform_int":
+        lo, hi = spec[1], spec[2]
+        return (F.lit(lo) + F.floor(F.lit(hi - lo + 1) * keyed_uniform(seed, tag, key))).cast("int")
+    if kind == "category":
+        return weighted_category(keyed_uniform(seed, tag, key), spec[1])
+    if kind == "normal":
+        mean, sd, lo, hi, digits = spec[1:]
+        return clipped_normal(keyed_normal(seed, tag, key), mean, sd, lo, hi, digits)
+    raise ValueError(f"unknown distribution {kind!r}")
+
+
+def synthesize_table(keys: DataFrame, key: str, spec: dict[str, tuple], seed: int = presets.DEFAULT_SEED,
+                     key_name: str = "row_id") -> DataFrame:
+    """A table with one row per key and one column per spec entry, each
+    drawn from a hash of (seed, column name, key)."""
     k = F.col(key)
+    return keys.select(k.alias(key_name), *[draw_column(s, seed, name, k).alias(name) for name, s in spec.items()])
+
+
+def cohort_spec() -> dict[str, tuple]:
+    """The patient cohort's distributions, in table column order."""
     lo, hi = presets.COHORT_AGE_RANGE
-    cols = {
-        "age": (F.lit(lo) + F.floor(F.lit(hi - lo + 1) * keyed_uniform(seed, "age", k))).cast("int"),
-        "gender": weighted_category(keyed_uniform(seed, "gender", k), presets.COHORT_CATEGORIES["gender"]),
-    }
+    spec = {"age": ("uniform_int", lo, hi), "gender": ("category", presets.COHORT_CATEGORIES["gender"])}
     for name in ("height", "weight"):
-        mean, sd, clip_lo, clip_hi = presets.COHORT_NORMALS[name]
-        cols[name] = clipped_normal(keyed_normal(seed, name, k), mean, sd, clip_lo, clip_hi)
+        spec[name] = ("normal", *presets.COHORT_NORMALS[name], 1)
     for name in presets.CATEGORICAL_COLUMNS[1:]:
-        cols[name] = weighted_category(keyed_uniform(seed, name, k), presets.COHORT_CATEGORIES[name])
-    drawn = keys.select(k.alias("row_id"), *[v.alias(n) for n, v in cols.items()])
+        spec[name] = ("category", presets.COHORT_CATEGORIES[name])
+    return spec
+
+
+def generate_cohort(keys: DataFrame, key: str, seed: int = presets.DEFAULT_SEED) -> DataFrame:
+    """One synthetic patient per key, with a label from the logistic model."""
+    drawn = synthesize_table(keys, key, cohort_spec(), seed)
     risk = linear_risk(F.col("age"), F.col("weight"), {c: F.col(c) for c in presets.CATEGORICAL_COLUMNS[1:]})
     return drawn.withColumn("heart_disease", logistic_label(risk, seed, F.col("row_id")))

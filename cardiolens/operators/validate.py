@@ -23,6 +23,29 @@ def require_columns(df: DataFrame, names: list[str]) -> None:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
+def align_features(df: DataFrame, names: list[str], key: str | None = None) -> DataFrame:
+    """Columns in training order, extras dropped; fails clearly on a missing one."""
+    require_columns(df, names + ([key] if key else []))
+    return df.select(*([quoted(key)] if key else []), *[quoted(n) for n in names])
+
+
+def validate_records(df: DataFrame, checks: list[tuple[str, Column]], on_error: str = "quarantine") -> DataFrame:
+    """Add ``errors`` (failing check names, in order) and ``is_valid``.
+
+    With ``on_error="raise"`` the job stops at the first invalid row with a
+    message naming its failing fields, as a single-record call would; with
+    ``"quarantine"`` invalid rows stay in the result for routing.
+    """
+    checked = df.withColumn("errors", errors_array(checks)).withColumn("is_valid", F.size("errors") == 0)
+    if on_error == "raise":
+        bad = checked.where(~F.col("is_valid")).select("errors").limit(1).collect()
+        if bad:
+            raise ValueError(f"invalid record: failing fields {', '.join(bad[0]['errors'])}")
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'raise' or 'quarantine'")
+    return checked
+
+
 def select_numeric(df: DataFrame) -> list[str]:
     """Names of numeric and boolean columns, in table order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (NumericType, BooleanType))]

@@ -81,3 +81,27 @@ def test_pipeline_with_custom_stages_round_trips(spark, scratch):
     a = model.transform(df).select("probability").collect()
     b = loaded.transform(df).select("probability").collect()
     assert a == b
+
+
+def test_align_and_validate_records(spark):
+    import pytest
+    from cardiolens.operators.validate import align_features, validate_records
+    df = spark.createDataFrame([(1, 2.0, "x", 9), (2, -1.0, None, 9)], "k int, a double, b string, extra int")
+    assert align_features(df, ["b", "a"], key="k").columns == ["k", "b", "a"]
+    with pytest.raises(ValueError, match="missing required columns"):
+        align_features(df, ["zzz"])
+    checks = [("a", F.col("a") <= 0), ("b", F.col("b").isNull())]
+    out = validate_records(df, checks)
+    assert [r["errors"] for r in out.orderBy("k").collect()] == [[], ["a", "b"]]
+    with pytest.raises(ValueError, match="failing fields a, b"):
+        validate_records(df, checks, on_error="raise")
+
+
+def test_synthesize_table_from_a_spec(spark):
+    from cardiolens.operators.synth import synthesize_table
+    keys = spark.range(3000).withColumnRenamed("id", "key")
+    spec = {"n": ("uniform_int", 1, 6), "c": ("category", [("a", 0.25), ("b", 0.75)]),
+            "z": ("normal", 0.0, 1.0, -2.0, 2.0, 2)}
+    out = synthesize_table(keys, "key", spec, seed=7)
+    stats = out.agg(F.min("n"), F.max("n"), F.avg((F.col("c") == "a").cast("double")), F.min("z"), F.max("z")).first()
+    assert (stats[0], stats[1]) == (1, 6) and abs(stats[2] - 0.25) < 0.04 and stats[3] >= -2 and stats[4] <= 2
