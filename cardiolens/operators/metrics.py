@@ -200,7 +200,11 @@ def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     pair count is summed exactly in decimal arithmetic; auc is null when a
     class is absent.
     """
-    counts = materialized(score_counts(df, label, score, positive))
+    return auc_from_counts(materialized(score_counts(df, label, score, positive)))
+
+
+def auc_from_counts(counts: DataFrame) -> DataFrame:
+    """AUC from a table of (score, pos, neg) with one row per distinct score."""
     running = running_counts_from_top(counts)
     above = F.col("tp") - F.col("pos")
     pairs = (F.col("neg").cast("decimal(38,0)") * (F.lit(2) * above + F.col("pos")).cast("decimal(38,0)"))
@@ -214,31 +218,22 @@ def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     )
 
 
-def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, bins: int = 1_000) -> DataFrame:
-    """Approximate AUC from a score histogram, for very large tables.
+def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, bins: int = 65_536) -> DataFrame:
+    """Approximate AUC for very large tables.
 
-    Scores are cut at approximate quantiles into about ``bins`` buckets; pairs
-    in different buckets are ordered exactly and pairs within a bucket count
-    one half. Positives and negatives are exact.
+    Rows are read once into per-score counts. Distinct scores are then mapped
+    to a grid of ``bins`` equal cells between the 0.1% and 99.9% quantiles
+    of the distinct scores (cells extend past both ends) and the exact AUC is
+    taken over the cells, pairs in one cell counting one half, so the ordered
+    step handles at most about ``bins`` values. Positives and negatives stay
+    exact.
     """
-    rows = df.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
-        F.col(score).cast("double").alias("score"), (F.col(label) == F.lit(positive)).cast("long").alias("is_pos")
-    )
-    probs = [i / bins for i in range(1, bins)]
-    cuts = rows.agg(F.percentile_approx("score", probs, 10 * bins).alias("q")).collect()[0]["q"] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    tagged = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(rows) if len(splits) > 2 \
-        else rows.withColumn("bucket", F.lit(0.0))
-    hist = tagged.groupBy("bucket").agg(F.sum("is_pos").alias("pos"), F.sum(F.lit(1) - F.col("is_pos")).alias("neg"))
-    # The histogram has at most `bins` rows, so one ordered window over it is small.
-    desc = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
-    above = F.coalesce(F.sum("pos").over(desc), F.lit(0))
-    pairs = F.col("neg").cast("decimal(38,0)") * (F.lit(2) * above + F.col("pos")).cast("decimal(38,0)")
-    area = hist.select(pairs.alias("p"), "pos", "neg").agg(
-        F.sum("p").alias("twice_pairs"), F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
-        F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"))
-    return area.select(
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("twice_pairs").cast("double") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))).alias("auc"),
-        F.col("positives").cast("long"), F.col("negatives").cast("long"),
-    )
+    counts = materialized(score_counts(df, label, score, positive))
+    ends = counts.agg(F.percentile_approx("score", [0.001, 0.999], 10_000).alias("q")).first()["q"]
+    if not ends:
+        return auc_from_counts(counts)
+    lo, hi = float(ends[0]), float(ends[1])
+    width = (hi - lo) / bins if hi > lo else 1.0
+    cells = counts.groupBy(F.floor((F.col("score") - F.lit(lo)) / F.lit(width)).cast("double").alias("score")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return auc_from_counts(cells)

@@ -155,8 +155,8 @@ SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
 FROM run"""
 
 
-def binned_roc_auc(spark: SparkSession, source: str, bins: int = 1_000) -> DataFrame:
-    """Approximate AUC of the risk score from a quantile-binned histogram."""
+def binned_roc_auc(spark: SparkSession, source: str, bins: int = 65_536) -> DataFrame:
+    """Approximate AUC of the risk score over a fine grid of score cells."""
     return metrics.binned_roc_auc(rule_rows(spark, source), "heart_disease", "risk", bins=bins)
 
 
