@@ -55,6 +55,20 @@ def workspace(spark: SparkSession, source: str) -> str:
     return f"{fs.work_root(spark)}/cardiolens/{h.hexdigest()[:16]}"
 
 
+def stream_root(spark: SparkSession, source: str) -> str:
+    """Folder for the checkpoints and outputs of streams over ``source``.
+
+    Unlike ``workspace``, it does not depend on the files present, since
+    files keep arriving: a restart after new arrivals resumes the same
+    stream. A new library version or run label starts fresh streams.
+    """
+    h = hashlib.sha1()
+    h.update(source.rstrip("/").encode())
+    h.update(_code_digest().encode())
+    h.update((spark.conf.get(RUN_KEY, None) or "").encode())
+    return f"{fs.work_root(spark)}/cardiolens/streams/{h.hexdigest()[:16]}"
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/{COMMIT_MARKER}")
 

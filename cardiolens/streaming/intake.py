@@ -18,7 +18,7 @@ COUNT_SCHEMA = "window_start timestamp, clinic_id int, bp_status string, forms b
 
 
 def _folders(spark: SparkSession, source: str, job: str) -> dict:
-    root = f"{ws.workspace(spark, source)}/streams/{job}"
+    root = f"{ws.stream_root(spark, source)}/{job}"
     return {n: f"{root}/{n}" for n in ["checkpoint", "counts", "late", "results", "quarantine"]}
 
 

@@ -107,3 +107,14 @@ def test_keyed_load_is_idempotent(spark, data_dir, scratch):
     folders["checkpoint"] = f"{scratch}/load/checkpoint-again"
     reloaded = request_stream.keyed_request_load(spark, source, max_files_per_trigger=2, folders=folders)
     assert reloaded.count() == table.count()
+
+
+def test_default_folders_resume_as_files_arrive(spark, data_dir, scratch):
+    source, files = _land(data_dir, scratch, "intake_forms", 3)
+    _arrive(files, 1)
+    first = intake_stream.stream_intake_rule_risk(spark, source).count()
+    _arrive(files, 3)
+    streamed = intake_stream.stream_intake_rule_risk(spark, source)
+    batch = intake_plans.intake_rule_risk(spark, f"{data_dir}/sf0.001")
+    assert 0 < first < streamed.count()
+    assert _sorted(streamed) == _sorted(batch)
