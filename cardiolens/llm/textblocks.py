@@ -149,6 +149,10 @@ def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return later, shared
 
 
+def _arrow(values: object, kind: pa.DataType) -> pa.Array:
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def map_texts(docs: DataFrame, columns: str, compute: Callable[[list], dict[str, object]],
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, untouched, and the computed columns.
@@ -166,6 +170,6 @@ def map_texts(docs: DataFrame, columns: str, compute: Callable[[list], dict[str,
         for batch in batches:
             found = compute(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(arrow.field(0).type), *(pa.array(found[f.name], arrow.field(f.name).type) for f in fields)], schema=arrow)
+                [batch.column(0).cast(arrow.field(0).type), *(_arrow(found[f.name], arrow.field(f.name).type) for f in fields)], schema=arrow)
 
     return source.mapInArrow(run, schema)
