@@ -113,7 +113,7 @@ def language_prototypes(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, id_c
                                           "bundle": pa.array([v.astype(np.float32) for v in total.values()], pa.list_(pa.float32()))})
 
     sums: dict[str, np.ndarray] = {}
-    for row in chosen.mapInArrow(bundle, "lang string, bundle array<float>").toLocalIterator():
+    for row in chosen.mapInArrow(bundle, "lang string, bundle array<float>").collect():
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.array(row["bundle"], np.float32)
     return {lang: v / norm for lang, v in sorted(sums.items()) if (norm := np.linalg.norm(v)) > 0}
 

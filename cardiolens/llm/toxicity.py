@@ -141,10 +141,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
             out += np.split(terms.astype(np.int32), np.searchsorted(owner, np.arange(1, len(block))))
         return {"terms": out}
 
-    rows = [(r["known"]["id"], r["known"]["label"], np.array(r["terms"], np.int32))
-            for r in map_texts(keyed, "terms array<int>", compute, "known").toLocalIterator()]
-    rows.sort(key=lambda r: r[:2])
-    return fit_machine([terms for *_, terms in rows], np.array([label for _, label, _ in rows], float))
+    measured = map_texts(keyed, "terms array<int>", compute, "known").toArrow()
+    known, flat = measured.column("known").to_pylist(), measured.column("terms").combine_chunks()
+    bounds = flat.offsets.to_numpy()
+    terms = [flat.values.to_numpy()[a:b] for a, b in zip(bounds, bounds[1:])]
+    order = sorted(range(len(known)), key=lambda i: (known[i]["id"], known[i]["label"], i))
+    return fit_machine([terms[i] for i in order], np.array([known[i]["label"] for i in order], float))
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, threshold: float = THRESHOLD,
