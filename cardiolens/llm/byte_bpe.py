@@ -143,6 +143,13 @@ class BytePairVocabulary:
             found[rank] = token
         return found
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null for null."""
+        token, flat = self.tokens.__getitem__, ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
+        return pa.array([None if size is None else b"".join(map(token, flat[end - size:end].tolist()))
+                         for size, end in zip(ids.value_lengths().to_pylist(), ends.tolist())], pa.binary())
+
 
 def _text(token: bytes) -> str | None:
     try:
@@ -163,21 +170,24 @@ def _shared(vocabulary: BytePairVocabulary) -> BytePairVocabulary:
     return _held[key]
 
 
-def encode(docs: DataFrame, vocabulary: BytePairVocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id of every document and its token `ids`. A null or empty text has
-    none. Strings that look like special tokens are ordinary text."""
+def encode(docs: DataFrame, vocabulary: BytePairVocabulary, decoded: bool = False, id_col: str = "doc_id",
+           text_col: str = "text") -> DataFrame:
+    """The id of every document and its token `ids`; with `decoded`, also the
+    bytes that these ids stand for, to check a vocabulary on a corpus. A null or
+    empty text has no ids. Strings that look like special tokens are ordinary text."""
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the vocabulary file
 
     def compute(texts: list) -> dict[str, object]:
-        memory = _shared(shipped.value).memory
+        own = _shared(shipped.value)
         flat, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         for block in text_blocks(texts):
-            ids, bounds = memory.encode(block)
+            ids, bounds = own.memory.encode(block)
             ends.append(bounds[1:] + ends[-1][-1])
             flat.append(ids)
-        return {"ids": pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(flat), pa.int32()))}
+        found = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(flat), pa.int32()))
+        return {"ids": found, "decoded": own.decode(found) if decoded else None}
 
-    return map_texts(docs, "ids array<int>", compute, id_col, text_col)
+    return map_texts(docs, "ids array<int>" + ", decoded binary" * decoded, compute, id_col, text_col)
 
 
 def decode(ids: Column, vocabulary: BytePairVocabulary) -> Column:
@@ -186,10 +196,7 @@ def decode(ids: Column, vocabulary: BytePairVocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def joined(column: pa.Array) -> pa.Array:
-        token = _shared(shipped.value).tokens.__getitem__
-        flat, ends = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths().fill_null(0))
-        return pa.array([None if size is None else b"".join(map(token, flat[end - size:end].tolist()))
-                         for size, end in zip(column.value_lengths().to_pylist(), ends.tolist())], pa.binary())
+        return _shared(shipped.value).decode(column)
 
     return joined(ids)
 
@@ -199,8 +206,8 @@ def documents_byte_bpe(spark: SparkSession, folder: str, tokenizer_dir: str | No
     vocabulary is read from `tokenizer_dir`, by default the folder that the
     environment variable TOKENIZER_DIR names."""
     vocabulary = BytePairVocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = encode(read_table(spark, folder, "documents"), vocabulary)
+    encoded = encode(read_table(spark, folder, "documents"), vocabulary, decoded=True)
     return encoded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -68,7 +68,7 @@ class PretokenIds:
     pre-tokens are held, all are forgotten and encoded anew as they occur.
     """
 
-    def __init__(self, encode: Callable[[list[str], np.ndarray], Sequence[Sequence[int]]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str], np.ndarray], Sequence[Sequence[int]]], limit: int = 1_000_000):
         self._encode, self._limit = encode, limit
         self._forget()
 

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 BLOCK_CHARS = 1 << 20
+PART_BYTES = 1 << 23
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -153,11 +155,19 @@ def _arrow(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts in its second column take about `PART_BYTES` at most."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(docs: DataFrame, columns: str, compute: Callable[[list], dict[str, object]],
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, untouched, and the computed columns.
 
-    `compute` gets the texts of an Arrow batch (null as None) and returns one
+    `compute` gets the texts of a few megabytes of rows (null as None) and returns one
     array or list per name in `columns`, a DDL string. Other columns of
     `docs` are neither read nor returned, so their names can't clash.
     """
@@ -167,7 +177,7 @@ def map_texts(docs: DataFrame, columns: str, compute: Callable[[list], dict[str,
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             found = compute(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(arrow.field(0).type), *(_arrow(found[f.name], arrow.field(f.name).type) for f in fields)], schema=arrow)
