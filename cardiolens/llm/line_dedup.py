@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cardiolens.llm.stored import stored
 from cardiolens.llm.textblocks import SpanHashes, code_hashes, is_space, map_texts, mix, text_blocks
@@ -98,7 +99,7 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_
     return found.select(id_col, F.inline("lines"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def without_lines(text: pa.Array, dropped: pa.Array) -> pa.Array:
     """The text without the lines of the given numbers; null counts as empty."""
     out = []
