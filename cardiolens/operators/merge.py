@@ -1,4 +1,4 @@
-"""Keyed merges: upserting patient visits and loading requests once per key."""
+"""Keyed merges: upserting patient visits."""
 
 from __future__ import annotations
 
@@ -43,14 +43,3 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame, key: str, order:
     )
     return merged.select(*[F.col(f"_row.{c}").alias(c) if c != key else F.col(key) for c in [key] + value_cols],
                          F.col(count_name).cast("long")).select(*current.columns)
-
-
-def new_keys_only(batch: DataFrame, target: DataFrame | None, key: str) -> DataFrame:
-    """Rows of ``batch`` whose key is not in ``target``, one per key.
-
-    Only the target's key column is read, and only the keys present in the
-    batch are compared, so loading the same input again adds nothing."""
-    distinct = batch.dropDuplicates([key])
-    if target is None:
-        return distinct
-    return distinct.join(target.select(key), key, "left_anti")

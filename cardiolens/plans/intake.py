@@ -92,7 +92,7 @@ def validate_intake_forms(spark: SparkSession, source: str) -> DataFrame:
     """Check each submission against the form's rule set; invalid forms are
     written with their errors to a quarantine table."""
     checked = materialized(validate_forms(distinct_forms(spark, source, columns="*")))
-    quarantine = f"{ws.workspace(spark, source)}/intake_quarantine"
+    quarantine = f"{ws.workspace(spark, source, 'intake_forms')}/intake_quarantine"
     ws.write_table(checked.where(~F.col("is_valid")), quarantine)
     return checked.select("form_id", "clinic_id", "is_valid", "errors")
 

@@ -162,7 +162,7 @@ def patients_csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Write distinct patient records as headed CSV files and read them back
     under the declared schema."""
     records = prep.distinct_patients(spark, source, columns="*")
-    folder = f"{ws.workspace(spark, source)}/patients_csv"
+    folder = f"{ws.workspace(spark, source, 'patients')}/patients_csv"
     csv_io.write_csv(records, folder)
     return csv_io.read_csv(spark, folder, schemas.PATIENTS)
 
@@ -212,7 +212,7 @@ def latest_patient_records(spark: SparkSession, source: str) -> DataFrame:
             F.add_months(start, 3).cast("timestamp"), F.lit(bounds[1]).cast("timestamp"), F.expr("INTERVAL 3 MONTHS")
         )).alias("b")).collect()
         boundaries = [r["b"] for r in quarters]
-    table = f"{ws.workspace(spark, source)}/current_patients"
+    table = f"{ws.workspace(spark, source, 'patients')}/current_patients"
     return merge_visits_in_batches(spark, visits, table, boundaries)
 
 

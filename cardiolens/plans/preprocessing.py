@@ -49,7 +49,7 @@ def fit_preprocessor(records: DataFrame) -> PipelineModel:
 
 
 def processed_paths(spark: SparkSession, source: str) -> dict:
-    root = ws.workspace(spark, source)
+    root = ws.workspace(spark, source, "patients")
     return {"table": f"{root}/processed", "model": f"{root}/preprocessor", "fills": f"{root}/fill_values",
             "codes": f"{root}/category_codes", "nulls": f"{root}/processed_nulls"}
 

@@ -99,7 +99,7 @@ def rule_classification_report(spark: SparkSession, source: str) -> DataFrame:
     also written as CSV and as 4-decimal fixed-width text."""
     cm = metrics.confusion_matrix(rule_rows(spark, source), "heart_disease", "prediction")
     report = metrics.classification_report(cm)
-    write_report(report, f"{ws.workspace(spark, source)}/rule_report")
+    write_report(report, f"{ws.workspace(spark, source, 'patients')}/rule_report")
     return report
 
 
@@ -166,7 +166,7 @@ def generate_cohort(spark: SparkSession, source: str, seed: int = presets.DEFAUL
     the work folder."""
     keys = read_table(spark, source, "patients").select("record_id").distinct()
     cohort = draw_cohort(keys, "record_id", seed)
-    return ws.write_table(cohort, f"{ws.workspace(spark, source)}/cohort_seed{seed}")
+    return ws.write_table(cohort, f"{ws.workspace(spark, source, 'patients')}/cohort_seed{seed}")
 
 
 def _label_sql(seed: int, key: str, risk: str) -> str:

@@ -28,7 +28,7 @@ PREPARED_COLUMNS = ["record_id", "split"] + presets.FEATURE_ORDER + [presets.LAB
 
 
 def paths(spark: SparkSession, source: str) -> dict:
-    root = ws.workspace(spark, source)
+    root = ws.workspace(spark, source, "patients")
     names = ["prepared", "scaler", "risk_model", "scored_test", "evaluation", "confusion", "roc_curve", "roc_auc",
              "importances", "train_metrics", "features", "target"]
     return {n: f"{root}/{n}" for n in names}

@@ -1,72 +1,47 @@
 """Where jobs keep what they write, and reuse of committed outputs.
 
-A workspace is tied to one input folder, its file listing and this library's
-code, so a changed input or a new library version never reuses stale tables
-or models.
+What a job writes is tied to the tables it comes from: new files in one table
+leave the models and tables made from others in place. The layout version
+below is raised by hand when stored tables or models change their meaning.
 """
 
 from __future__ import annotations
 
 import hashlib
-import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolens.sources import fs
+from cardiolens.sources.tables import table_path
 
 COMMIT_MARKER = "_COMMITTED"
 RUN_KEY = "cardiolens.run"  # optional label that keeps one run's outputs apart from another's
-_CODE_DIGEST = None
-
-
-def _code_digest() -> str:
-    global _CODE_DIGEST
-    if _CODE_DIGEST is None:
-        h = hashlib.sha1()
-        root = pathlib.Path(__file__).resolve().parents[1]
-        for path in sorted(root.rglob("*.py")):
-            h.update(path.relative_to(root).as_posix().encode())
-            h.update(path.read_bytes())
-        _CODE_DIGEST = h.hexdigest()[:12]
-    return _CODE_DIGEST
-
-
-def _source_listing(spark: SparkSession, source: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    filesystem = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not filesystem.exists(path):
-        raise FileNotFoundError(f"input folder {source} does not exist")
-    items = filesystem.listFiles(path, True)
-    entries = []
-    while items.hasNext():
-        status = items.next()
-        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    return "\n".join(sorted(entries))
-
-
-def workspace(spark: SparkSession, source: str) -> str:
-    """Work folder for outputs derived from the tables in ``source``."""
-    h = hashlib.sha1()
-    h.update(source.rstrip("/").encode())
-    h.update(_source_listing(spark, source).encode())
-    h.update(_code_digest().encode())
-    h.update((spark.conf.get(RUN_KEY, None) or "").encode())
-    return f"{fs.work_root(spark)}/cardiolens/{h.hexdigest()[:16]}"
+LAYOUT_VERSION = 2
+
+
+def _folder(spark: SparkSession, *identity: str) -> str:
+    label = spark.conf.get(RUN_KEY, None) or ""
+    digest = hashlib.sha1("\n".join([str(LAYOUT_VERSION), label, *identity]).encode()).hexdigest()
+    return digest[:16]
+
+
+def workspace(spark: SparkSession, source: str, *tables: str) -> str:
+    """Work folder for outputs derived from ``tables`` of the folder ``source``.
+
+    A table is recognised by its total size, number of files and last change,
+    which the file system sums up in one call however many files there are.
+    """
+    states = [f"{name} {fs.state(spark, table_path(source, name))}" for name in sorted(tables)]
+    return f"{fs.work_root(spark)}/cardiolens/{_folder(spark, source.rstrip('/'), *states)}"
 
 
 def stream_root(spark: SparkSession, source: str) -> str:
     """Folder for the checkpoints and outputs of streams over ``source``.
 
-    Unlike ``workspace``, it does not depend on the files present, since
-    files keep arriving: a restart after new arrivals resumes the same
-    stream. A new library version or run label starts fresh streams.
+    It does not depend on the files present, since files keep arriving: a
+    restart after new arrivals resumes the same stream.
     """
-    h = hashlib.sha1()
-    h.update(source.rstrip("/").encode())
-    h.update(_code_digest().encode())
-    h.update((spark.conf.get(RUN_KEY, None) or "").encode())
-    return f"{fs.work_root(spark)}/cardiolens/streams/{h.hexdigest()[:16]}"
+    return f"{fs.work_root(spark)}/cardiolens/streams/{_folder(spark, source.rstrip('/'))}"
 
 
 def committed(spark: SparkSession, path: str) -> bool:

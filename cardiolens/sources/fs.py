@@ -3,8 +3,6 @@ same on local disks, HDFS or object stores."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 WORK_ROOT_KEY = "spark.checkpoint.dir"
@@ -32,23 +30,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath = _path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        jvm = spark.sparkContext._jvm
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path``; empty when it does not exist."""
+def state(spark: SparkSession, path: str) -> str:
+    """Size, number of files and last change of a file or folder."""
     fs, hpath = _path(spark, path)
     if not fs.exists(hpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+        raise FileNotFoundError(f"no table at {path}")
+    summary = fs.getContentSummary(hpath)
+    return f"{summary.getLength()} {summary.getFileCount()} {fs.getFileStatus(hpath).getModificationTime()}"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -66,13 +54,3 @@ def work_root(spark: SparkSession) -> str:
             "to a folder every executor can reach"
         )
     return root.rstrip("/")
-
-
-def source_workspace(spark: SparkSession, source: str) -> str:
-    """Work folder for everything derived from one input folder.
-
-    Outputs of different inputs never mix: the folder name carries a digest of
-    the input folder's location.
-    """
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/cardiolens/{digest}"

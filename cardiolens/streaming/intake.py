@@ -10,7 +10,7 @@ from cardiolens.functions import rules
 from cardiolens.operators.validate import validate_forms
 from cardiolens.plans import intake as intake_plans
 from cardiolens.plans import workspace as ws
-from cardiolens.streaming.runner import (deduplicated, hour_start, read_output, run_to_end, stream_tag, table_stream,
+from cardiolens.streaming.runner import (accept, hour_start, read_output, run_to_end, stream_tag, table_stream,
                                          write_batch_output)
 
 LATENESS_HOURS = 6
@@ -32,20 +32,20 @@ def hourly_bp_counts(spark: SparkSession, source: str, max_files_per_trigger: in
     """
     f = folders or _folders(spark, source, "intake_bp_counts")
     tag = stream_tag(f["checkpoint"])
-    forms = deduplicated(table_stream(spark, source, "intake_forms", max_files_per_trigger), "form_id", "received_at")
+    forms = table_stream(spark, source, "intake_forms", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = batch.where(F.col("systolic_bp").isNotNull() & F.col("diastolic_bp").isNotNull()).select(
+        fresh = accept(batch, f["checkpoint"], "form_id", "received_at", batch_id)
+        classified = fresh.where(F.col("systolic_bp").isNotNull() & F.col("diastolic_bp").isNotNull()).select(
             "*", hour_start(F.col("submitted_at")).alias("window_start"),
             rules.bp_status(F.col("systolic_bp"), F.col("diastolic_bp")).alias("bp_status"))
         deadline = F.col("window_start") + F.expr(f"INTERVAL {1 + LATENESS_HOURS} HOURS")
         on_time = F.col("received_at") <= deadline
-        classified = classified.persist()
         counts = classified.where(on_time).groupBy("window_start", "clinic_id", "bp_status").agg(
             F.count(F.lit(1)).alias("forms"))
         write_batch_output(counts, f["counts"], tag, batch_id)
         write_batch_output(classified.where(~on_time), f["late"], tag, batch_id)
-        classified.unpersist()
+        fresh.unpersist()
 
     run_to_end(forms, f["checkpoint"], on_batch)
     counts = read_output(spark, f["counts"], COUNT_SCHEMA, tag)
@@ -63,13 +63,13 @@ def rule_risk_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     forms go to quarantine once each; results are appended per batch."""
     f = folders or _folders(spark, source, "intake_rule_risk")
     tag = stream_tag(f["checkpoint"])
-    forms = deduplicated(table_stream(spark, source, "intake_forms", max_files_per_trigger), "form_id", "received_at")
+    forms = table_stream(spark, source, "intake_forms", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch_output(validate_forms(batch).where(~F.col("is_valid")), f["quarantine"], tag, batch_id)
-        write_batch_output(intake_plans.rule_risk(batch), f["results"], tag, batch_id)
-        batch.unpersist()
+        fresh = accept(batch, f["checkpoint"], "form_id", "received_at", batch_id)
+        write_batch_output(validate_forms(fresh).where(~F.col("is_valid")), f["quarantine"], tag, batch_id)
+        write_batch_output(intake_plans.rule_risk(fresh), f["results"], tag, batch_id)
+        fresh.unpersist()
 
     run_to_end(forms, f["checkpoint"], on_batch)
     schema = ", ".join(f"{c} {t}" for c, t in [

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -118,3 +119,36 @@ def test_default_folders_resume_as_files_arrive(spark, data_dir, scratch):
     batch = intake_plans.intake_rule_risk(spark, f"{data_dir}/sf0.001")
     assert 0 < first < streamed.count()
     assert _sorted(streamed) == _sorted(batch)
+
+
+def test_rows_of_files_that_land_out_of_order_are_kept(spark, data_dir, scratch):
+    """The newest file lands first; then the others, with one of their rows resent to make up a third of a file."""
+    source, files = _land(data_dir, scratch, "score_requests", 3)
+    jobs = {"validation": request_stream.daily_request_validation, "load": request_stream.keyed_request_load}
+    for landed in (files[2:], files[1:], files):
+        if landed == files[1:]:
+            rows = pq.read_table(files[1][0])
+            pq.write_table(pa.concat_tables([rows, *[rows.slice(7, 1)] * (rows.num_rows // 2)]), files[1][0])
+        _arrive(landed, 3)
+        results = {name: job(spark, source, max_files_per_trigger=1, folders=_folders(scratch, name)) for name, job in jobs.items()}
+    raw = spark.read.parquet(f"{data_dir}/sf0.001/score_requests.parquet").distinct()
+    assert _sorted(results["load"]) == _sorted(raw)
+    assert results["validation"].agg(F.sum("requests")).first()[0] == raw.count()
+
+    source, files = _land(data_dir, scratch, "intake_forms", 2)
+    for landed in (files[1:], files):
+        _arrive(landed, 2)
+        streamed = intake_stream.rule_risk_stream(spark, source, folders=_folders(scratch, "risk"))
+    assert _sorted(streamed) == _sorted(intake_plans.intake_rule_risk(spark, f"{data_dir}/sf0.001"))
+
+
+def test_new_files_leave_other_tables_work_in_place(spark, data_dir, scratch):
+    from cardiolens.plans import workspace
+
+    source, files = _land(data_dir, scratch, "score_requests", 2)
+    shutil.copyfile(f"{data_dir}/sf0.001/patients.parquet", f"{source}/patients.parquet")
+    _arrive(files, 1)
+    model, requests = (workspace.workspace(spark, source, name) for name in ("patients", "score_requests"))
+    _arrive(files, 2)
+    assert workspace.workspace(spark, source, "patients") == model
+    assert workspace.workspace(spark, source, "score_requests") != requests
