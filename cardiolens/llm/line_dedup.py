@@ -136,7 +136,9 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
                .groupBy(F.col("doc").alias("dropped_doc")).agg(F.collect_set("line").alias("dropped_lines")))
     text = F.coalesce(F.col(text_col), F.lit(""))
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return docs.select(*kept).join(stored(dropped), F.col(id_col) == F.col("dropped_doc"), "left").select(
+    # Dropped lines grow with the corpus, so texts are always dealt by id to meet them.
+    dropped = stored(dropped).hint("merge")
+    return docs.select(*kept).join(dropped, F.col(id_col) == F.col("dropped_doc"), "left").select(
         *(without_lines(text, F.col("dropped_lines")).alias(c) if c == text_col else F.col(c) for c in kept),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("bigint").alias("n_lines"),
         F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("bigint").alias("n_dropped"))
