@@ -106,18 +106,20 @@ def risk_label(prediction: Column) -> Column:
     )
 
 
+def _weight_per_area(height_cm: Column, weight_kg: Column) -> Column:
+    """``w / (h/100)^2``; infinite where a tiny height's square is zero, as in double arithmetic."""
+    metres = height_cm / F.lit(100.0)
+    return F.coalesce(F.try_divide(weight_kg, metres * metres), F.signum(weight_kg) * F.lit(float("inf")))
+
+
 def training_bmi(height_cm: Column, weight_kg: Column) -> Column:
     """BMI as computed for training: ``w / (h/100)^2`` in double, then
     multiplied by 100, rounded half to even and divided by 100. Null for a
     missing or non-positive height."""
-    metres = height_cm / F.lit(100.0)
-    raw = weight_kg / (metres * metres)
-    return F.when((height_cm > 0) & weight_kg.isNotNull(), round_scaled_half_even(raw, 2))
+    return F.when((height_cm > 0) & weight_kg.isNotNull(), round_scaled_half_even(_weight_per_area(height_cm, weight_kg), 2))
 
 
 def scoring_bmi(height_cm: Column, weight_kg: Column) -> Column:
     """BMI as computed when scoring: the 2-decimal value nearest to the double
     ``w / (h/100)^2``, exact ties to even."""
-    metres = height_cm / F.lit(100.0)
-    raw = weight_kg / (metres * metres)
-    return F.when((height_cm > 0) & weight_kg.isNotNull(), round_nearest_half_even(raw, 2))
+    return F.when((height_cm > 0) & weight_kg.isNotNull(), round_nearest_half_even(_weight_per_area(height_cm, weight_kg), 2))

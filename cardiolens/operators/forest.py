@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 
 def stable_layout(df: DataFrame, key: str, rows: int, rows_per_partition: int = 100_000,
-                  min_partitions: int = 16, max_partitions: int = 8192) -> DataFrame:
+                  min_partitions: int = 16) -> DataFrame:
     """Lay rows out the same way on every run: hash partitions by key, a
     partition count that depends only on the row count, rows sorted inside.
     MLlib's bootstrap draws per partition, so a fixed layout makes a seeded
     forest repeatable; at least ``min_partitions`` keep every core busy."""
-    parts = min(max_partitions, max(min_partitions, math.ceil(rows / rows_per_partition)))
+    parts = max(min_partitions, math.ceil(rows / rows_per_partition))
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
@@ -45,19 +45,3 @@ def feature_importances(model: RandomForestClassificationModel, names: list[str]
     df = spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, importance double")
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
     return df.withColumn("rank", rank.cast("int"))
-
-
-def predict(model, df: DataFrame, key: str) -> DataFrame:
-    """The most probable class of every row, next to its key."""
-    return model.transform(df).select(key, "prediction")
-
-
-def predict_proba(model, df: DataFrame, key: str, index: int = 1) -> DataFrame:
-    """The probability of one class for every row, next to its key."""
-    return model.transform(df).select(key, class_probability(F.col("probability"), index).alias("probability"))
-
-
-def top_features(importances: DataFrame, k: int | None = None) -> DataFrame:
-    """Importances sorted from most to least important, all or the top ``k``."""
-    ranked = importances.orderBy(F.desc("importance"), "feature")
-    return ranked if k is None else ranked.limit(k)

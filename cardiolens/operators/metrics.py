@@ -9,11 +9,9 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from cardiolens.operators.materialize import materialized
-
-MAX_CLASSES = 1_000
+from cardiolens.operators.stages import literal_array
 
 
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
@@ -27,23 +25,17 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
 def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Counts by (actual, predicted) over the sorted union of classes, zero cells included.
 
-    The counting is one distributed aggregation; its result has at most
-    classes^2 rows (checked), so the grid with zero cells is completed on a
-    small local table and later report steps never rerun the aggregation.
+    Rows are counted in one aggregation, and only the list of classes reaches
+    the driver; the grid of all cells is made by Spark and joined to the counts.
     """
-    counts = df.groupBy(F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("count"))
-    rows = counts.limit(MAX_CLASSES * MAX_CLASSES + 1).collect()
-    classes = sorted({r["actual"] for r in rows if r["actual"] is not None}
-                     | {r["predicted"] for r in rows if r["predicted"] is not None})
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    found = {(r["actual"], r["predicted"]): r["count"] for r in rows}
-    dtype = df.schema[label].dataType
-    as_type = int if isinstance(dtype, IntegralType) else float
-    grid = [(as_type(a), as_type(p), int(found.get((a, p), 0))) for a in classes for p in classes]
-    label_type = dtype.simpleString()
-    return df.sparkSession.createDataFrame(grid, f"actual {label_type}, predicted {label_type}, count bigint")
+    kind = df.schema[label].dataType
+    counts = materialized(df.groupBy(F.col(label).cast(kind).alias("actual"), F.col(prediction).cast(kind).alias("predicted")).agg(
+        F.count(F.lit(1)).alias("count")))
+    found = counts.select("actual").union(counts.select("predicted")).distinct().collect()
+    classes = literal_array(sorted(r[0] for r in found if r[0] is not None), kind)
+    grid = df.sparkSession.range(1).select(F.explode(classes).alias("actual")).select("actual", F.explode(classes).alias("predicted"))
+    return grid.join(counts, ["actual", "predicted"], "left").select(
+        "actual", "predicted", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
 def classification_report(confusion: DataFrame, label_format=None) -> DataFrame:
@@ -70,7 +62,9 @@ def classification_report(confusion: DataFrame, label_format=None) -> DataFrame:
         F.when((F.col("precision") + F.col("recall")) > 0,
                F.lit(2.0) * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall"))).otherwise(zero),
     )
-    label_col = F.col("cls").cast("long").cast("string") if label_format is None else label_format(F.col("cls"))
+    whole = F.col("cls").cast("double") == F.floor(F.col("cls").cast("double"))
+    label_col = F.when(whole, F.col("cls").cast("long").cast("string")).otherwise(F.col("cls").cast("string"))
+    label_col = label_col if label_format is None else label_format(F.col("cls"))
     class_rows = scored.select(
         label_col.alias("label"), "precision", "recall", "f1_score", F.col("support").cast("double").alias("support"),
         F.col("cls").cast("double").alias("_order"),
@@ -120,7 +114,7 @@ def _score_buckets(counts: DataFrame, buckets: int) -> DataFrame:
 def _bucket_count(counts: DataFrame, scores_per_bucket: int = 1_000_000) -> int:
     """Enough range buckets that each orders at most about a million distinct scores."""
     distinct = counts.count()
-    return int(min(4096, max(64, -(-distinct // scores_per_bucket))))
+    return max(64, -(-distinct // scores_per_bucket))
 
 
 def running_counts_from_top(counts: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -159,81 +153,73 @@ def running_counts_from_top(counts: DataFrame, buckets: int | None = None) -> Da
     )
 
 
+def ranked_scores(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
+    """The running counts that both the curve and its area are read from, computed once."""
+    return materialized(running_counts_from_top(materialized(score_counts(df, label, score, positive))))
+
+
+def _totals(counts: DataFrame) -> tuple[int, int]:
+    """All positives and negatives."""
+    return tuple(counts.agg(F.coalesce(F.sum("pos"), F.lit(0)), F.coalesce(F.sum("neg"), F.lit(0))).first())
+
+
 def roc_curve(df: DataFrame, label: str, score: str, positive=1, drop_intermediate: bool = True) -> DataFrame:
-    """Receiver operating curve: one point per distinct score, descending.
+    """Receiver operating curve: one point per distinct score, descending."""
+    return curve_from_ranked(ranked_scores(df, label, score, positive), drop_intermediate)
+
+
+def curve_from_ranked(running: DataFrame, drop_intermediate: bool = True) -> DataFrame:
+    """The curve's points from ``ranked_scores``.
 
     At threshold t, tp and fp count positives and negatives scoring >= t. An
     interior point is dropped when both second differences are zero, which
     is when its own counts equal those of the next lower score. A first point
     at +Infinity with rates 0, 0 is added. Rates are null for a missing class.
     """
-    counts = materialized(score_counts(df, label, score, positive))
-    running = running_counts_from_top(counts)
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    top = F.col("tp") == F.col("pos")
-    top = top & (F.col("fp") == F.col("neg"))
+    positives, negatives = _totals(running)
+    top = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
     last = F.col("next_pos").isNull()
     same_as_next = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
     keep = top | last | ~same_as_next if drop_intermediate else F.lit(True)
     points = running.where(keep).select(F.col("score").alias("threshold"), "tp", "fp")
-    start = totals.select(F.lit(float("inf")).alias("threshold"), F.lit(0).cast("long").alias("tp"),
-                          F.lit(0).cast("long").alias("fp"))
-    curve = _with_totals(points.unionByName(start), totals)
-    return curve.select(
-        "threshold",
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("fp") / F.col("N")).alias("fpr"),
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("tp") / F.col("P")).alias("tpr"),
-    )
-
-
-def _with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the one-row totals to every row through a constant key; the
-    one-row side is broadcast by the planner's size check."""
-    return rows.withColumn("_k", F.lit(1)).join(totals.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    start = running.sparkSession.range(1).select(
+        F.lit(float("inf")).alias("threshold"), F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"))
+    both = positives > 0 and negatives > 0
+    rate = lambda c, n: (F.col(c) / F.lit(n) if both else F.lit(None)).cast("double")
+    return points.unionByName(start).select("threshold", rate("fp", negatives).alias("fpr"), rate("tp", positives).alias("tpr"))
 
 
 def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
-    """One row: auc, positives, negatives.
-
-    auc is the chance a random positive outscores a random negative, ties
-    counting one half, which equals the trapezoid area under the curve. The
-    pair count is summed exactly in decimal arithmetic; auc is null when a
-    class is absent.
-    """
-    return auc_from_counts(materialized(score_counts(df, label, score, positive)))
+    """One row: auc, positives, negatives."""
+    return auc_from_ranked(ranked_scores(df, label, score, positive))
 
 
-def auc_from_counts(counts: DataFrame) -> DataFrame:
-    """AUC from a table of (score, pos, neg) with one row per distinct score."""
-    running = running_counts_from_top(counts)
+def auc_from_ranked(running: DataFrame) -> DataFrame:
+    """The area from ``ranked_scores``: the chance that a random positive
+    outscores a random negative, ties counting one half, which equals the
+    trapezoid area under the curve. The pair count is summed exactly in decimal
+    arithmetic; auc is null when a class is absent."""
     above = F.col("tp") - F.col("pos")
-    pairs = (F.col("neg").cast("decimal(38,0)") * (F.lit(2) * above + F.col("pos")).cast("decimal(38,0)"))
-    area = running.agg(F.sum(pairs).alias("twice_pairs"))
-    totals = counts.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
-                        F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"))
-    return _with_totals(area, totals).select(
+    pairs = F.col("neg").cast("decimal(38,0)") * (F.lit(2) * above + F.col("pos")).cast("decimal(38,0)")
+    area = running.agg(F.sum(pairs).cast("double").alias("twice_pairs"), F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
+                       F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"))
+    return area.select(
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("twice_pairs").cast("double") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))).alias("auc"),
-        F.col("positives").cast("long"), F.col("negatives").cast("long"),
-    )
+               F.col("twice_pairs") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))).alias("auc"),
+        F.col("positives").cast("long"), F.col("negatives").cast("long"))
 
 
 def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, bins: int = 65_536) -> DataFrame:
     """Approximate AUC for very large tables.
 
-    Rows are read once into per-score counts. Distinct scores are then mapped
-    to a grid of ``bins`` equal cells between the 0.1% and 99.9% quantiles
-    of the distinct scores (cells extend past both ends) and the exact AUC is
-    taken over the cells, pairs in one cell counting one half, so the ordered
-    step handles at most about ``bins`` values. Positives and negatives stay
-    exact.
+    Each row is mapped straight to one of about ``bins`` equal cells between
+    the 0.1% and 99.9% quantiles of the scores (cells extend past both ends),
+    so the shuffle carries a few counts per task. The exact AUC is then taken
+    over the cells, pairs in one cell counting one half. Positives and
+    negatives stay exact.
     """
-    counts = materialized(score_counts(df, label, score, positive))
-    ends = counts.agg(F.percentile_approx("score", [0.001, 0.999], 10_000).alias("q")).first()["q"]
-    if not ends:
-        return auc_from_counts(counts)
-    lo, hi = float(ends[0]), float(ends[1])
+    ends = df.agg(F.percentile_approx(F.col(score).cast("double"), [0.001, 0.999], 10_000)).first()[0]
+    lo, hi = map(float, ends or (0.0, 0.0))
     width = (hi - lo) / bins if hi > lo else 1.0
-    cells = counts.groupBy(F.floor((F.col("score") - F.lit(lo)) / F.lit(width)).cast("double").alias("score")).agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    return auc_from_counts(cells)
+    cell = F.floor((F.col(score).cast("double") - F.lit(lo)) / F.lit(width)).cast("double")
+    return roc_auc(df.select(F.col(label).alias("label"), cell.alias("cell")), "label", "cell", positive)

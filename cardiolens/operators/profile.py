@@ -50,7 +50,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     rows instead. A column constant over the shared rows gives null.
     """
     values = {c: F.col(c).cast("double") for c in columns}
-    nulls = df.agg(*[F.count_if(v.isNull()).alias(f"z{i}") for i, v in enumerate(values.values())]).collect()[0]
+    nulls = df.agg(*[F.count_if(v.isNull()).alias(f"z{i}") for i, v in enumerate(values.values())],
+                   *[(F.min(v) < F.max(v)).alias(f"varies{i}") for i, v in enumerate(values.values())]).collect()[0]
     if any(nulls[f"z{i}"] > 0 for i in range(len(columns))):
         return _pairwise_correlation(df, columns)
     vectors = df.select(array_to_vector(F.array(*values.values())).alias("v"))
@@ -59,7 +60,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
             v = matrix[i][j]
-            if math.isnan(v) or math.isnan(matrix[i][i]) or math.isnan(matrix[j][j]):
+            if math.isnan(v) or not (nulls[f"varies{i}"] and nulls[f"varies{j}"]):
                 v = None
             else:
                 v = 1.0 if i == j else max(-1.0, min(1.0, v))

@@ -11,7 +11,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 10_000
+#: Up to so many classes, quotas are looked up in an expression instead of a joined table.
+INLINE_CLASSES = 500
 
 
 def split_quotas(class_counts: dict, test_size: float) -> dict:
@@ -43,10 +44,7 @@ def split_quotas(class_counts: dict, test_size: float) -> dict:
 
 def class_counts(df: DataFrame, label: str) -> dict:
     """Rows per class value (nulls included as their own class if present)."""
-    rows = df.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label!r} has more than {MAX_CLASSES} classes")
-    return {r[0]: r[1] for r in rows}
+    return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
 
 
 def split_sizes(df: DataFrame, label: str, test_size: float):
@@ -72,7 +70,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2
     counts = class_counts(df, label)
     quotas = split_quotas(counts, test_size)
     n = sum(counts.values())
-    bits = max(10, min(24, math.ceil(math.log2(max(2, n / rows_per_bucket)))))
+    bits = max(10, math.ceil(math.log2(max(2, n / rows_per_bucket))))
     shift = 63 - bits
     order = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     keyed = df.withColumn("_order", order).withColumn("_bucket", F.shiftright(F.col("_order"), shift))
@@ -88,19 +86,16 @@ def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2
         .withColumn("_upto", F.sum("count").over(w))
         .withColumn("_before", F.col("_upto") - F.col("count"))
         .where((F.col("_before") < F.col("_quota")) & (F.col("_upto") >= F.col("_quota")))
-        .select("_cls", "_bucket", (F.col("_quota") - F.col("_before")).alias("_need"))
-        .collect()
+        .select("_cls", F.col("_bucket").alias("_edge"), (F.col("_quota") - F.col("_before")).alias("_want"))
     )
-    cut = {r["_cls"]: (r["_bucket"], r["_need"]) for r in straddle}
     # Classes with a zero train quota have no straddling bucket: all go to test.
-    cut_bucket = F.create_map(*[F.lit(v) for c, (b, _) in cut.items() for v in (c, b)]) if cut else None
-    need = F.create_map(*[F.lit(v) for c, (_, k) in cut.items() for v in (c, k)]) if cut else None
-    if cut:
-        edge = F.try_element_at(cut_bucket, F.col(label))
-        want = F.try_element_at(need, F.col(label))
+    if len(quotas) > INLINE_CLASSES:
+        keyed = keyed.join(straddle, F.col(label) == F.col("_cls"), "left").drop("_cls")
     else:
-        edge, want = F.lit(None).cast("long"), F.lit(None).cast("long")
-    keyed = keyed.withColumn("_edge", edge).withColumn("_want", want)
+        cut = {r["_cls"]: (r["_edge"], r["_want"]) for r in straddle.collect()}
+        for i, name in enumerate(["_edge", "_want"]):
+            found = F.create_map(*[F.lit(v) for c, own in cut.items() for v in (c, own[i])]) if cut else None
+            keyed = keyed.withColumn(name, F.try_element_at(found, F.col(label)) if cut else F.lit(None).cast("long"))
 
     decided = keyed.where(F.col("_edge").isNull() | (F.col("_bucket") != F.col("_edge"))).withColumn(
         split_col,

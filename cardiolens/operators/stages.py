@@ -2,9 +2,9 @@
 expressions (no Python UDFs), so a fitted ``PipelineModel`` scores rows inside
 whole-stage code generation and can be saved and loaded as one model.
 
-Fitted state is small by construction (fill values, level lists, column
-statistics) and is kept as a JSON parameter; level lists are size-checked at
-fit time.
+Fitted state (fill values, level lists, column statistics) is kept as a JSON
+parameter. Stages that fill or code a column leave rows without that column
+as they are, so a saved model also scores rows that carry no label.
 """
 
 from __future__ import annotations
@@ -16,17 +16,15 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardiolens.functions.rules import scoring_bmi, training_bmi
+from cardiolens.functions.text import quoted
 
-DEFAULT_MAX_LEVELS = 10_000
-
-
-def quoted(name: str) -> Column:
-    """Column by exact name, whatever characters the name holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+#: Up to so many levels are looked up in an expression instead of a joined table.
+INLINE_LEVELS = 200
 
 
 class _Base(Params, DefaultParamsReadable, DefaultParamsWritable):
@@ -48,53 +46,65 @@ def _copy_params(source: Params, target: Params):
     return target
 
 
-def _check_levels(column: str, levels: list, max_levels: int) -> None:
-    if len(levels) > max_levels:
-        raise ValueError(
-            f"column {column!r} has {len(levels)} distinct values, more than the limit of {max_levels}; "
-            "it looks like an identifier and should not be encoded"
-        )
+def literal_array(values: list, kind: T.DataType) -> Column:
+    """A constant array, as one literal however many values it has."""
+    return F.from_json(F.lit(json.dumps(values)), T.ArrayType(kind))
+
 
+def with_codes(df: DataFrame, column: str, levels: list[str], output: str) -> DataFrame:
+    """Add the 0-based position of each value among ``levels``; null if it is not there.
 
-def collect_levels(df: DataFrame, columns: list[str], max_levels: int = DEFAULT_MAX_LEVELS) -> dict[str, list[str]]:
+    A few levels are looked up in an expression. For more, the planner joins
+    the levels as a table, which it can broadcast when they are small enough.
+    """
+    if not levels:
+        return df.withColumn(output, F.lit(None).cast("int"))
+    if len(levels) <= INLINE_LEVELS:
+        mapping = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i))])
+        return df.withColumn(output, F.try_element_at(mapping, quoted(column)))
+    table = df.sparkSession.range(1).select(
+        F.posexplode(literal_array(levels, T.StringType())).alias("_code", "_level"))
+    joined = df.join(table, quoted(column) == F.col("_level"), "left")
+    return joined.withColumn(output, F.col("_code")).drop("_code", "_level")
+
+
+def collect_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Distinct non-null values of each text column, sorted by code point.
 
     One pass: the columns are unpivoted into (column, level) pairs and
-    deduplicated with a map-side partial aggregation. Only the level lists,
-    bounded by ``max_levels`` per column, reach the driver.
+    deduplicated with a map-side partial aggregation. The level lists are the
+    vocabulary that a saved model carries, so they do reach the driver.
     """
     if not columns:
         return {}
     pairs = (
         df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns
+            F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("level")) for c in columns
         ])).alias("p"))
         .select("p.column_name", "p.level")
         .where(F.col("level").isNotNull())
         .distinct()
     )
-    limit = max_levels * len(columns) + 1
-    rows = pairs.limit(limit).collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in pairs.collect():
         levels[r["column_name"]].append(r["level"])
-    for c in columns:
+    for found in levels.values():
         # Spark orders strings by their UTF-8 bytes, which is code point order.
-        levels[c].sort(key=lambda s: s.encode("utf-8"))
-        _check_levels(c, levels[c], max_levels)
+        found.sort(key=lambda s: s.encode("utf-8"))
     return levels
 
 
 class ExactImputer(Estimator, _Base):
     """Fill nulls: numeric columns with their exact median (as double), text
     columns with their most frequent value, ties to the smallest string.
-    An all-null column keeps its nulls."""
+    An all-null column keeps its nulls, or gets ``emptyFill`` if it is a number."""
 
     numericCols = Param(Params._dummy(), "numericCols", "columns filled with the median", typeConverter=TypeConverters.toListString)
     textCols = Param(Params._dummy(), "textCols", "columns filled with the mode", typeConverter=TypeConverters.toListString)
+    emptyFill = Param(Params._dummy(), "emptyFill", "value of numeric columns without any", typeConverter=TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, numericCols=None, textCols=None):
+    def __init__(self, numericCols=None, textCols=None, emptyFill=None):
         super().__init__()
         self._setDefault(numericCols=[], textCols=[])
         self._set(**self._input_kwargs)
@@ -103,32 +113,66 @@ class ExactImputer(Estimator, _Base):
         numeric = self.getOrDefault(self.numericCols)
         text = self.getOrDefault(self.textCols)
         fills = exact_fill_values(df, numeric, text)
+        if self.isSet(self.emptyFill):
+            fills.update({c: self.getOrDefault(self.emptyFill) for c in numeric if fills[c] is None})
         model = ExactImputerModel()
         _copy_params(self, model)
         return model._with_state({"numeric": {c: fills[c] for c in numeric}, "text": {c: fills[c] for c in text}})
 
 
 def exact_fill_values(df: DataFrame, numeric: list[str], text: list[str]) -> dict:
-    """Exact medians and deterministic modes of the given columns, in one aggregation.
+    """Exact medians of numeric columns and modes of text columns, ties to the smallest string."""
+    return {**exact_medians(df, numeric), **exact_modes(df, text)}
+
+
+def exact_modes(df: DataFrame, columns: list[str]) -> dict:
+    """The most frequent value of each text column, from one table of value counts."""
+    modes = dict.fromkeys(columns)
+    if columns:
+        pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), quoted(c).cast("string").alias("value"))
+                                             for i, c in enumerate(columns)]))).where("value is not null")
+        counts = pairs.groupBy("i", "value").agg(F.count("*").alias("n"))
+        for r in counts.groupBy("i").agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("mode")).collect():
+            modes[columns[r["i"]]] = r["mode"]
+    return modes
 
-    ``median`` keeps a value -> count map per partition and merges them, so its
-    memory follows the number of distinct values (small for measurements
-    recorded to a fixed precision). For an even count it returns
-    ``0.5 * a + 0.5 * b``, which equals ``(a + b) / 2`` exactly.
+
+def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> dict:
+    """The exact median of each numeric column; for an even count the mean of the middle two.
+
+    A first pass brackets the middle with approximate quantiles, whose rank is
+    off by at most one part in ``accuracy``. A second one counts the rows below
+    the bracket and each value inside it, so no task holds all distinct values.
     """
-    aggs = [F.median(F.col(c).cast("double")).alias(f"n_{i}") for i, c in enumerate(numeric)]
-    aggs += [F.mode(F.col(c), deterministic=True).alias(f"t_{i}") for i, c in enumerate(text)]
-    if not aggs:
-        return {}
-    row = df.agg(*aggs).collect()[0]
-    fills = {c: row[f"n_{i}"] for i, c in enumerate(numeric)}
-    fills.update({c: row[f"t_{i}"] for i, c in enumerate(text)})
-    return fills
+    medians: dict = dict.fromkeys(columns)
+    if not columns:
+        return medians
+    margin = 2 / accuracy
+    values = [quoted(c).cast("double") for c in columns]
+    found = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values)],
+                   *[F.percentile_approx(v, [0.5 - margin, 0.5 + margin], accuracy).alias(f"q{i}") for i, v in enumerate(values)]).first()
+    known = [i for i in range(len(columns)) if found[f"n{i}"]]
+    if not known:
+        return medians
+    rows = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.when(values[i] >= found[f"q{i}"][0], values[i]).alias("value"), values[i].isNotNull().alias("counted"),
+                 (values[i] <= found[f"q{i}"][1]).alias("inside")) for i in known])))
+    # Rows below the bracket share the null value, which sorts first.
+    counts = rows.where("counted and inside").groupBy("i", "value").agg(F.count("*").alias("n"))
+    upto = counts.withColumn("upto", F.sum("n").over(Window.partitionBy("i").orderBy(F.asc_nulls_first("value"))))
+    total = F.element_at(F.array(*[F.lit(found[f"n{i}"]) for i in range(len(columns))]), F.col("i") + 1)
+    middle = upto.groupBy("i").agg(
+        F.min(F.when(F.col("upto") >= F.floor((total + 1) / 2), F.col("value"))).alias("low"),
+        F.min(F.when(F.col("upto") >= F.floor(total / 2) + 1, F.col("value"))).alias("high"))
+    for r in middle.collect():
+        medians[columns[r["i"]]] = 0.5 * r["low"] + 0.5 * r["high"]
+    return medians
 
 
 class ExactImputerModel(Model, _Base):
     numericCols = ExactImputer.numericCols
     textCols = ExactImputer.textCols
+    emptyFill = ExactImputer.emptyFill
 
     def __init__(self):
         super().__init__()
@@ -141,11 +185,12 @@ class ExactImputerModel(Model, _Base):
     def _transform(self, df: DataFrame) -> DataFrame:
         state = self._state()
         out = {}
-        for c, v in state.get("numeric", {}).items():
-            x = F.col(c).cast("double")
+        fills = {kind: {c: v for c, v in state.get(kind, {}).items() if c in df.columns} for kind in ("numeric", "text")}
+        for c, v in fills["numeric"].items():
+            x = quoted(c).cast("double")
             out[c] = x if v is None else F.coalesce(x, F.lit(float(v)))
-        for c, v in state.get("text", {}).items():
-            out[c] = F.col(c) if v is None else F.coalesce(F.col(c), F.lit(v))
+        for c, v in fills["text"].items():
+            out[c] = quoted(c) if v is None else F.coalesce(quoted(c), F.lit(v))
         return df.withColumns(out) if out else df
 
 
@@ -153,25 +198,20 @@ class LevelCoder(Estimator, _Base):
     """Replace each text column by the 0-based position of its value among the
     column's distinct values sorted by code point. Unseen values become null."""
 
-    maxLevels = Param(Params._dummy(), "maxLevels", "largest accepted number of levels per column", typeConverter=TypeConverters.toInt)
-
     @keyword_only
-    def __init__(self, inputCols=None, maxLevels=DEFAULT_MAX_LEVELS):
+    def __init__(self, inputCols=None):
         super().__init__()
-        self._setDefault(maxLevels=DEFAULT_MAX_LEVELS)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "LevelCoderModel":
         cols = self.getOrDefault(self.inputCols)
-        levels = collect_levels(df, cols, self.getOrDefault(self.maxLevels))
+        levels = collect_levels(df, cols)
         model = LevelCoderModel()
         _copy_params(self, model)
         return model._with_state({"levels": levels})
 
 
 class LevelCoderModel(Model, _Base):
-    maxLevels = LevelCoder.maxLevels
-
     def __init__(self):
         super().__init__()
 
@@ -194,7 +234,9 @@ class LevelCoderModel(Model, _Base):
         return F.try_element_at(F.array(*[F.lit(lv) for lv in levels]), code.cast("int") + 1)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({c: self.code(c, F.col(c)) for c in self.vocabularies()})
+        for c, levels in self.vocabularies().items():
+            df = with_codes(df, c, levels, c)
+        return df
 
 
 class PopulationScaler(Estimator, _Base):
@@ -270,18 +312,17 @@ class DropFirstEncoder(Estimator, _Base):
     level in code-point order except the first. A null gives all zeros and a
     single-level column disappears. Other columns pass through."""
 
-    maxLevels = LevelCoder.maxLevels
     positional = Param(Params._dummy(), "positional", "name indicators by position", typeConverter=TypeConverters.toBoolean)
 
     @keyword_only
-    def __init__(self, inputCols=None, maxLevels=DEFAULT_MAX_LEVELS, positional=False):
+    def __init__(self, inputCols=None, positional=False):
         super().__init__()
-        self._setDefault(maxLevels=DEFAULT_MAX_LEVELS, positional=False)
+        self._setDefault(positional=False)
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> "DropFirstEncoderModel":
         cols = self.getOrDefault(self.inputCols)
-        levels = collect_levels(df, cols, self.getOrDefault(self.maxLevels))
+        levels = collect_levels(df, cols)
         model = DropFirstEncoderModel()
         _copy_params(self, model)
         model._set(positional=self.getOrDefault(self.positional))
@@ -294,7 +335,6 @@ class DropFirstEncoderModel(Model, _Base):
     (levels 'Female' and 'female') never collide; ``indicator_names`` keeps
     the readable ``<column>_<level>`` names in the same order."""
 
-    maxLevels = LevelCoder.maxLevels
     positional = Param(Params._dummy(), "positional", "name indicators by position", typeConverter=TypeConverters.toBoolean)
 
     def __init__(self):
@@ -324,6 +364,42 @@ class DropFirstEncoderModel(Model, _Base):
         return df.select(*kept, *indicators)
 
 
+class IndicatorCodes(Estimator, _Base):
+    """Number the levels of text columns for MLlib's sparse one-hot encoder.
+
+    The encoder drops the last number, so the first level in code-point order
+    gets it, as do nulls and levels unseen in fitting: all their indicators are
+    zero. A column with fewer than two levels has no indicators and no number."""
+
+    @keyword_only
+    def __init__(self, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> "IndicatorCodesModel":
+        model = IndicatorCodesModel()
+        _copy_params(self, model)
+        return model._with_state({"levels": collect_levels(df, self.getOrDefault(self.inputCols))})
+
+
+class IndicatorCodesModel(Model, _Base):
+    def __init__(self):
+        super().__init__()
+
+    def coded(self) -> list[tuple[str, list[str], str]]:
+        """Text column, its levels and the name of its number, for each column with indicators."""
+        levels = self._state().get("levels", {})
+        return [(c, levels[c], f"_level_{i}") for i, c in enumerate(self.getOrDefault(self.inputCols)) if len(levels[c]) > 1]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for column, levels, output in self.coded():
+            df = with_codes(df, column, levels[1:], output)
+            code = F.coalesce(output, F.lit(len(levels) - 1)).cast("double")
+            nominal = {"ml_attr": {"type": "nominal", "name": output, "num_vals": len(levels)}}
+            df = df.withColumn(output, code).withMetadata(output, nominal)
+        return df
+
+
 class TargetCoder(Estimator, _Base):
     """Code a text target as the 0-based position of its value among the
     distinct non-null values in code-point order; null becomes -1."""
@@ -356,9 +432,10 @@ class TargetCoderModel(Model, _Base):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         (col,) = self.getOrDefault(self.inputCols)
-        levels = self.levels()
-        position = F.array_position(F.array(*[F.lit(lv) for lv in levels]), F.col(col)) if levels else F.lit(0)
-        return df.withColumn(self.getOrDefault(self.outputCol), (F.coalesce(position, F.lit(0)) - 1).cast("int"))
+        if col not in df.columns:
+            return df  # scoring rows carry no target
+        output = self.getOrDefault(self.outputCol)
+        return with_codes(df, col, self.levels(), output).withColumn(output, F.coalesce(output, F.lit(-1)).cast("int"))
 
 
 class ClassIndex(Estimator, _Base):
@@ -375,9 +452,7 @@ class ClassIndex(Estimator, _Base):
 
     def _fit(self, df: DataFrame) -> "ClassIndexModel":
         (col,) = self.getOrDefault(self.inputCols)
-        classes = [r[0] for r in df.select(F.col(col).cast("double")).where(F.col(col).isNotNull())
-                   .distinct().limit(DEFAULT_MAX_LEVELS + 1).collect()]
-        _check_levels(col, classes, DEFAULT_MAX_LEVELS)
+        classes = [r[0] for r in df.select(F.col(col).cast("double")).where(F.col(col).isNotNull()).distinct().collect()]
         model = ClassIndexModel()
         _copy_params(self, model)
         return model._with_state({"classes": sorted(classes)})
@@ -395,15 +470,17 @@ class ClassIndexModel(Model, _Base):
 
     def to_class(self, index: Column) -> Column:
         """Class value of a 0-based label index."""
-        return F.try_element_at(F.array(*[F.lit(float(c)) for c in self.classes()]), index.cast("int") + 1)
+        return F.try_element_at(literal_array(self.classes(), T.DoubleType()), index.cast("int") + 1)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         (col,) = self.getOrDefault(self.inputCols)
         if col not in df.columns:
             return df  # scoring rows carry no label
-        classes = F.array(*[F.lit(float(c)) for c in self.classes()])
-        index = F.array_position(classes, F.col(col).cast("double")) - 1
-        return df.withColumn(self.getOrDefault(self.outputCol), F.when(index >= 0, index.cast("double")))
+        index = F.array_position(literal_array(self.classes(), T.DoubleType()), F.col(col).cast("double")) - 1
+        output = self.getOrDefault(self.outputCol)
+        # The forest reads the number of classes here; without it, it accepts at most a hundred.
+        nominal = {"ml_attr": {"type": "nominal", "name": output, "num_vals": len(self.classes())}}
+        return df.withColumn(output, F.when(index >= 0, index.cast("double"))).withMetadata(output, nominal)
 
 
 class FeatureVector(Transformer, _Base):

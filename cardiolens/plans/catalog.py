@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolens.operators import profile
 from cardiolens.operators.validate import check_trainable, detect_target
 from cardiolens.sources import schemas
-from cardiolens.sources.tables import distinct_by_key, read_table
+from cardiolens.sources.tables import distinct_by_key, read_table, stored_table
 
 SHAPE_TABLES = ["clinics", "patients", "score_requests", "intake_forms", "study_upload"]
 RAW_TABLES = ["patients", "score_requests", "intake_forms", "study_upload"]
@@ -22,7 +22,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def table_shapes(spark: SparkSession, source: str) -> DataFrame:
     """Rows, distinct keys and columns of every data table."""
-    return _union([profile.table_shape(read_table(spark, source, t), t, schemas.KEYS[t]) for t in SHAPE_TABLES])
+    return _union([profile.table_shape(stored_table(spark, source, t), t, schemas.KEYS[t]) for t in SHAPE_TABLES])
 
 
 TABLE_SHAPES_SQL = " UNION ALL ".join(
@@ -32,7 +32,7 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
 
 def missing_value_counts(spark: SparkSession, source: str) -> DataFrame:
     """Null cells per column and in total for each raw table, copies included."""
-    return _union([profile.missing_counts(read_table(spark, source, t), t) for t in RAW_TABLES])
+    return _union([profile.missing_counts(stored_table(spark, source, t), t) for t in RAW_TABLES])
 
 
 def _missing_sql() -> str:
@@ -53,7 +53,7 @@ def detect_target_column(spark: SparkSession, source: str) -> DataFrame:
     """The proposed target of each raw table, from its column names alone."""
     rows = []
     for t in RAW_TABLES:
-        name, matched = detect_target(read_table(spark, source, t).columns)
+        name, matched = detect_target(stored_table(spark, source, t).columns)
         rows.append((t, name, matched))
     return spark.createDataFrame(rows, "table_name string, target_column string, matched boolean")
 

@@ -3,6 +3,8 @@ the current-record table and exploration."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -179,12 +181,14 @@ def merge_visits_in_batches(spark: SparkSession, visits: DataFrame, table: str,
     """Upsert visits into the patient table at ``table`` one ``recorded_at``
     batch at a time. Each batch writes a new snapshot and a commit marker; a
     committed batch is skipped on re-run, so a stopped load resumes where it
-    left off and re-running changes nothing."""
+    left off and re-running changes nothing. A snapshot is known by the
+    bounds of all batches in it, so other boundaries start a load of their own."""
     edges = [None] + list(boundaries) + [None]
     current_path = None
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
-        snapshot = f"{table}/snapshot={i:05d}"
+        bounds = hashlib.sha1(repr(edges[:i + 2]).encode()).hexdigest()[:12]
+        snapshot = f"{table}/snapshot={i:05d}-{bounds}"
         if ws.committed(spark, snapshot):
             current_path = snapshot
             continue

@@ -124,8 +124,9 @@ def _evaluate(spark: SparkSession, source: str, model: PipelineModel, test: Data
     confusion = ws.write_table(metrics.confusion_matrix(scored, presets.LABEL, "predicted"), p["confusion"])
     report = metrics.classification_report(confusion)
     write_report(report, p["evaluation"])
-    curve = ws.write_table(metrics.roc_curve(scored, presets.LABEL, "probability"), p["roc_curve"])
-    auc = ws.write_table(metrics.roc_auc(scored, presets.LABEL, "probability"), p["roc_auc"])
+    ranked = metrics.ranked_scores(scored, presets.LABEL, "probability")
+    curve = ws.write_table(metrics.curve_from_ranked(ranked), p["roc_curve"])
+    auc = ws.write_table(metrics.auc_from_ranked(ranked), p["roc_auc"])
     return {"scored": scored, "confusion": confusion, "report": report, "curve": curve, "auc": auc}
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardiolens import presets
+from cardiolens.functions.text import parse_decimal, quoted
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -39,8 +40,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Read headed CSV files, treating ``missing_tokens`` (by default the
     common spreadsheet set, the empty field included) as null.
 
-    With a ``schema`` every field is cast to its declared type; without one,
-    columns stay text.
+    With a ``schema`` every field is cast to its declared type. Without one, a
+    column is a number (double) if all its values are, or if it has none, a
+    boolean if all are true or false in any case, and text otherwise.
     """
     tokens = presets.CSV_MISSING_TOKENS if missing_tokens is None else missing_tokens
     reader = spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST").option(
@@ -48,13 +50,24 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if schema is not None:
         reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields]))
     raw = reader.csv(path)
-    cleaned = [F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in raw.columns]
+    cleaned = [F.when(quoted(c).isin(tokens), F.lit(None)).otherwise(quoted(c)).alias(c) for c in raw.columns]
     out = raw.select(*cleaned)
     if schema is None:
-        return out
+        return _inferred(out)
     return out.select(*[_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _inferred(texts: DataFrame) -> DataFrame:
+    """Cast text columns to the types that all their values have, found in one pass."""
+    columns = [quoted(c) for c in texts.columns]
+    is_boolean = lambda c: F.lower(c).isin("true", "false")
+    odd = texts.agg(*[F.count_if(c.isNotNull() & parse_decimal(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)],
+                    *[F.count_if(~is_boolean(c)).alias(f"b{i}") for i, c in enumerate(columns)]).first()
+    return texts.select(*[
+        (parse_decimal(c) if odd[f"n{i}"] == 0 else c.cast("boolean") if odd[f"b{i}"] == 0 else c).alias(texts.columns[i])
+        for i, c in enumerate(columns)])
+
+
 def _parse(col, dtype: T.DataType):
     if isinstance(dtype, T.TimestampType):
         return F.to_timestamp(col, TIMESTAMP_FORMAT)

@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` with the columns that its files hold, whatever is declared."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def distinct_by_key(df: DataFrame, key: str, columns: list[str] | str | None = None) -> DataFrame:
     """One row per key. Rows sharing a key are exact copies in these tables, so
     any copy serves, and copies are combined map-side before the shuffle.

@@ -127,3 +127,9 @@ def test_keyed_uniform_matches_the_md5_rule(spark):
     assert got == (1775662378177663 + 0.5) / 2 ** 52
     age = 25 + math.floor(56 * got)
     assert age == 47
+
+
+def test_bmi_of_a_tiny_height_is_infinite(spark):
+    df = spark.createDataFrame([(1e-200, 70.0), (170.0, 70.0)], "h double, w double")
+    found = df.select(rules.training_bmi(F.col("h"), F.col("w")), rules.scoring_bmi(F.col("h"), F.col("w"))).collect()
+    assert [tuple(r) for r in found] == [(float("inf"), float("inf")), (24.22, 24.22)]

@@ -46,3 +46,15 @@ def test_batched_merge_resumes_and_reruns(spark, scratch):
     assert _as_map(again) == _expected()
     other = merge_visits_in_batches(spark, visits, f"{scratch}/u", [datetime.datetime(2026, 1, 5)])
     assert _as_map(other) == _expected()
+
+
+def test_other_boundaries_load_the_same_table(spark, scratch):
+    import datetime
+
+    from cardiolens.plans.patients import merge_visits_in_batches
+
+    day = lambda n: datetime.datetime(2026, 1, n)
+    visits = spark.createDataFrame([(k, k % 8, day(1 + k)) for k in range(24)], "record_id bigint, patient_id bigint, recorded_at timestamp")
+    tables = [sorted(tuple(r) for r in merge_visits_in_batches(spark, visits, f"{scratch}/current", bounds).collect())
+              for bounds in ([], [day(5)], [day(9), day(15)])]
+    assert len(tables[0]) == 8 and tables[0] == tables[1] == tables[2]

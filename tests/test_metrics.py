@@ -101,3 +101,13 @@ def test_accuracy(spark):
     assert (row["rows"], row["correct"]) == (3, 2) and row["accuracy"] == pytest.approx(2 / 3)
     empty = metrics.accuracy(df.where(F.lit(False)), "y", "p").first()
     assert empty["rows"] == 0 and empty["accuracy"] is None
+
+
+def test_report_of_fractional_and_many_classes(spark):
+    rows = spark.createDataFrame([(0.0, 0.5), (0.5, 0.5), (0.5, 0.0)], "y double, p double")
+    labels = [r["label"] for r in metrics.classification_report(metrics.confusion_matrix(rows, "y", "p")).collect()]
+    assert labels == ["0", "0.5", "accuracy", "macro avg", "weighted avg"]
+    many = spark.range(3000).selectExpr("id % 1500 AS y", "id % 1500 AS p")
+    matrix = metrics.confusion_matrix(many, "y", "p")
+    assert matrix.count() == 1500**2 and matrix.where("count > 0").count() == 1500
+    assert metrics.classification_report(matrix).where("f1_score = 1").count() == 1503

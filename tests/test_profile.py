@@ -75,3 +75,10 @@ def test_preview_skips_copies(spark):
     df = spark.createDataFrame(rows, "k long, v string")
     assert [r["k"] for r in profile.preview(df, "k", 5).collect()] == [1, 3, 5, 7, 8]
     assert [r["k"] for r in profile.preview(df.where("k < 4"), "k", 5).collect()] == [1, 3]
+
+
+def test_a_constant_column_has_no_correlation(spark):
+    df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.0), (3.0, 5.0, 6.5)], "a double, k double, b double")
+    found = {(r["row_column"], r["col_column"]): r["corr"] for r in profile.correlation_matrix(df, ["a", "k", "b"]).collect()}
+    assert found["a", "a"] == found["b", "b"] == 1.0 and found["a", "b"] > 0.99
+    assert all(value is None for pair, value in found.items() if "k" in pair)

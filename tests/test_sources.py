@@ -25,11 +25,11 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     assert back[5][1] is None and back[6][1] is None  # text equal to a missing token comes back null
 
 
-def test_read_without_schema_keeps_text(spark, scratch):
+def test_read_without_schema_infers_types(spark, scratch):
     df = spark.createDataFrame([(1, "None")], "k int, t string")
     csv_io.write_csv(df, f"{scratch}/t")
     out = csv_io.read_csv(spark, f"{scratch}/t").collect()
-    assert out[0]["k"] == "1" and out[0]["t"] is None
+    assert out[0]["k"] == 1.0 and out[0]["t"] is None
 
 
 def test_declared_schema_read(spark, data_dir):

@@ -53,3 +53,9 @@ def test_split_matches_brute_force_ranking(spark):
         keys = sorted((k for k, c in rows if c == y), key=lambda k: (hashes[k], k))
         train = set(keys[: quotas[y][0]])
         assert {k for k in keys if got[k] == "train"} == train
+
+
+def test_split_of_1500_classes(spark):
+    df = spark.range(15_000).selectExpr("id", "id % 1500 AS y")
+    found = stratified_split(df, "y", "id", 0.2).groupBy("y", "split").count().groupBy("split", "count").count().collect()
+    assert {tuple(r) for r in found} == {("train", 8, 1500), ("test", 2, 1500)}

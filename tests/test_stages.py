@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from cardiolens.operators.stages import (ClassIndex, DropFirstEncoder, ExactImputer, FeatureVector, LevelCoder,
-                                         PopulationScaler, TargetCoder, TrainingBmi, collect_levels)
+                                         PopulationScaler, TargetCoder, TrainingBmi, exact_medians)
 
 
 def test_median_and_mode_fill(spark):
@@ -55,11 +55,18 @@ def test_target_codes(spark):
     assert [r["code"] for r in model.transform(df).collect()] == [1, 0, -1, 2]
 
 
-def test_collect_levels_rejects_identifiers(spark):
-    import pytest
-    df = spark.range(50).select(F.col("id").cast("string").alias("v"))
-    with pytest.raises(ValueError):
-        collect_levels(df, ["v"], max_levels=10)
+def test_a_column_of_many_levels_is_coded(spark):
+    df = spark.range(20_000).selectExpr("id", "concat('level-', lpad(id, 5, '0')) AS v").union(
+        spark.createDataFrame([(-1, None), (-2, "level-00007")], "id bigint, v string"))
+    coded = LevelCoder(inputCols=["v"]).fit(df).transform(df)
+    assert coded.where("id >= 0 and v = id").count() == 20_000
+    assert {r["id"]: r["v"] for r in coded.where("id < 0").collect()} == {-1: None, -2: 7}
+
+
+def test_exact_median_of_a_million_distinct_values(spark):
+    df = spark.range(1_000_001).selectExpr("id * 0.25 AS x", "if(id < 10, id, null) AS few", "cast(null as double) AS none")
+    assert exact_medians(df, ["x", "few", "none"]) == {"x": 125_000.0, "few": 4.5, "none": None}
+
 
 
 def test_pipeline_with_custom_stages_round_trips(spark, scratch):
@@ -105,3 +112,22 @@ def test_synthesize_table_from_a_spec(spark):
     out = synthesize_table(keys, "key", spec, seed=7)
     stats = out.agg(F.min("n"), F.max("n"), F.avg((F.col("c") == "a").cast("double")), F.min("z"), F.max("z")).first()
     assert (stats[0], stats[1]) == (1, 6) and abs(stats[2] - 0.25) < 0.04 and stats[3] >= -2 and stats[4] <= 2
+
+
+def test_forest_on_150_classes(spark):
+    from cardiolens.operators.forest import forest_classifier
+
+    df = spark.range(3000).selectExpr("cast(id % 150 as double) AS x", "id % 150 * 0.5 AS y")
+    model = Pipeline(stages=[ClassIndex(inputCols=["y"], outputCol="label"), FeatureVector(inputCols=["x"], outputCol="features"),
+                             forest_classifier(3, 1, max_depth=10, max_bins=160, features_per_split="all")]).fit(df)
+    assert model.stages[-1].numClasses == 150
+    assert model.transform(df.drop("y")).where("prediction between 0 and 149").count() == 3000
+
+
+def test_saved_steps_leave_rows_without_their_column_alone(spark):
+    df = spark.createDataFrame([(1.0, "a", 1.0), (None, "b", None)], "x double, t string, y double")
+    steps = [ExactImputer(numericCols=["x", "y"], textCols=[]).fit(df), TargetCoder(inputCols=["t"], outputCol="code").fit(df)]
+    rows = df.select("x")
+    for step in steps:
+        rows = step.transform(rows)
+    assert [tuple(r) for r in rows.collect()] == [(1.0,), (1.0,)]

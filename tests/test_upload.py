@@ -6,7 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardiolens.operators.validate import assert_trainable, detect_target
-from cardiolens.plans.upload import auto_train
+from cardiolens.plans.upload import auto_train, score_with_uploaded_model, train_csv
+from cardiolens.sources.csv import write_csv
 
 
 def test_detect_target():
@@ -38,3 +39,32 @@ def test_auto_train_saves_one_model(spark, scratch):
     assert scored.count() == 600 and "prediction" in scored.columns
     top = spark.read.parquet(f"{scratch}/m/top_features").orderBy("rank").collect()
     assert {r["feature"] for r in top} <= set(result["features"])
+
+
+def test_model_scores_rows_without_the_target(spark, scratch):
+    """Columns in another order, one level unknown, nulls, and a target that must not matter."""
+    rows = [(k, float(k % 10), "hi" if k % 3 else "lo", "yes" if k % 10 > 4 else "no") for k in range(300)]
+    df = spark.createDataFrame(rows, "k int, x double, c string, label string")
+    model = auto_train(spark, df, "k", ["k"], f"{scratch}/m", num_trees=5, max_depth=4)["model"]
+    loaded = PipelineModel.load(f"{scratch}/m/model")
+    new = spark.createDataFrame([(1, "hi", 9.0), (2, "unheard of", 1.0), (3, None, None)], "k int, c string, x double")
+    results = [sorted(tuple(r) for r in score_with_uploaded_model(m, frame, "k", "label").collect())
+               for m in (model, loaded) for frame in (new, new.withColumn("label", F.lit("yes")).withColumn("more", F.lit(1)))]
+    assert all(r == results[0] for r in results)
+    assert [r[:3] for r in results[0][:2]] == [(1, 1, "yes"), (2, 0, "no")] and len(results[0]) == 3
+    assert all(0.5 <= r[3] <= 1 for r in results[0])
+    with pytest.raises(ValueError, match="missing required columns: c"):
+        score_with_uploaded_model(model, new.drop("c"), "k", "label")
+
+
+def test_train_on_csv_of_unknown_shape(spark, scratch):
+    rows = [(f"r{k}", str(k % 10), "TRUE" if k % 2 else "false", "NA" if k % 50 == 0 else "a" if k % 3 else "b", None,
+             "yes" if k % 10 > 4 else "no") for k in range(400)]
+    df = spark.createDataFrame(rows, "rid string, `x.1` string, flag string, c string, empty string, ` Label ` string")
+    write_csv(df, f"{scratch}/csv")
+    found = train_csv(spark, f"{scratch}/csv", f"{scratch}/m", excluded=["rid"], num_trees=5, seed=3).collect()
+    assert {tuple(r)[:5] for r in found} == {
+        ("rid", "text", "excluded", 0, 0), ("x.1", "number", "feature", 0, 1), ("flag", "boolean", "feature", 0, 1),
+        ("c", "text", "feature", 8, 1), ("empty", "number", "feature", 400, 1), (" Label ", "text", "target", 0, 0)}
+    importance = {r["column_name"]: r["importance"] for r in found}
+    assert abs(sum(importance.values()) - 1) < 1e-9 and importance["x.1"] > 0.5
