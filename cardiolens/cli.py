@@ -11,11 +11,12 @@ import inspect
 import sys
 from typing import Callable
 
-from cardiolens.plans import catalog, intake, patients, rules, scoring, training, upload
+from cardiolens import presets
+from cardiolens.plans import catalog, intake, patients, preprocessing, register, rules, scoring, training, upload
 from cardiolens.streaming import intake as intake_stream
 from cardiolens.streaming import requests as request_stream
 
-_MODULES = [patients, rules, intake, scoring, training, upload, catalog, intake_stream, request_stream]
+_MODULES = [patients, rules, intake, scoring, training, register, preprocessing, upload, catalog, intake_stream, request_stream]
 
 
 def jobs() -> dict[str, Callable]:
@@ -45,7 +46,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables", help="folder holding one Parquet dataset per table")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="rows to show when no --out is given")
+    csv = sub.add_parser("train-csv", help="train on CSV files of unknown shape and show what became of their columns")
+    csv.add_argument("path", help="headed CSV file or folder")
+    csv.add_argument("workspace", help="folder for the model, its report and its other tables")
+    csv.add_argument("--target", help="column to predict; by default found by its name")
+    csv.add_argument("--exclude", nargs="*", default=[], help="columns to leave out, such as identifiers")
+    csv.add_argument("--test-size", type=float, default=presets.TEST_SIZE)
+    csv.add_argument("--trees", type=int, default=presets.UPLOAD_FOREST_TREES)
+    csv.add_argument("--seed", type=int, default=presets.DEFAULT_SEED)
     args = parser.parse_args(argv)
+    if args.command == "train-csv":
+        from pyspark.sql import SparkSession
+        spark = SparkSession.builder.appName("cardiolens-train-csv").getOrCreate()
+        upload.train_csv(spark, args.path, args.workspace, args.target, args.exclude, args.test_size, args.trees,
+                         args.seed).show(1000, truncate=False)
+        return 0
     table = jobs()
     if args.command == "list":
         for name, fn in table.items():

@@ -69,6 +69,16 @@ SELECT form_id, systolic_bp, diastolic_bp, {_bp_sql('systolic_bp', 'diastolic_bp
 FROM (SELECT DISTINCT * FROM intake_forms) WHERE systolic_bp IS NOT NULL AND diastolic_bp IS NOT NULL"""
 
 
+def blood_pressure_advice(spark: SparkSession, source: str) -> DataFrame:
+    """The advice for each blood pressure class, and the distinct submissions that receive it."""
+    classes = [presets.BP_CRISIS, presets.BP_STAGE2, presets.BP_STAGE1, presets.BP_ELEVATED, presets.BP_NORMAL]
+    table = spark.createDataFrame([(name, severity, presets.BP_ADVICE[name]) for name, severity, _ in classes],
+                                  "bp_status string, severity string, advice string")
+    counts = blood_pressure_class(spark, source).groupBy("bp_status").agg(F.count(F.lit(1)).alias("forms"))
+    return table.join(counts, "bp_status", "left").select(
+        "bp_status", "severity", "advice", F.coalesce("forms", F.lit(0)).cast("long").alias("forms"))
+
+
 def intake_model_inputs(spark: SparkSession, source: str) -> DataFrame:
     """The twelve model inputs of every distinct submission."""
     return to_model_inputs(distinct_forms(spark, source))

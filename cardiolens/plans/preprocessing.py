@@ -105,6 +105,18 @@ def stage_of(model: PipelineModel, kind):
     return _stage(model, kind)
 
 
+def preprocess_null_report(spark: SparkSession, source: str) -> DataFrame:
+    """Null cells that cleaning filled, and those left after it, for each column
+    of the processed table and in total (column ``*``)."""
+    processed_patients(spark, source)
+    left = ws.read_committed(spark, processed_paths(spark, source)["nulls"], "null report").select("column_name", "missing")
+    raw = missing_counts(distinct_patients(spark, source, columns="*"), "patients").select(
+        "column_name", F.col("missing").alias("before"))
+    columns = left.where("column_name <> '*'").join(raw, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("before") - F.col("missing"), F.lit(0)).cast("long").alias("filled"), "missing")
+    return columns.union(columns.agg(F.lit("*"), F.coalesce(F.sum("filled"), F.lit(0)), F.coalesce(F.sum("missing"), F.lit(0))))
+
+
 def remaining_nulls(spark: SparkSession, source: str) -> int:
     """Null cells left after cleaning, as reported by the last preprocessing run."""
     nulls = ws.read_committed(spark, processed_paths(spark, source)["nulls"], "null report")

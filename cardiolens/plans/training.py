@@ -117,6 +117,16 @@ def score_prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def score_processed(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Class-1 ``probability`` of processed, not yet standardized, patient rows, next to the ``keep`` columns."""
+    scaler = next(s for s in model.stages if isinstance(s, PopulationScalerModel))
+    tail = _forest_tail(model)
+    classes = tail.stages[0].classes()
+    positive = classes.index(1.0) if 1.0 in classes else len(classes) - 1
+    scored = tail.transform(scaler.transform(rows.select(*keep, *presets.FEATURE_ORDER)))
+    return scored.select(*keep, class_probability(F.col("probability"), positive).alias("probability"))
+
+
 def _evaluate(spark: SparkSession, source: str, model: PipelineModel, test: DataFrame) -> dict:
     """Score the test rows once (written), then derive every metric from them."""
     p = paths(spark, source)

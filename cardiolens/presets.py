@@ -87,6 +87,15 @@ BP_STAGE1 = ("High Blood Pressure (Stage 1)", "warning", 0.10)
 BP_ELEVATED = ("Elevated", "info", 0.05)
 BP_NORMAL = ("Normal", "success", 0.0)
 
+# What to tell a person in each blood pressure class.
+BP_ADVICE = {
+    "Hypertensive Crisis": "This reading is dangerously high. Get urgent medical help now.",
+    "High Blood Pressure (Stage 2)": "Your blood pressure is high. Have a doctor review it soon.",
+    "High Blood Pressure (Stage 1)": "Your blood pressure is raised. Change your lifestyle, such as diet and exercise, and have it followed up.",
+    "Elevated": "Your blood pressure is above normal. A healthier lifestyle should bring it down.",
+    "Normal": "Your blood pressure is in the normal range.",
+}
+
 # BMI classes: upper bounds (exclusive) of Underweight, Normal and Overweight.
 BMI_UNDERWEIGHT, BMI_NORMAL, BMI_OVERWEIGHT = 18.5, 25.0, 30.0
 BMI_FULL_SCALE = 40.0  # BMI meter shows bmi / 40 as a percentage
