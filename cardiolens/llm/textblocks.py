@@ -1,4 +1,4 @@
-"""Whole texts as numpy arrays, a few million characters at a time.
+"""Whole texts as numpy arrays, half a million characters at a time.
 
 The operators that look inside texts share these pieces: texts are joined
 into blocks of bounded size (a longer text gets a block of its own), every
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-BLOCK_CHARS = 1 << 20
-PART_BYTES = 1 << 23
+BLOCK_CHARS = 1 << 19
+PART_BYTES = 1 << 22
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
