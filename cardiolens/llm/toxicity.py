@@ -20,7 +20,7 @@ from cardiolens.llm.language import id_remainder
 from cardiolens.llm.textblocks import SpanHashes, TextBlock, code_hashes, map_texts, mix, text_blocks
 from cardiolens.sources.tables import read_table
 
-SAMPLE = 20_000
+SAMPLE = 12_000
 THRESHOLD = 0.3
 TERM_BITS = 20
 STEM_LENGTHS = (4, 5, 6)
@@ -100,8 +100,11 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, p
     is 0.5."""
     rng, slot = np.random.default_rng(seed), np.full(1 << TERM_BITS, -1, np.int32)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    found, positive = (np.bincount(np.concatenate([np.zeros(0, np.int64), *some]), minlength=1 << TERM_BITS)
-                       for some in (terms, [t for t, label in zip(terms, labels) if label]))
+    found, positive = np.zeros((2, 1 << TERM_BITS), np.int32)
+    for own, label in zip(terms, labels):  # a text's terms are distinct
+        found[own] += 1
+        if label:
+            positive[own] += 1
     deviations = (positive - share * found) / np.sqrt(np.maximum(found, 1) * share * (1 - share))
     learned = np.flatnonzero((found >= min_docs) & (np.abs(deviations) >= min_deviations))
     slot[learned] = np.arange(len(learned))
@@ -109,7 +112,7 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, p
     # Column 0 is the weight, the others the vector.
     table = np.column_stack([np.zeros(len(learned)), rng.normal(0, 0.01, (len(learned), factors))])
     seen = np.full(table.shape, 1e-3)
-    rows = [slot[t][slot[t] >= 0] for t in terms]
+    rows = [own[own >= 0] for own in (slot[t] for t in terms)]
     for _ in range(passes):
         order = rng.permutation(len(rows))
         for start in range(0, len(order), batch):
