@@ -88,7 +88,7 @@ def _scores(bias: float, weights: np.ndarray, vectors: np.ndarray, owner: np.nda
     return bias + np.bincount(owner, weights[rows], n) + ((total**2).sum(axis=1) - squares) / 2, total
 
 
-def fit_machine(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, passes: int = 12, batch: int = 256,
+def fit_machine(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, passes: int = 12, batch: int = 64,
                 rate: float = 0.1, decay: float = 1e-4, min_docs: int = 4, min_deviations: float = 3.0,
                 seed: int = 5) -> FactorizationMachine:
     """Fit by AdaGrad on logistic loss.
