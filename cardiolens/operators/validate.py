@@ -63,7 +63,7 @@ def canonical_requests(df: DataFrame, key: str = "request_id", keep: list[str] |
     Numbers become doubles when the stripped text is a finite decimal; level
     answers are mapped from their accepted spellings; anything else is null.
     """
-    keep = ["clinic_id"] if keep is None else keep
+    keep = ["clinic_id"] if keep is None else keep  # columns that pass through unchanged
     fields = {}
     for name in presets.REQUEST_FIELDS:
         if name in presets.REQUEST_NUMERIC_FIELDS:

@@ -10,7 +10,6 @@ from cardiolens import presets
 from cardiolens.functions import risk as risk_fn
 from cardiolens.functions import rules
 from cardiolens.functions.rounding import round_nearest_half_even
-from cardiolens.operators.materialize import materialized
 from cardiolens.operators.validate import intake_input_columns
 from cardiolens.operators.validate import intake_model_inputs as to_model_inputs
 from cardiolens.operators.validate import validate_forms
@@ -99,12 +98,11 @@ def checked_forms(spark: SparkSession, source: str) -> DataFrame:
 
 
 def validate_intake_forms(spark: SparkSession, source: str) -> DataFrame:
-    """Check each submission against the form's rule set; invalid forms are
-    written with their errors to a quarantine table."""
-    checked = materialized(validate_forms(distinct_forms(spark, source, columns="*")))
-    quarantine = f"{ws.workspace(spark, source, 'intake_forms')}/intake_quarantine"
-    ws.write_table(checked.where(~F.col("is_valid")), quarantine)
-    return checked.select("form_id", "clinic_id", "is_valid", "errors")
+    """Check each submission against the form's rule set; forms are written
+    with their errors, invalid ones to a partition of their own."""
+    checked = validate_forms(distinct_forms(spark, source, columns="*"))
+    valid, invalid = ws.write_checked(checked, f"{ws.workspace(spark, source, 'intake_forms')}/checked_forms")
+    return valid.union(invalid).select("form_id", "clinic_id", "is_valid", "errors")
 
 
 def _form_checks_sql() -> str:

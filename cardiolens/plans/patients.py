@@ -4,6 +4,7 @@ the current-record table and exploration."""
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -164,7 +165,7 @@ def patients_csv_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Write distinct patient records as headed CSV files and read them back
     under the declared schema."""
     records = prep.distinct_patients(spark, source, columns="*")
-    folder = f"{ws.workspace(spark, source, 'patients')}/patients_csv"
+    folder = f"{ws.workspace(spark, source, 'patients')}/patients_csv/{uuid4().hex}"
     csv_io.write_csv(records, folder)
     return csv_io.read_csv(spark, folder, schemas.PATIENTS)
 
@@ -184,13 +185,13 @@ def merge_visits_in_batches(spark: SparkSession, visits: DataFrame, table: str,
     left off and re-running changes nothing. A snapshot is known by the
     bounds of all batches in it, so other boundaries start a load of their own."""
     edges = [None] + list(boundaries) + [None]
-    current_path = None
+    current = None
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
         bounds = hashlib.sha1(repr(edges[:i + 2]).encode()).hexdigest()[:12]
         snapshot = f"{table}/snapshot={i:05d}-{bounds}"
         if ws.committed(spark, snapshot):
-            current_path = snapshot
+            current = ws.read_committed(spark, snapshot, "patient table")
             continue
         cond = F.lit(True)
         if lo is not None:
@@ -198,11 +199,8 @@ def merge_visits_in_batches(spark: SparkSession, visits: DataFrame, table: str,
         if hi is not None:
             cond = cond & (F.col("recorded_at") < F.lit(hi))
         batch = visits.where(cond)
-        current = spark.read.parquet(current_path) if current_path else None
-        merged = upsert_latest(current, batch, "patient_id", ["recorded_at", "record_id"])
-        ws.write_table(merged, snapshot)
-        current_path = snapshot
-    return spark.read.parquet(current_path)
+        current = ws.write_table(upsert_latest(current, batch, "patient_id", ["recorded_at", "record_id"]), snapshot)
+    return current
 
 
 def latest_patient_records(spark: SparkSession, source: str) -> DataFrame:

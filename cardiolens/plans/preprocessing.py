@@ -82,7 +82,7 @@ def processed_patients(spark: SparkSession, source: str) -> DataFrame:
     """The processed table of ``source``, written on first use."""
     paths = processed_paths(spark, source)
     if ws.committed(spark, paths["table"]) and ws.committed(spark, paths["model"]):
-        return spark.read.parquet(paths["table"])
+        return ws.read_committed(spark, paths["table"], "processed patient table")
     return run_preprocessing(spark, source)
 
 

@@ -8,6 +8,7 @@ below is raised by hand when stored tables or models change their meaning.
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,24 +49,29 @@ def committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark, f"{path}/{COMMIT_MARKER}")
 
 
-def commit(spark: SparkSession, path: str) -> None:
-    fs.write_text(spark, f"{path}/{COMMIT_MARKER}", "")
+def commit(spark: SparkSession, path: str, current: str = "") -> None:
+    """Mark ``path`` as complete, with the folder in it that holds the current data, if not ``path`` itself."""
+    fs.write_text(spark, f"{path}/{COMMIT_MARKER}", current)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (replacing the folder), mark it committed and
-    return it read back, which cuts the lineage at a durable copy."""
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    commit(spark, path)
-    return spark.read.parquet(path)
+    """Write ``df`` as Parquet to a new folder under ``path``, make it the
+    current one and return it read back, which cuts the lineage at a durable
+    copy. Tables read from earlier runs keep their files."""
+    run = f"run-{uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by or []).parquet(f"{path}/{run}")
+    commit(df.sparkSession, path, run)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/{run}")  # partition columns keep their types
+
+
+def write_checked(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write checked rows once, valid and invalid ones apart, and return both sides."""
+    table = write_table(checked, path, partition_by=["is_valid"])
+    return table.where("is_valid"), table.where("not is_valid")
 
 
 def read_committed(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """Read a committed table, failing clearly when it was never written."""
+    """Read the current table at ``path``, failing clearly when it was never written."""
     if not committed(spark, path):
         raise FileNotFoundError(f"no {what} at {path}; run the job that writes it first")
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{path}/{fs.read_text(spark, f'{path}/{COMMIT_MARKER}')}")

@@ -30,6 +30,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, hpath = _path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def state(spark: SparkSession, path: str) -> str:
     """Size, number of files and last change of a file or folder."""
     fs, hpath = _path(spark, path)

@@ -23,9 +23,10 @@ def report_text(report: DataFrame, digits: int = 4) -> DataFrame:
     ).otherwise(F.format_string(fmt, F.col("label"), F.col("precision"), F.col("recall"), F.col("f1_score"),
                                 F.col("support").cast("long")))
     ordered = report.withColumn("_i", F.monotonically_increasing_id())
-    body = ordered.select("_i", line.alias("value"))
-    first = body.sparkSession.createDataFrame([(-2, header), (-1, "")], "_i long, value string")
-    return first.unionByName(body).orderBy("_i").select("value")
+    lines = F.when(F.col("label") == "accuracy", F.array(F.lit(""), line)).otherwise(F.array(line))
+    body = ordered.select("_i", F.posexplode(lines).alias("_part", "value"))
+    first = body.sparkSession.createDataFrame([(-2, 0, header), (-1, 0, "")], "_i long, _part int, value string")
+    return first.unionByName(body).orderBy("_i", "_part").select("value")
 
 
 def write_report(report: DataFrame, folder: str, digits: int = 4) -> None:

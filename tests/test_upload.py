@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardiolens.operators.validate import assert_trainable, detect_target
+from cardiolens.plans import workspace
 from cardiolens.plans.upload import auto_train, score_with_uploaded_model, train_csv
 from cardiolens.sources.csv import write_csv
 
@@ -37,7 +38,7 @@ def test_auto_train_saves_one_model(spark, scratch):
     model = PipelineModel.load(f"{scratch}/m/model")
     scored = model.transform(df)
     assert scored.count() == 600 and "prediction" in scored.columns
-    top = spark.read.parquet(f"{scratch}/m/top_features").orderBy("rank").collect()
+    top = workspace.read_committed(spark, f"{scratch}/m/top_features", "importances").orderBy("rank").collect()
     assert {r["feature"] for r in top} <= set(result["features"])
 
 
