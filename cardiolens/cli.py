@@ -12,11 +12,11 @@ import sys
 from typing import Callable
 
 from cardiolens import presets
-from cardiolens.plans import catalog, intake, patients, preprocessing, register, rules, scoring, training, upload
+from cardiolens.plans import catalog, drift, intake, patients, preprocessing, register, rules, scoring, training, upload
 from cardiolens.streaming import intake as intake_stream
 from cardiolens.streaming import requests as request_stream
 
-_MODULES = [patients, rules, intake, scoring, training, register, preprocessing, upload, catalog, intake_stream, request_stream]
+_MODULES = [patients, rules, intake, scoring, training, register, preprocessing, upload, drift, catalog, intake_stream, request_stream]
 
 
 def jobs() -> dict[str, Callable]:
