@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm.textblocks import TextBlock, map_texts, mix, text_blocks
+from cardiolens.llm.textblocks import TextBlock, map_texts, text_blocks
 from cardiolens.sources.tables import read_table
 
 DIMENSIONS = 1024

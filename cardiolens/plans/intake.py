@@ -92,11 +92,6 @@ SELECT form_id, CAST(age AS DOUBLE) AS age, gender, height, weight,
 FROM (SELECT DISTINCT * FROM intake_forms)"""
 
 
-def checked_forms(spark: SparkSession, source: str) -> DataFrame:
-    """Distinct forms with ``errors`` and ``is_valid``."""
-    return validate_forms(distinct_forms(spark, source))
-
-
 def validate_intake_forms(spark: SparkSession, source: str) -> DataFrame:
     """Check each submission against the form's rule set; forms are written
     with their errors, invalid ones to a partition of their own."""

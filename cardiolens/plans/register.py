@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardiolens import presets
 from cardiolens.plans import preprocessing as prep
 from cardiolens.plans import training
 from cardiolens.plans import workspace as ws

@@ -3,8 +3,6 @@ aggregates stay exact (the hot copies are combined map-side)."""
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from cardiolens.operators.merge import latest_per_key
 from cardiolens.sources.tables import distinct_by_key
 
