@@ -191,7 +191,7 @@ def curve_from_ranked(running: DataFrame, drop_intermediate: bool = True) -> Dat
 
 def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
     """One row: auc, positives, negatives."""
-    return auc_from_ranked(ranked_scores(df, label, score, positive))
+    return auc_from_ranked(running_counts_from_top(materialized(score_counts(df, label, score, positive))))
 
 
 def auc_from_ranked(running: DataFrame) -> DataFrame:
@@ -209,17 +209,13 @@ def auc_from_ranked(running: DataFrame) -> DataFrame:
         F.col("positives").cast("long"), F.col("negatives").cast("long"))
 
 
-def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, bins: int = 65_536) -> DataFrame:
+def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, digits: int = 4) -> DataFrame:
     """Approximate AUC for very large tables.
 
-    Each row is mapped straight to one of about ``bins`` equal cells between
-    the 0.1% and 99.9% quantiles of the scores (cells extend past both ends),
-    so the shuffle carries a few counts per task. The exact AUC is then taken
-    over the cells, pairs in one cell counting one half. Positives and
-    negatives stay exact.
+    Scores are rounded to ``digits`` decimals, fine enough for probabilities and
+    for scores of a few units, so rows are read once and the shuffle carries a
+    few counts per task. The exact AUC is then taken over the rounded scores,
+    equal ones counting one half. Positives and negatives stay exact.
     """
-    ends = df.agg(F.percentile_approx(F.col(score).cast("double"), [0.001, 0.999], 10_000)).first()[0]
-    lo, hi = map(float, ends or (0.0, 0.0))
-    width = (hi - lo) / bins if hi > lo else 1.0
-    cell = F.floor((F.col(score).cast("double") - F.lit(lo)) / F.lit(width)).cast("double")
-    return roc_auc(df.select(F.col(label).alias("label"), cell.alias("cell")), "label", "cell", positive)
+    return roc_auc(df.select(F.col(label).alias("label"), F.bround(F.col(score).cast("double"), digits).alias("cell")),
+                   "label", "cell", positive)

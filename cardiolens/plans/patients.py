@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardiolens import presets
 from cardiolens.functions import rules
 from cardiolens.operators import profile
+from cardiolens.operators.materialize import materialized
 from cardiolens.operators.merge import upsert_latest
 from cardiolens.operators.stages import LevelCoderModel, exact_fill_values, population_stats
 from cardiolens.plans import preprocessing as prep
@@ -29,7 +30,7 @@ _TEXT = presets.CATEGORICAL_COLUMNS
 
 def impute_numeric_median(spark: SparkSession, source: str) -> DataFrame:
     """Fill missing age, height and weight with each column's exact median over distinct records."""
-    records = prep.distinct_patients(spark, source)
+    records = materialized(prep.distinct_patients(spark, source, columns=_NUMERIC))
     fills = exact_fill_values(records, _NUMERIC, [])
     return records.select("record_id", *[
         (F.col(c).cast("double") if fills[c] is None else F.coalesce(F.col(c).cast("double"), F.lit(fills[c]))).alias(c)

@@ -155,9 +155,9 @@ SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
 FROM run"""
 
 
-def binned_roc_auc(spark: SparkSession, source: str, bins: int = 65_536) -> DataFrame:
-    """Approximate AUC of the risk score over a fine grid of score cells."""
-    return metrics.binned_roc_auc(rule_rows(spark, source), "heart_disease", "risk", bins=bins)
+def binned_roc_auc(spark: SparkSession, source: str, digits: int = 4) -> DataFrame:
+    """Approximate AUC of the risk score, rounded to a few decimals."""
+    return metrics.binned_roc_auc(rule_rows(spark, source), "heart_disease", "risk", digits=digits)
 
 
 def generate_cohort(spark: SparkSession, source: str, seed: int = presets.DEFAULT_SEED) -> DataFrame:

@@ -88,7 +88,7 @@ def test_binned_auc_is_close(spark):
     rows = [(int(rng.random() < 0.5), rng.gauss(0, 1)) for _ in range(4000)]
     rows = [(y, s + 0.6 * y) for y, s in rows]
     df = spark.createDataFrame(rows, "y int, s double")
-    approx = metrics.binned_roc_auc(df, "y", "s", bins=200).first()
+    approx = metrics.binned_roc_auc(df, "y", "s", digits=2).first()
     fine = metrics.binned_roc_auc(df, "y", "s").first()
     assert abs(fine["auc"] - _brute_auc(rows)) < 1e-4
     assert abs(approx["auc"] - _brute_auc(rows)) < 0.005
