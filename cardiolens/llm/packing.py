@@ -33,6 +33,9 @@ END_OF_TEXT = 2
 #: Pieces of one length are ranked in groups of about this many.
 _RANK_GROUP = 50_000
 
+#: The tokenizer returns a large object for each pre-token.
+_WORDS_AT_ONCE = 2_000
+
 _held: dict[str, PretokenIds] = {}
 
 
@@ -45,8 +48,9 @@ def _memory(tokenizer_json: str) -> PretokenIds:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
         _held.clear()
-        _held[tokenizer_json] = PretokenIds(
-            lambda words, _: [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        _held[tokenizer_json] = PretokenIds(lambda words, _: [
+            found.ids for i in range(0, len(words), _WORDS_AT_ONCE)
+            for found in tokenizer.encode_batch_fast(words[i:i + _WORDS_AT_ONCE], add_special_tokens=False)])
     return _held[tokenizer_json]
 
 
