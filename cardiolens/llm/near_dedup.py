@@ -3,17 +3,19 @@
 One permutation of a document's word shingles is cut into bins; each bin keeps
 its least hash, and an empty bin borrows that of a bin drawn by hashing, so all
 bins behave like independent minima. Documents that agree on all bins of a band
-share a bucket. Within a bucket, only a few centres are compared with the
-others: the documents that share most buckets, which lie in the middle of their
-near copies. The pairs to check thus grow with the documents and not with the
-square of a group, and every link is confirmed on the full shingle sets.
+share a bucket. Within a bucket, a few centres are compared with the others
+first: the documents that share most buckets, which lie in the middle of their
+near copies. This mostly joins a group without comparing all its pairs. Where
+several components are left in a bucket, further rounds compare more centres
+across them, until no pair is left that could join two. Every link is confirmed
+on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens.llm.components import connected_components
@@ -24,6 +26,8 @@ from cardiolens.sources.tables import read_table
 BANDS = 40
 BAND_ROWS = 5
 CENTRES = 4
+#: How many times more centres each further round takes.
+GROWTH = 16
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -80,20 +84,54 @@ def _sketches(docs: DataFrame, words: int, bands: int, rows: int, id_col: str, t
     return map_texts(docs, "n_shingles bigint, low bigint, high bigint, bands array<bigint>", compute, id_col, text_col)
 
 
-def _candidate_pairs(classes: DataFrame, centres: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's centres with its other members, but for those whose sizes alone rule out a link."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """Members of every shared bucket, each a component of its own for now. Documents
+    weigh as much as the buckets they are in have members."""
     banded = classes.select("doc", "n_shingles", F.explode("bands").alias("key"))
     shared = stored(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     members = stored(banded.join(shared, "key"))
     weight = stored(members.groupBy("doc").agg(F.sum("size").alias("weight")))
-    members = members.join(weight, "doc")
-    best = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
-    chosen = stored(members.withColumn("place", F.row_number().over(best)).where(F.col("place") <= centres)
-                    .groupBy("key").agg(F.collect_list(F.struct("doc", "n_shingles")).alias("centres")))
-    pairs = members.join(chosen, "key").select("doc", "n_shingles", F.explode("centres").alias("centre"))
-    smaller, larger = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
-    return (pairs.where((F.col("doc") != F.col("centre.doc")) & (100 * smaller >= percent * larger))
-            .select(F.greatest("doc", "centre.doc").alias("a"), F.least("doc", "centre.doc").alias("b")).distinct())
+    nowhere = F.lit(None).cast(classes.schema["doc"].dataType)
+    return members.join(weight, "doc").select("key", "doc", "n_shingles", "weight", F.col("doc").alias("component"),
+                                              nowhere.alias("home"), (F.col("size") - 1).alias("outside"))
+
+
+def _centres(members: DataFrame, centres: int) -> DataFrame:
+    """The heaviest members of every bucket, those of its largest component apart from
+    the `others`. Where few members are outside that component, these come first:
+    once they are compared, the bucket is done."""
+    few = (F.col("outside") <= centres) & ~F.col("component").eqNullSafe(F.col("home"))
+    best = Window.partitionBy("key").orderBy(F.desc(few), F.desc("weight"), "doc")
+    member, at_home = F.struct("doc", "n_shingles", "component"), F.col("component").eqNullSafe(F.col("home"))
+    return stored(members.withColumn("place", F.row_number().over(best)).where(F.col("place") <= centres).groupBy("key")
+                  .agg(F.collect_list(F.when(at_home, member)).alias("at_home"), F.collect_list(F.when(~at_home, member)).alias("others")))
+
+
+def _candidate_pairs(members: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket's centres with its members in other components, but for those whose sizes alone rule out a link."""
+
+    def possible(centre: Column) -> Column:
+        smaller, larger = F.least("n_shingles", centre["n_shingles"]), F.greatest("n_shingles", centre["n_shingles"])
+        return (centre["component"] != F.col("component")) & (100 * smaller >= percent * larger)
+
+    # Members of the largest component never meet its centres, or the work would grow with its square.
+    met = F.when(F.col("component").eqNullSafe(F.col("home")), F.col("others")).otherwise(F.concat("others", "at_home"))
+    pairs = members.join(chosen, "key").select("doc", F.explode(F.filter(met, possible)).alias("centre"))
+    return pairs.select(F.greatest("doc", "centre.doc").alias("a"), F.least("doc", "centre.doc").alias("b")).distinct()
+
+
+def _still_apart(members: DataFrame, chosen: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members that were no centres yet, of buckets where these belong to several
+    components; with the largest of them and the number of members outside it."""
+    was_centre = F.exists(F.concat("others", "at_home"), lambda centre: centre["doc"] == F.col("doc"))
+    rest = (members.join(chosen, "key").where(~was_centre).select("key", "doc", "n_shingles", "weight")
+            .join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc")))
+    rest = stored(rest)
+    parts = rest.groupBy("key", "component").agg(F.count("*").alias("n"))
+    homes = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("size"))
+    homes = stored(homes.select("key", F.col("most.component").alias("home"), (F.col("size") - F.col("most.n")).alias("outside"))
+                   .where("outside > 0"))
+    return stored(rest.join(homes, "key"))
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
@@ -113,6 +151,28 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int, id_c
     return both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
 
 
+def _linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int, centres: int, id_col: str,
+                   text_col: str) -> DataFrame:
+    """Components over all links between documents that share a bucket, as `connected_components` returns them.
+
+    A pair is left out only when other links have joined its documents already:
+    every member of a bucket becomes a centre in some round, unless those left
+    are in one component. Rounds take ever more centres, so that few are needed.
+    """
+    members, tried, groups = stored(_buckets(classes)), None, None
+    while True:
+        chosen = _centres(members, centres)
+        pairs = _candidate_pairs(members, chosen, percent)
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
+        links = stored(_confirmed(docs, pairs, words, percent, id_col, text_col))
+        if not groups or not links.isEmpty():
+            groups = connected_components(links.union(groups) if groups else links)
+        members = _still_apart(members.where(F.col("outside") > centres), chosen, groups)
+        if members.isEmpty():
+            return groups
+        tried, centres = tried.union(pairs) if tried else pairs, centres * GROWTH
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS,
                     centres: int = CENTRES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of `words`-word shingles have a Jaccard similarity of at least `percent`.
@@ -133,8 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     # Equal sets have equal bands, so any row's bands will do.
     named = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
     classes = stored(named)
-    pairs = stored(_candidate_pairs(classes.where("doc is not null"), centres, percent))
-    groups = connected_components(_confirmed(docs, pairs, words, percent, id_col, text_col))
+    groups = _linked_groups(docs, classes.where("doc is not null"), words, percent, centres, id_col, text_col)
     labelled = stored(classes.select(*same, "doc").join(groups, F.col("doc") == F.col("node"), "left")
                       .select(*same, F.coalesce("component", "doc").alias("component_id")))
     return sketches.select("doc", *same).join(labelled, same, "left").select(

@@ -170,6 +170,25 @@ def test_near_duplicates_of_one_large_group(spark):
     assert near_dedup.near_duplicates(df, words=4).where("component_id = 0").count() == len(rows) - 1
 
 
+def test_near_duplicates_of_a_large_group_without_its_original(spark):
+    """The last three texts are similar to each other only, but every bucket they share has many heavier members."""
+    rng = random.Random(0)
+    base = sentence(rng, 203).split(" ")
+    texts = []
+    for group in range(12):
+        middle = sentence(rng, 19).split(" ")
+        for i in range(8):
+            changed = [*base[:90], *middle, *base[109:]]
+            changed[-(i % 2)] = f"word{group}x{i}"
+            texts.append(" ".join(changed))
+    texts += [" ".join([*base[:90], *sentence(rng, 19).split(" "), *base[109:]]) for _ in range(3)]
+    df, rows = documents(spark, texts)
+    _, lowest = similar_groups([r[:2] for r in rows if r[0] is not None], 4)
+    found = by_id(near_dedup.near_duplicates(df, words=4))
+    assert lowest[len(texts) - 1] == len(texts) - 3
+    assert {i: found[i][0]["component_id"] for i in lowest} == lowest
+
+
 def vocabulary():
     return byte_bpe.BytePairVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
 
