@@ -21,3 +21,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int,
               .orderBy(F.xxhash64("id", F.lit(label)), "id").limit(size))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "id")
+
+
+def one_each(measured: DataFrame, key: str) -> DataFrame:
+    """One row for every value of `key`, with the least of what was measured, so that a
+    document stored many times counts once. Tasks combine their copies before the shuffle."""
+    return measured.groupBy(key).agg(*(F.min(c).alias(c) for c in measured.columns if c != key))

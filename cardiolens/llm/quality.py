@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm.labels import labelled_sample
+from cardiolens.llm.labels import labelled_sample, one_each
 from cardiolens.llm.language import id_remainder
 from cardiolens.llm.textblocks import (
     SpanHashes,
@@ -134,7 +134,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sa
     a few numbers each, are all that the driver receives."""
     chosen = labelled_sample(docs, labels, label, sample, id_col, text_col)
     keyed = chosen.select(F.struct("id", "label").alias("known"), "text")
-    measured = map_texts(keyed, "statistics array<float>", _statistics_lists, "known").toPandas()
+    measured = one_each(map_texts(keyed, "statistics array<float>", _statistics_lists, "known"), "known").toPandas()
     rows = np.array(measured["statistics"].tolist(), np.float32).reshape(-1, len(STATISTICS))
     known = sorted((r["id"], r["label"], i) for i, r in enumerate(measured["known"]))
     order = [i for *_, i in known]

@@ -15,12 +15,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolens.llm.labels import labelled_sample
+from cardiolens.llm.labels import labelled_sample, one_each
 from cardiolens.llm.language import id_remainder
 from cardiolens.llm.textblocks import SpanHashes, TextBlock, code_hashes, map_texts, mix, text_blocks
 from cardiolens.sources.tables import read_table
 
-SAMPLE = 12_000
+SAMPLE = 20_000
 THRESHOLD = 0.3
 TERM_BITS = 20
 STEM_LENGTHS = (4, 5, 6)
@@ -144,7 +144,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sam
             out += np.split(terms.astype(np.int32), np.searchsorted(owner, np.arange(1, len(block))))
         return {"terms": out}
 
-    measured = map_texts(keyed, "terms array<int>", compute, "known").toArrow()
+    measured = one_each(map_texts(keyed, "terms array<int>", compute, "known"), "known").toArrow()
     known, flat = measured.column("known").to_pylist(), measured.column("terms").combine_chunks()
     bounds = flat.offsets.to_numpy()
     terms = [flat.values.to_numpy()[a:b] for a, b in zip(bounds, bounds[1:])]

@@ -212,10 +212,14 @@ def auc_from_ranked(running: DataFrame) -> DataFrame:
 def binned_roc_auc(df: DataFrame, label: str, score: str, positive=1, digits: int = 4) -> DataFrame:
     """Approximate AUC for very large tables.
 
-    Scores are rounded to ``digits`` decimals, fine enough for probabilities and
-    for scores of a few units, so rows are read once and the shuffle carries a
-    few counts per task. The exact AUC is then taken over the rounded scores,
-    equal ones counting one half. Positives and negatives stay exact.
+    Scores are rounded to ``digits`` decimals, and those below 0.1 to as many
+    significant digits, so that the small scores of rare events stay apart. Rows
+    are read once and the shuffle carries a few counts per task. The exact AUC is
+    then taken over the rounded scores, equal ones counting one half. Positives
+    and negatives stay exact.
     """
-    return roc_auc(df.select(F.col(label).alias("label"), F.bround(F.col(score).cast("double"), digits).alias("cell")),
-                   "label", "cell", positive)
+    value = F.col(score).cast("double")
+    scale = F.pow(F.lit(10.0), digits - 1 - F.floor(F.log10(F.abs(value))))
+    small = F.abs(value).between(1e-290, 0.1)
+    cell = F.when(small, F.bround(value * scale) / scale).otherwise(F.bround(value, digits))
+    return roc_auc(df.select(F.col(label).alias("label"), cell.alias("cell")), "label", "cell", positive)

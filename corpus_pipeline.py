@@ -42,9 +42,10 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    dropped = stored(near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near duplicates, also where rows have no id or share one."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    found = near_duplicates(rows.select("number", "row.text"), id_col="number")
+    return rows.join(stored(found.where("not kept").select("number")), "number", "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,3 +31,11 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert {r["doc_id"] for r in packed.collect()} == kept[4]
     assert corpus_pipeline.run(spark, scratch).count() == packed.count()
+
+
+def test_one_row_of_a_group_stays_without_unique_ids(spark, scratch):
+    rng = random.Random(2)
+    first, second = sentence(rng, 30), sentence(rng, 30)
+    rows = [(i, t, "en", "web", len(t)) for i, t in [(1, first), (1, first), (None, first), (None, second), (None, second)]]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    assert sorted(r["text"] for r in kept.collect()) == sorted([first, second])

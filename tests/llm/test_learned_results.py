@@ -65,3 +65,18 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     untaught = toxicity.train_toxicity(df.limit(0), label_table(spark, "toxic", labels))
     assert {r["score"] for r in toxicity.score_toxicity(df, untaught).collect()} == {0.5}
+
+
+def test_repeated_documents_count_once(spark):
+    rng = random.Random(4)
+    rows = [(i, sentence(rng, 20) + " grolk" * (i % 2)) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(60)], "doc_id bigint, quality int, toxic int")
+    once, often = (spark.createDataFrame(r, "doc_id bigint, text string") for r in (rows, rows + rows[:1] * 40))
+    trees, more_trees = (quality.train_quality(df, labels) for df in (once, often))
+    assert trees.prior == more_trees.prior and (trees.leaf == more_trees.leaf).all()
+    machine, more = (toxicity.train_toxicity(df, labels) for df in (once, often))
+    assert machine.bias == more.bias and (machine.weights == more.weights).all()
+
+
+def test_classifiers_learn_from_samples_of_one_size():
+    assert toxicity.SAMPLE == quality.SAMPLE

@@ -95,6 +95,12 @@ def test_binned_auc_is_close(spark):
     assert approx["positives"] == sum(y for y, _ in rows)
 
 
+def test_binned_auc_of_small_scores(spark):
+    rows = [(int(i % 3 == 0), (i + 40 * (i % 3 == 0)) * 1e-8) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "y int, s double")
+    assert metrics.binned_roc_auc(df, "y", "s").first()["auc"] == pytest.approx(_brute_auc(rows))
+
+
 def test_accuracy(spark):
     df = spark.createDataFrame([(1, 1), (0, 1), (1, 1)], "y int, p int")
     row = metrics.accuracy(df, "y", "p").first()
