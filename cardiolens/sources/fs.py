@@ -64,3 +64,9 @@ def work_root(spark: SparkSession) -> str:
             "to a folder every executor can reach"
         )
     return root.rstrip("/")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, hpath = _path(spark, path)
+    fs.delete(hpath, True)
