@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolens.llm.pretokens import PretokenIds
-from cardiolens.llm.textblocks import SpanHashes, code_hashes, map_texts, mix, text_blocks
+from cardiolens.llm.textblocks import map_texts, mix, span_hashes, text_blocks
 from cardiolens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -111,7 +111,7 @@ class BytePairVocabulary:
         joined, ends = "".join(text for text, _ in whole), np.cumsum([len(text) for text, _ in whole], dtype=np.int64)
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         starts = np.concatenate([[0], ends[:-1]]) if whole else ends
-        keys = SpanHashes(code_hashes(codes)).of(starts, ends)
+        keys = span_hashes(codes, starts, ends)
         self._hash = PerfectHash.of(keys)
         self._whole: list[tuple[str, int]] = [("", -1)] * max(1, len(whole))
         for slot, entry in zip(self._hash.slots(keys).tolist(), whole):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardiolens.llm.stored import stored
-from cardiolens.llm.textblocks import SpanHashes, code_hashes, is_space, map_texts, mix, text_blocks
+from cardiolens.llm.textblocks import is_space, map_texts, span_hashes, text_blocks
 from cardiolens.sources.tables import read_table
 
 MIN_CHARS = 20
@@ -85,10 +85,9 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_
             starts, ends, owner, number = solid[first[worded]], solid[last[worded]] + 1, owner[worded], number[worded]
             long = ends - starts >= min_chars
             starts, ends, owner = starts[long], ends[long], owner[long]
-            scrambled = code_hashes(codes)
             numbers.append(number[long])
-            lows.append(mix(SpanHashes(scrambled).of(starts, ends)).view(np.int64))
-            highs.append(mix(SpanHashes(mix(scrambled)).of(starts, ends)).view(np.int64))
+            lows.append(span_hashes(codes, starts, ends).view(np.int64))
+            highs.append(span_hashes(codes, starts, ends, seed=1).view(np.int64))
             bounds.append(np.cumsum(np.bincount(owner, minlength=len(block))) + bounds[-1][-1])
         if not numbers:
             return {"lines": []}

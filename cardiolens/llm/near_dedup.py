@@ -3,24 +3,29 @@
 One permutation of a document's word shingles is cut into bins; each bin keeps
 its least hash, and an empty bin borrows that of a bin drawn by hashing, so all
 bins behave like independent minima. Documents that agree on all bins of a band
-share a bucket. Within a bucket, a few centres are compared with the others
-first: the documents that share most buckets, which lie in the middle of their
-near copies. This mostly joins a group without comparing all its pairs. Where
-several components are left in a bucket, further rounds compare more centres
-across them, until no pair is left that could join two. Every link is confirmed
-on the full shingle sets.
+share a bucket. Within a bucket, a few centres are compared with the others: the
+documents that share most buckets, which lie in the middle of their near copies.
+This joins most of a group without comparing its pairs.
+
+Where several components are left in a bucket, the next rounds look at rare
+shingles. A document whose partner may lack at most k of its shingles shares one
+of its k + 1 rarest with any such partner, so documents meet again in buckets of
+these shingles. One with more than k shingles of its own has no partner left and
+drops out. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens.llm.components import connected_components
-from cardiolens.llm.stored import stored
-from cardiolens.llm.textblocks import SpanHashes, TextBlock, code_hashes, map_texts, mix, text_blocks, word_spans
+from cardiolens.llm.stored import Store, passing_tables, stored
+from cardiolens.llm.textblocks import SpanHashes, TextBlock, map_texts, mix, span_hashes, text_blocks, word_spans
 from cardiolens.sources.tables import read_table
 
 BANDS = 40
@@ -36,7 +41,7 @@ def shingle_sets(block: TextBlock, words: int) -> list[np.ndarray]:
     fewer words has its whole sequence as one shingle, a text without words none."""
     codes = np.where((block.codes - np.uint32(65)) < 26, block.codes + np.uint32(32), block.codes)
     starts, ends = word_spans(codes)
-    sequence = SpanHashes(mix(SpanHashes(code_hashes(codes)).of(starts, ends)))
+    sequence = SpanHashes(span_hashes(codes, starts, ends))
     bounds = np.searchsorted(starts, np.append(block.starts, len(codes)))
     out = []
     for a, b in zip(bounds[:-1], bounds[1:]):
@@ -84,27 +89,40 @@ def _sketches(docs: DataFrame, words: int, bands: int, rows: int, id_col: str, t
     return map_texts(docs, "n_shingles bigint, low bigint, high bigint, bands array<bigint>", compute, id_col, text_col)
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
+def _buckets(classes: DataFrame, store: Store) -> DataFrame:
     """Members of every shared bucket, each a component of its own for now. Documents
     weigh as much as the buckets they are in have members."""
     banded = classes.select("doc", "n_shingles", F.explode("bands").alias("key"))
-    shared = stored(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
-    members = stored(banded.join(shared, "key"))
-    weight = stored(members.groupBy("doc").agg(F.sum("size").alias("weight")))
+    shared = store(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+    members = store(banded.join(shared, "key"))
+    weight = store(members.groupBy("doc").agg(F.sum("size").alias("weight")))
     nowhere = F.lit(None).cast(classes.schema["doc"].dataType)
-    return members.join(weight, "doc").select("key", "doc", "n_shingles", "weight", F.col("doc").alias("component"),
-                                              nowhere.alias("home"), (F.col("size") - 1).alias("outside"))
+    return store(members.join(weight, "doc").select("key", "doc", "n_shingles", "weight", F.col("doc").alias("component"),
+                                                    nowhere.alias("home"), (F.col("size") - 1).alias("outside")))
+
+
+def _shingles(docs: DataFrame, members: DataFrame, words: int, id_col: str, text_col: str, store: Store) -> DataFrame:
+    """The shingle set of every document that shares a bucket."""
+
+    def compute(texts: list) -> dict[str, object]:
+        sets = [s.view(np.int64) for block in text_blocks(texts) for s in shingle_sets(block, words)]
+        bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+        return {"shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))}
+
+    needed = store(members.select("doc").distinct())
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(needed, "doc", "left_semi")
+    return store(map_texts(texts, "shingles array<bigint>", compute, "doc").dropDuplicates(["doc"]))
 
 
-def _centres(members: DataFrame, centres: int) -> DataFrame:
+def _centres(members: DataFrame, centres: int, store: Store) -> DataFrame:
     """The heaviest members of every bucket, those of its largest component apart from
     the `others`. Where few members are outside that component, these come first:
     once they are compared, the bucket is done."""
     few = (F.col("outside") <= centres) & ~F.col("component").eqNullSafe(F.col("home"))
     best = Window.partitionBy("key").orderBy(F.desc(few), F.desc("weight"), "doc")
     member, at_home = F.struct("doc", "n_shingles", "component"), F.col("component").eqNullSafe(F.col("home"))
-    return stored(members.withColumn("place", F.row_number().over(best)).where(F.col("place") <= centres).groupBy("key")
-                  .agg(F.collect_list(F.when(at_home, member)).alias("at_home"), F.collect_list(F.when(~at_home, member)).alias("others")))
+    return store(members.withColumn("place", F.row_number().over(best)).where(F.col("place") <= centres).groupBy("key")
+                 .agg(F.collect_list(F.when(at_home, member)).alias("at_home"), F.collect_list(F.when(~at_home, member)).alias("others")))
 
 
 def _candidate_pairs(members: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
@@ -120,54 +138,79 @@ def _candidate_pairs(members: DataFrame, chosen: DataFrame, percent: int) -> Dat
     return pairs.select(F.greatest("doc", "centre.doc").alias("a"), F.least("doc", "centre.doc").alias("b")).distinct()
 
 
-def _still_apart(members: DataFrame, chosen: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members that were no centres yet, of buckets where these belong to several
-    components; with the largest of them and the number of members outside it."""
-    was_centre = F.exists(F.concat("others", "at_home"), lambda centre: centre["doc"] == F.col("doc"))
-    rest = (members.join(chosen, "key").where(~was_centre).select("key", "doc", "n_shingles", "weight")
-            .join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc")))
-    rest = stored(rest)
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("a_set")), "a")
+            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set")), "b"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    return both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+
+
+def _apart(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
+    """Members of buckets that hold several components; with the largest of them and the number of members outside it."""
+    rest = store(members.select("key", "doc", "n_shingles", "weight").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                 .withColumn("component", F.coalesce("component", "doc")))
     parts = rest.groupBy("key", "component").agg(F.count("*").alias("n"))
     homes = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("size"))
-    homes = stored(homes.select("key", F.col("most.component").alias("home"), (F.col("size") - F.col("most.n")).alias("outside"))
-                   .where("outside > 0"))
-    return stored(rest.join(homes, "key"))
+    homes = store(homes.select("key", F.col("most.component").alias("home"), (F.col("size") - F.col("most.n")).alias("outside"))
+                  .where("outside > 0"))
+    return store(rest.join(homes, "key"))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _not_centres(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Members that were not compared with their whole bucket yet."""
+    was_centre = F.exists(F.concat("others", "at_home"), lambda centre: centre["doc"] == F.col("doc"))
+    return members.join(chosen, "key").where(~was_centre)
 
-    def compute(texts: list) -> dict[str, object]:
-        sets = [s.view(np.int64) for block in text_blocks(texts) for s in shingle_sets(block, words)]
-        bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-        return {"shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *sets])))}
 
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct())
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(needed, "doc", "left_semi")
-    sets = stored(map_texts(texts, "shingles array<bigint>", compute, "doc").dropDuplicates(["doc"]))
-    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("a_set")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("b_set")), "b"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Buckets of rare shingles, in which all documents meet that may still be linked across components.
+
+    A document of x shingles and a partner of y have at least `percent` / (100 +
+    `percent`) of x + y in common. With the smallest y in its buckets this tells
+    how many of its shingles a partner may lack: its `spare` ones.
+    """
+    sizes = members.select("key", "n_shingles").distinct().withColumn("partner", F.expr(
+        "min(n_shingles) over (partition by key order by ln(n_shingles) "
+        f"range between {1e-9 - math.log(percent / 100)!r}D preceding and current row)"))
+    common = F.ceil(percent * (F.col("n_shingles") + F.min("partner")) / (100 + percent))
+    apart = F.max(~F.col("component").eqNullSafe(F.col("home")))
+    waiting = store(members.join(sizes, ["key", "n_shingles"]).groupBy("doc", "n_shingles", "weight").agg(
+        apart.alias("apart"), (F.col("n_shingles") - common).alias("spare")))
+
+    held = store(sets.join(waiting, "doc").select("doc", "apart", F.explode("shingles").alias("shingle")))
+    counts = store(held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc")))
+    alone = counts.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+    waiting = store(waiting.join(alone, "doc", "left").withColumn("spare", F.col("spare") - F.coalesce("alone", F.lit(0)))
+                    .where("spare >= 0").drop("alone"))
+
+    rarest = Window.partitionBy("doc").orderBy("n", "shingle")
+    rare = (held.where("apart").join(waiting.select("doc", "spare"), "doc").join(counts.where("n > 1").select("shingle", "n"), "shingle")
+            .withColumn("place", F.row_number().over(rarest)).where("place <= spare + 1"))
+    met = held.join(store(rare.select("shingle").distinct()), "shingle", "left_semi")
+    return met.join(waiting, "doc").select(F.col("shingle").alias("key"), "doc", "n_shingles", "weight")
 
 
 def _linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int, centres: int, id_col: str,
-                   text_col: str) -> DataFrame:
+                   text_col: str, store: Store) -> DataFrame:
     """Components over all links between documents that share a bucket, as `connected_components` returns them.
 
-    A pair is left out only when other links have joined its documents already:
-    every member of a bucket becomes a centre in some round, unless those left
-    are in one component. Rounds take ever more centres, so that few are needed.
+    A pair is left out only when other links have joined its documents already or
+    its shingles rule out a link: every member of a bucket becomes a centre in some
+    round, unless those left are in one component. Rounds take ever more centres.
     """
-    members, tried, groups = stored(_buckets(classes)), None, None
+    members, tried, groups = _buckets(classes, store), None, None
+    sets = _shingles(docs, members, words, id_col, text_col, store)
     while True:
-        chosen = _centres(members, centres)
+        chosen = _centres(members, centres, store)
         pairs = _candidate_pairs(members, chosen, percent)
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
-        links = stored(_confirmed(docs, pairs, words, percent, id_col, text_col))
+        pairs = store(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
+        links = store(_confirmed(sets, pairs, percent))
         if not groups or not links.isEmpty():
-            groups = connected_components(links.union(groups) if groups else links)
-        members = _still_apart(members.where(F.col("outside") > centres), chosen, groups)
+            groups = connected_components(links.union(groups) if groups else links, store)
+        members = _apart(_not_centres(members.where(F.col("outside") > centres), chosen), groups, store)
+        if not tried and not members.isEmpty():
+            members = _apart(_by_rare_shingles(members, sets, percent, store), groups, store)
         if members.isEmpty():
             return groups
         tried, centres = tried.union(pairs) if tried else pairs, centres * GROWTH
@@ -193,9 +236,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     # Equal sets have equal bands, so any row's bands will do.
     named = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
     classes = stored(named)
-    groups = _linked_groups(docs, classes.where("doc is not null"), words, percent, centres, id_col, text_col)
-    labelled = stored(classes.select(*same, "doc").join(groups, F.col("doc") == F.col("node"), "left")
-                      .select(*same, F.coalesce("component", "doc").alias("component_id")))
+    with passing_tables(docs.sparkSession) as store:
+        groups = _linked_groups(docs, classes.where("doc is not null"), words, percent, centres, id_col, text_col, store)
+        labelled = stored(classes.select(*same, "doc").join(groups, F.col("doc") == F.col("node"), "left")
+                          .select(*same, F.coalesce("component", "doc").alias("component_id")))
     return sketches.select("doc", *same).join(labelled, same, "left").select(
         F.col("doc").alias(id_col), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"),

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import regex
 
-from cardiolens.llm.textblocks import SpanHashes, TextBlock, code_hashes
+from cardiolens.llm.textblocks import TextBlock, span_hashes
 
 #: The split pattern that the classes and rules below reproduce.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,7 +93,7 @@ class PretokenIds:
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, one after another, and where each text's ids begin (and the last ends)."""
         starts, ends = pretoken_spans(block)
-        keys = SpanHashes(code_hashes(block.codes)).of(starts, ends)
+        keys = span_hashes(block.codes, starts, ends)
         distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
         if len(self._keys) > self._limit:
             self._forget()

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolens.llm.textblocks import (
     SpanHashes,
     TextBlock,
-    code_hashes,
     is_space,
     map_texts,
     mix,
     repeats,
+    span_hashes,
     sums,
     text_blocks,
     word_spans,
@@ -48,7 +48,6 @@ def _covered(first: np.ndarray, size: int, n_words: int) -> np.ndarray:
 
 def _measure(block: TextBlock, window_sizes: tuple[int, ...]) -> dict[str, np.ndarray]:
     n, codes = len(block), block.codes
-    chars = SpanHashes(code_hashes(codes))
     starts, ends = word_spans(codes)
     owner, lengths = block.owner(starts), ends - starts
     out = {"n_words": np.bincount(owner, minlength=n), "word_chars": sums(lengths, owner, n)}
@@ -58,15 +57,15 @@ def _measure(block: TextBlock, window_sizes: tuple[int, ...]) -> dict[str, np.nd
 
     breaks = np.flatnonzero(codes == 10)
     line_starts = np.concatenate([[0], breaks[:-1] + 1])
-    words_before = np.concatenate([[0], np.cumsum(~is_space(codes))])
+    words_before = np.concatenate([np.zeros(1, np.int32), np.cumsum(~is_space(codes), dtype=np.int32)])
     worded = words_before[breaks] > words_before[line_starts]
     line_starts, line_ends = line_starts[worded], breaks[worded]
     line_owner = block.owner(line_starts)
-    copy, _ = repeats(_owner_keys(chars.of(line_starts, line_ends), line_owner))
+    copy, _ = repeats(_owner_keys(span_hashes(codes, line_starts, line_ends), line_owner))
     out["n_dup_lines"] = np.bincount(line_owner[copy], minlength=n)
     out["dup_line_chars"] = sums((words_before[line_ends] - words_before[line_starts])[copy], line_owner[copy], n)
 
-    words = SpanHashes(mix(chars.of(starts, ends)))
+    words = SpanHashes(span_hashes(codes, starts, ends))
     for size in sorted({3, *window_sizes}):
         first = np.arange(max(0, len(starts) - size + 1))
         first = first[owner[first] == owner[first + size - 1]]
@@ -94,7 +93,8 @@ def repetition_rules(docs: DataFrame, max_duplicate_share: Mapping[int, float] =
 
     A null or empty text has no words: all counts are 0, `base_failed` is
     true and `kept` false. Rows are judged one by one, so repeated rows get
-    equal results; a null id stays null.
+    equal results; a null id stays null. A very long text takes about 30 bytes
+    of a task's memory for each of its characters.
     """
     sizes = tuple(sorted(max_duplicate_share))
 

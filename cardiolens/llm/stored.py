@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cardiolens.sources.fs import work_root
+from cardiolens.sources import fs
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -16,6 +25,14 @@ def stored(df: DataFrame) -> DataFrame:
     planner knows its true size. Results read these tables when they are
     evaluated, so the tables stay until the checkpoint folder is cleaned.
     """
-    path = f"{work_root(df.sparkSession)}/tables/{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, f"{fs.work_root(df.sparkSession)}/tables/{uuid4().hex}")
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Store]:
+    """Like `stored`, for tables that nothing reads after the `with` block, which deletes them at its end."""
+    folder = f"{fs.work_root(spark)}/tables/{uuid4().hex}"
+    try:
+        yield lambda df: _written(df, f"{folder}/{uuid4().hex}")
+    finally:
+        fs.remove(spark, folder)

@@ -2,8 +2,8 @@
 
 The operators that look inside texts share these pieces: texts are joined
 into blocks of bounded size (a longer text gets a block of its own), every
-character becomes a code point, and 64-bit rolling hashes name any span of
-characters or words in constant time.
+character becomes a code point, words and lines get 64-bit hashes, and rolling
+hashes over these name any window of words in constant time.
 """
 
 from __future__ import annotations
@@ -83,6 +83,26 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each span of code points. Spans are in order and don't overlap.
+
+    Every character is scrambled together with its place in the span before these
+    values are added up, so no pattern of letters makes different spans collide.
+    Spans are read in pieces, which bounds the memory for very long ones.
+    """
+    before = np.concatenate([[0], np.cumsum(ends - starts)])
+    out, salt = np.zeros(len(starts), _U64), _U64(seed * 0x9E3779B97F4A7C15 % 2**64)
+    for at in range(0, int(before[-1]), BLOCK_CHARS):
+        upto = min(at + BLOCK_CHARS, int(before[-1]))
+        own = slice(np.searchsorted(before, at, "right") - 1, np.searchsorted(before, upto))
+        low, high = np.maximum(before[:-1][own], at), np.minimum(before[1:][own], upto)
+        place = np.arange(at, upto) - np.repeat(before[:-1][own], high - low)
+        values = mix((codes[np.repeat(starts[own], high - low) + place] | (place << 21)).astype(_U64) ^ salt)
+        sums = np.concatenate([np.zeros(1, _U64), np.cumsum(values)])
+        out[own] += sums[high - at] - sums[low - at]
+    return out
+
+
 class _Powers:
     """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
 
@@ -98,7 +118,11 @@ class _Powers:
 
 
 class SpanHashes:
-    """Rolling hash of a sequence: any span's 64-bit hash in constant time."""
+    """Rolling hash of a sequence of scrambled values: any window's 64-bit hash in constant time.
+
+    Meant for windows of up to a few hundred values. Much longer ones that are made
+    of two values only can collide, whatever the base; `span_hashes` has no such limit.
+    """
 
     def __init__(self, scrambled: np.ndarray):
         up, self._down = _Powers.upto(len(scrambled) + 1)
