@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolens.llm.stored import Store, passing_tables, stored
+from cardiolens.llm.stored import Store, PassingTables, stored
 
 
 def _nearest_lowest(links: DataFrame, store: Store) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame, store: Store = stored) -> DataFrame:
     rounds grows with the logarithm of the longest path. Returns `node` and
     `component` for all nodes but the lowest ones themselves, written with `store`.
     """
-    with passing_tables(links.sparkSession) as passing:
+    with PassingTables(links.sparkSession) as passing:
         edges = passing(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
         state = None
         while True:

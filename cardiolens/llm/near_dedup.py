@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardiolens.llm.components import connected_components
-from cardiolens.llm.stored import Store, passing_tables, stored
+from cardiolens.llm.stored import Store, PassingTables, stored
 from cardiolens.llm.textblocks import SpanHashes, TextBlock, map_texts, mix, span_hashes, text_blocks, word_spans
 from cardiolens.sources.tables import read_table
 
@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     # Equal sets have equal bands, so any row's bands will do.
     named = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
     classes = stored(named)
-    with passing_tables(docs.sparkSession) as store:
+    with PassingTables(docs.sparkSession) as store:
         groups = _linked_groups(docs, classes.where("doc is not null"), words, percent, centres, id_col, text_col, store)
         labelled = stored(classes.select(*same, "doc").join(groups, F.col("doc") == F.col("node"), "left")
                           .select(*same, F.coalesce("component", "doc").alias("component_id")))

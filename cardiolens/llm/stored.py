@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +27,25 @@ def stored(df: DataFrame) -> DataFrame:
     return _written(df, f"{fs.work_root(df.sparkSession)}/tables/{uuid4().hex}")
 
 
-@contextmanager
-def passing_tables(spark: SparkSession) -> Iterator[Store]:
+class PassingTables:
     """Like `stored`, for tables that nothing reads after the `with` block, which deletes them at its end."""
-    folder = f"{fs.work_root(spark)}/tables/{uuid4().hex}"
-    try:
-        yield lambda df: _written(df, f"{folder}/{uuid4().hex}")
-    finally:
-        fs.remove(spark, folder)
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, f"{fs.work_root(spark)}/tables/{uuid4().hex}"
+        self._paths: dict[int, str] = {}
+
+    def __enter__(self) -> PassingTables:
+        return self
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{uuid4().hex}"
+        table = _written(df, path)
+        self._paths[id(table)] = path
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Delete a table of this block before its end."""
+        fs.remove(self._spark, self._paths.pop(id(table)))
+
+    def __exit__(self, *_: object) -> None:
+        fs.remove(self._spark, self._folder)

@@ -187,6 +187,11 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes of text, which is their second column."""
+    return (part for whole in batches for part in _parts(whole))
+
+
 def map_texts(docs: DataFrame, columns: str, compute: Callable[[list], dict[str, object]],
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, untouched, and the computed columns.
@@ -201,7 +206,7 @@ def map_texts(docs: DataFrame, columns: str, compute: Callable[[list], dict[str,
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole)):
+        for batch in text_batches(batches):
             found = compute(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(arrow.field(0).type), *(_arrow(found[f.name], arrow.field(f.name).type) for f in fields)], schema=arrow)
