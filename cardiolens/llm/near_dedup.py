@@ -7,11 +7,12 @@ share a bucket. Within a bucket, a few centres are compared with the others: the
 documents that share most buckets, which lie in the middle of their near copies.
 This joins most of a group without comparing its pairs.
 
-Where several components are left in a bucket, the next rounds look at rare
-shingles. A document whose partner may lack at most k of its shingles shares one
-of its k + 1 rarest with any such partner, so documents meet again in buckets of
-these shingles. One with more than k shingles of its own has no partner left and
-drops out. Every link is confirmed on the full shingle sets.
+Where several components are left in a bucket, rare shingles settle the rest. The
+smaller a partner is, the more of a document's shingles it may lack; if it may lack
+k, it has one of the k + 1 rarest. Each of these shingles thus leads to partners up to a
+certain size only, and the many copies of a large group are never compared with each
+other. A document with more shingles of its own than any partner may lack drops out.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,8 +32,6 @@ from cardiolens.sources.tables import read_table
 BANDS = 40
 BAND_ROWS = 5
 CENTRES = 4
-#: How many times more centres each further round takes.
-GROWTH = 16
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -90,15 +89,12 @@ def _sketches(docs: DataFrame, words: int, bands: int, rows: int, id_col: str, t
 
 
 def _buckets(classes: DataFrame, store: Store) -> DataFrame:
-    """Members of every shared bucket, each a component of its own for now. Documents
-    weigh as much as the buckets they are in have members."""
+    """Members of every shared bucket. Documents weigh as much as the buckets they are in have members."""
     banded = classes.select("doc", "n_shingles", F.explode("bands").alias("key"))
     shared = store(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
     members = store(banded.join(shared, "key"))
     weight = store(members.groupBy("doc").agg(F.sum("size").alias("weight")))
-    nowhere = F.lit(None).cast(classes.schema["doc"].dataType)
-    return store(members.join(weight, "doc").select("key", "doc", "n_shingles", "weight", F.col("doc").alias("component"),
-                                                    nowhere.alias("home"), (F.col("size") - 1).alias("outside")))
+    return store(members.join(weight, "doc"))
 
 
 def _shingles(docs: DataFrame, members: DataFrame, words: int, id_col: str, text_col: str, store: Store) -> DataFrame:
@@ -115,26 +111,20 @@ def _shingles(docs: DataFrame, members: DataFrame, words: int, id_col: str, text
 
 
 def _centres(members: DataFrame, centres: int, store: Store) -> DataFrame:
-    """The heaviest members of every bucket, those of its largest component apart from
-    the `others`. Where few members are outside that component, these come first:
-    once they are compared, the bucket is done."""
-    few = (F.col("outside") <= centres) & ~F.col("component").eqNullSafe(F.col("home"))
-    best = Window.partitionBy("key").orderBy(F.desc(few), F.desc("weight"), "doc")
-    member, at_home = F.struct("doc", "n_shingles", "component"), F.col("component").eqNullSafe(F.col("home"))
-    return store(members.withColumn("place", F.row_number().over(best)).where(F.col("place") <= centres).groupBy("key")
-                 .agg(F.collect_list(F.when(at_home, member)).alias("at_home"), F.collect_list(F.when(~at_home, member)).alias("others")))
+    """The heaviest members of every bucket."""
+    best = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
+    return store(members.withColumn("place", F.row_number().over(best)).where(F.col("place") <= centres)
+                 .groupBy("key").agg(F.collect_list(F.struct("doc", "n_shingles")).alias("centres")))
 
 
 def _candidate_pairs(members: DataFrame, chosen: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's centres with its members in other components, but for those whose sizes alone rule out a link."""
+    """Pairs of a bucket's centres with its members, but for those whose sizes alone rule out a link."""
 
     def possible(centre: Column) -> Column:
         smaller, larger = F.least("n_shingles", centre["n_shingles"]), F.greatest("n_shingles", centre["n_shingles"])
-        return (centre["component"] != F.col("component")) & (100 * smaller >= percent * larger)
+        return (centre["doc"] != F.col("doc")) & (100 * smaller >= percent * larger)
 
-    # Members of the largest component never meet its centres, or the work would grow with its square.
-    met = F.when(F.col("component").eqNullSafe(F.col("home")), F.col("others")).otherwise(F.concat("others", "at_home"))
-    pairs = members.join(chosen, "key").select("doc", F.explode(F.filter(met, possible)).alias("centre"))
+    pairs = members.join(chosen, "key").select("doc", F.explode(F.filter("centres", possible)).alias("centre"))
     return pairs.select(F.greatest("doc", "centre.doc").alias("a"), F.least("doc", "centre.doc").alias("b")).distinct()
 
 
@@ -159,36 +149,46 @@ def _apart(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
 
 def _not_centres(members: DataFrame, chosen: DataFrame) -> DataFrame:
     """Members that were not compared with their whole bucket yet."""
-    was_centre = F.exists(F.concat("others", "at_home"), lambda centre: centre["doc"] == F.col("doc"))
+    was_centre = F.exists("centres", lambda centre: centre["doc"] == F.col("doc"))
     return members.join(chosen, "key").where(~was_centre)
 
 
-def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Buckets of rare shingles, in which all documents meet that may still be linked across components.
+def _rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Pairs of documents in different components that may still be linked, from buckets that hold several.
 
     A document of x shingles and a partner of y have at least `percent` / (100 +
     `percent`) of x + y in common. With the smallest y in its buckets this tells
-    how many of its shingles a partner may lack: its `spare` ones.
+    how many of its shingles a partner may lack at most: its `spare` ones.
     """
     sizes = members.select("key", "n_shingles").distinct().withColumn("partner", F.expr(
         "min(n_shingles) over (partition by key order by ln(n_shingles) "
         f"range between {1e-9 - math.log(percent / 100)!r}D preceding and current row)"))
     common = F.ceil(percent * (F.col("n_shingles") + F.min("partner")) / (100 + percent))
     apart = F.max(~F.col("component").eqNullSafe(F.col("home")))
-    waiting = store(members.join(sizes, ["key", "n_shingles"]).groupBy("doc", "n_shingles", "weight").agg(
+    waiting = store(members.join(sizes, ["key", "n_shingles"]).groupBy("doc", "n_shingles", "component").agg(
         apart.alias("apart"), (F.col("n_shingles") - common).alias("spare")))
 
-    held = store(sets.join(waiting, "doc").select("doc", "apart", F.explode("shingles").alias("shingle")))
-    counts = store(held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc")))
-    alone = counts.where("n = 1").groupBy("doc").agg(F.count("*").alias("alone"))
-    waiting = store(waiting.join(alone, "doc", "left").withColumn("spare", F.col("spare") - F.coalesce("alone", F.lit(0)))
-                    .where("spare >= 0").drop("alone"))
-
-    rarest = Window.partitionBy("doc").orderBy("n", "shingle")
-    rare = (held.where("apart").join(waiting.select("doc", "spare"), "doc").join(counts.where("n > 1").select("shingle", "n"), "shingle")
-            .withColumn("place", F.row_number().over(rarest)).where("place <= spare + 1"))
-    met = held.join(store(rare.select("shingle").distinct()), "shingle", "left_semi")
-    return met.join(waiting, "doc").select(F.col("shingle").alias("key"), "doc", "n_shingles", "weight")
+    held = store(sets.join(waiting.select("doc"), "doc").select("doc", F.explode("shingles").alias("shingle")))
+    counts = store(held.groupBy("shingle").agg(F.count("*").alias("times"), F.min("doc").alias("doc")))
+    alone = counts.where("times = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+    waiting = store(waiting.join(alone, "doc", "left").withColumn("alone", F.coalesce("alone", F.lit(0))).where("alone <= spare"))
+
+    # The largest partner that has to have one of a document's rarest shingles up to this one.
+    rarest = Window.partitionBy("doc").orderBy("times", "shingle")
+    reach = (F.col("n_shingles") + 1 - F.col("place")) * (100 + percent) / percent - F.col("n_shingles")
+    rare = (held.join(waiting.where("apart"), "doc").join(counts.where("times > 1").select("shingle", "times"), "shingle")
+            .withColumn("place", F.col("alone") + F.row_number().over(rarest)).withColumn("reach", F.floor(reach + 1e-6))
+            .where(100 * F.col("reach") >= percent * F.col("n_shingles")))
+    rare = store(rare.select("shingle", "reach", F.col("doc").alias("a"), F.col("n_shingles").alias("a_size"),
+                             F.col("component").alias("a_component"), (F.col("n_shingles") - F.col("alone")).alias("a_common")))
+    met = store(held.join(store(rare.select("shingle").distinct()), "shingle", "left_semi").join(waiting, "doc").select(
+        "shingle", "n_shingles", F.col("doc").alias("b"), "component", (F.col("n_shingles") - F.col("alone")).alias("common")))
+    fitting = (F.col("n_shingles") <= F.col("reach")) & (
+        100 * F.least("a_size", "n_shingles") >= percent * F.greatest("a_size", "n_shingles"))
+    sized = store(rare.join(met.select("shingle", "n_shingles").distinct(), "shingle").where(fitting))
+    enough = (100 + percent) * F.least("a_common", "common") >= percent * (F.col("a_size") + F.col("n_shingles"))
+    return sized.join(met, ["shingle", "n_shingles"]).where(enough & (F.col("component") != F.col("a_component"))).select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int, centres: int, id_col: str,
@@ -196,24 +196,19 @@ def _linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int
     """Components over all links between documents that share a bucket, as `connected_components` returns them.
 
     A pair is left out only when other links have joined its documents already or
-    its shingles rule out a link: every member of a bucket becomes a centre in some
-    round, unless those left are in one component. Rounds take ever more centres.
+    its shingles rule out a link.
     """
-    members, tried, groups = _buckets(classes, store), None, None
+    members = _buckets(classes, store)
     sets = _shingles(docs, members, words, id_col, text_col, store)
-    while True:
-        chosen = _centres(members, centres, store)
-        pairs = _candidate_pairs(members, chosen, percent)
-        pairs = store(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
-        links = store(_confirmed(sets, pairs, percent))
-        if not groups or not links.isEmpty():
-            groups = connected_components(links.union(groups) if groups else links, store)
-        members = _apart(_not_centres(members.where(F.col("outside") > centres), chosen), groups, store)
-        if not tried and not members.isEmpty():
-            members = _apart(_by_rare_shingles(members, sets, percent, store), groups, store)
-        if members.isEmpty():
-            return groups
-        tried, centres = tried.union(pairs) if tried else pairs, centres * GROWTH
+    chosen = _centres(members, centres, store)
+    tried = store(_candidate_pairs(members, chosen, percent))
+    groups = connected_components(store(_confirmed(sets, tried, percent)), store)
+    members = _apart(_not_centres(members.where(F.col("size") > centres + 1), chosen), groups, store)
+    if members.isEmpty():
+        return groups
+    pairs = store(_rare_shingle_pairs(members, sets, percent, store).join(tried, ["a", "b"], "left_anti"))
+    links = store(_confirmed(sets, pairs, percent))
+    return groups if links.isEmpty() else connected_components(links.union(groups), store)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS,

@@ -189,6 +189,41 @@ def test_near_duplicates_of_a_large_group_without_its_original(spark):
     assert {i: found[i][0]["component_id"] for i in lowest} == lowest
 
 
+def test_near_duplicates_of_a_large_group_half_linked(spark):
+    """Copies of a text that is not there, about half of them too different from those in the middle; sizes differ as words are left out."""
+    rng = random.Random(5)
+    base, texts = sentence(rng, 120, "abcdefghijklmnop").split(" "), []
+    for _ in range(500):
+        changed = list(base)
+        for _ in range(rng.randint(1, 6)):
+            changed[rng.randrange(len(changed))] = rng.choice(["", "", *(f"new{i}" for i in range(12))])
+        texts.append(" ".join(changed[:rng.choice([120, 120, 110, 100])]))
+    df, rows = documents(spark, texts)
+    _, lowest = similar_groups([r[:2] for r in rows if r[0] is not None], 4)
+    found = by_id(near_dedup.near_duplicates(df, words=4))
+    assert {i: found[i][0]["component_id"] for i in lowest} == lowest
+
+
+#: Two words of 2,048 letters that many polynomial hashes can't tell apart.
+TWINS = ["".join("ab"[(i.bit_count() + start) % 2] for i in range(2048)) for start in (0, 1)]
+
+
+def test_words_of_two_letters_keep_their_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    df = spark.createDataFrame(list(enumerate([" ".join(TWINS), "\n".join(TWINS), *TWINS])), "doc_id bigint, text string").coalesce(1)
+    encoded = byte_bpe.encode(df, vocabulary(), decoded=True).join(df, "doc_id")
+    assert all(bytes(r["decoded"]).decode() == r["text"] for r in encoded.collect())
+    pieces = packing.pack_documents(df).where("doc_id > 1 and piece = 0").collect()
+    for row in pieces:
+        ids = [*known.encode(TWINS[row["doc_id"] - 2], add_special_tokens=False).ids, 2][:row["length"]]
+        assert row["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
+    lines = spark.createDataFrame([(i, TWINS[i % 2]) for i in range(6)], "doc_id bigint, text string")
+    kept = line_dedup.drop_common_lines(lines).where("text <> ''").collect()
+    assert sorted(r["text"] for r in kept) == sorted(TWINS)
+
+
 def vocabulary():
     return byte_bpe.BytePairVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
 
