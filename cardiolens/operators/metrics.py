@@ -1,12 +1,11 @@
 """Evaluation metrics over any table of labels and predictions or scores.
 
-All heavy work is aggregation; ordered running counts are computed with
-range buckets so no step orders the whole table in one task.
+All heavy work is aggregation; ordered running counts are computed over range
+partitions, so no step orders the whole table in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,63 +89,53 @@ def classification_report(confusion: DataFrame, label_format=None) -> DataFrame:
     return class_rows.unionByName(summary).orderBy("_order").drop("_order")
 
 
-def score_counts(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
-    """Positives and negatives per distinct score (rows with a null label or score dropped)."""
+def score_counts(df: DataFrame, label: str, score: str, positive=1, by: list[str] | None = None) -> DataFrame:
+    """Positives and negatives per distinct score (rows with a null label or score dropped), for each group of ``by``."""
     is_pos = (F.col(label) == F.lit(positive)).cast("long")
     return (
         df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("score"))
+        .groupBy(*by or [], F.col(score).cast("double").alias("score"))
         .agg(F.sum(is_pos).alias("pos"), F.sum(F.lit(1) - is_pos).alias("neg"))
     )
 
 
-def _score_buckets(counts: DataFrame, buckets: int) -> DataFrame:
-    """Tag each distinct score with a range bucket: quantile cut points of the
-    distinct scores, so every bucket holds about the same number of them."""
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.agg(F.percentile_approx("score", probs, 10_000).alias("q")).collect()[0]["q"] or []
-    splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
-    if len(splits) < 3:
-        return counts.withColumn("bucket", F.lit(0.0))
-    return Bucketizer(splits=splits, inputCol="score", outputCol="bucket", handleInvalid="keep").transform(counts)
+def _range_buckets(counts: DataFrame, by: list[str], scores_per_bucket: int) -> DataFrame:
+    """Deal distinct scores to range partitions, from the highest score of the first group
+    down, and store them with the number of their partition as ``bucket``."""
+    parts = -(-counts.count() // scores_per_bucket)
+    if parts < 2:
+        return counts.withColumn("bucket", F.lit(0))
+    ranged = counts.repartitionByRange(parts, *by, F.desc("score"))
+    return materialized(ranged.withColumn("bucket", F.spark_partition_id()))
 
 
-def _bucket_count(counts: DataFrame, scores_per_bucket: int = 1_000_000) -> int:
-    """Enough range buckets that each orders at most about a million distinct scores."""
-    distinct = counts.count()
-    return max(64, -(-distinct // scores_per_bucket))
-
-
-def running_counts_from_top(counts: DataFrame, buckets: int | None = None) -> DataFrame:
+def running_counts_from_top(counts: DataFrame, by: list[str] | None = None, scores_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``tp`` and ``fp``: positives and negatives with score >= each
-    distinct score, plus ``next_pos``/``next_neg`` (counts at the next lower
+    distinct score of the group, plus ``next_pos``/``next_neg`` (counts at the next lower
     score, null at the lowest).
 
-    Distinct scores are range-bucketed; each bucket is ordered in its own
-    task, and per-bucket totals (one row per bucket) give the offsets.
+    Each range partition is ordered in its own task, and the totals of the
+    partitions before it (one row per partition and group) give the offsets. However
+    many scores there are, a task orders about ``scores_per_bucket`` of them.
     """
-    tagged = _score_buckets(counts, buckets or _bucket_count(counts))
-    per_bucket = tagged.groupBy("bucket").agg(
-        F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"),
-        F.max_by(F.struct("pos", "neg"), "score").alias("b_top"),
-    )
-    desc = Window.orderBy(F.desc("bucket"))
-    offsets = per_bucket.select(
-        "bucket",
-        (F.sum("b_pos").over(desc) - F.col("b_pos")).alias("pos_above"),
-        (F.sum("b_neg").over(desc) - F.col("b_neg")).alias("neg_above"),
-        F.lead("b_top").over(Window.orderBy(F.desc("bucket"))).alias("lower_top"),
-    )
-    w = Window.partitionBy("bucket").orderBy(F.desc("score"))
+    by = by or []
+    tagged = _range_buckets(counts, by, scores_per_bucket)
+    earlier = Window.partitionBy(*by).orderBy("bucket")
+    offsets = tagged.groupBy(*by, "bucket").agg(
+        F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"), F.max_by(F.struct("pos", "neg"), "score").alias("b_top"),
+    ).select(
+        *by, "bucket", (F.sum("b_pos").over(earlier) - F.col("b_pos")).alias("pos_above"),
+        (F.sum("b_neg").over(earlier) - F.col("b_neg")).alias("neg_above"), F.lead("b_top").over(earlier).alias("lower_top"))
+    w = Window.partitionBy(*by, "bucket").orderBy(F.desc("score"))
     within = tagged.select(
-        "score", "pos", "neg", "bucket",
+        *by, "score", "pos", "neg", "bucket",
         F.sum("pos").over(w).alias("cum_pos"), F.sum("neg").over(w).alias("cum_neg"),
         F.lead(F.struct("pos", "neg")).over(w).alias("next_in_bucket"),
     )
-    joined = within.join(offsets, "bucket")
+    joined = within.join(offsets, [*by, "bucket"])
     nxt = F.coalesce(F.col("next_in_bucket"), F.col("lower_top"))
     return joined.select(
-        "score", "pos", "neg",
+        *by, "score", "pos", "neg",
         (F.col("cum_pos") + F.col("pos_above")).alias("tp"),
         (F.col("cum_neg") + F.col("neg_above")).alias("fp"),
         nxt["pos"].alias("next_pos"), nxt["neg"].alias("next_neg"),
@@ -189,21 +178,23 @@ def curve_from_ranked(running: DataFrame, drop_intermediate: bool = True) -> Dat
     return points.unionByName(start).select("threshold", rate("fp", negatives).alias("fpr"), rate("tp", positives).alias("tpr"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, positive=1) -> DataFrame:
-    """One row: auc, positives, negatives."""
-    return auc_from_ranked(running_counts_from_top(materialized(score_counts(df, label, score, positive))))
+def roc_auc(df: DataFrame, label: str, score: str, positive=1, by: list[str] | None = None) -> DataFrame:
+    """One row: auc, positives, negatives. With ``by``, one row for each group of these columns, which hold no nulls."""
+    return auc_from_ranked(running_counts_from_top(materialized(score_counts(df, label, score, positive, by)), by), by)
 
 
-def auc_from_ranked(running: DataFrame) -> DataFrame:
+def auc_from_ranked(running: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The area from ``ranked_scores``: the chance that a random positive
     outscores a random negative, ties counting one half, which equals the
     trapezoid area under the curve. The pair count is summed exactly in decimal
     arithmetic; auc is null when a class is absent."""
     above = F.col("tp") - F.col("pos")
     pairs = F.col("neg").cast("decimal(38,0)") * (F.lit(2) * above + F.col("pos")).cast("decimal(38,0)")
-    area = running.agg(F.sum(pairs).cast("double").alias("twice_pairs"), F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
-                       F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"))
+    area = running.groupBy(*by or []).agg(
+        F.sum(pairs).cast("double").alias("twice_pairs"), F.coalesce(F.sum("pos"), F.lit(0)).alias("positives"),
+        F.coalesce(F.sum("neg"), F.lit(0)).alias("negatives"))
     return area.select(
+        *by or [],
         F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                F.col("twice_pairs") / (F.lit(2.0) * F.col("positives") * F.col("negatives"))).alias("auc"),
         F.col("positives").cast("long"), F.col("negatives").cast("long"))

@@ -7,13 +7,18 @@ Each chart of an exploration report is produced as the table behind it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolens.operators.stages import quoted
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+
+#: A Gaussian kernel is below 1e-17 of its peak so many bandwidths away.
+KERNEL_REACH = 9
 
 
 def table_shape(df: DataFrame, name: str, key: str) -> DataFrame:
@@ -44,53 +49,39 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair over pairwise-complete rows.
 
-    Null-free columns go through MLlib's ``Correlation``, which aggregates
-    the covariance matrix of one vector column in a single tree aggregation.
-    When a column has nulls, each pair is aggregated over its own complete
-    rows instead. A column constant over the shared rows gives null.
+    One pass over the rows: tasks multiply masked blocks of values, so each yields one
+    small matrix of moments for every pair, and these are added up. Values are
+    taken relative to the mean of a few rows, which keeps sums exact for columns
+    far from zero. A column constant over the shared rows gives null.
     """
-    values = {c: F.col(c).cast("double") for c in columns}
-    nulls = df.agg(*[F.count_if(v.isNull()).alias(f"z{i}") for i, v in enumerate(values.values())],
-                   *[(F.min(v) < F.max(v)).alias(f"varies{i}") for i, v in enumerate(values.values())]).collect()[0]
-    if any(nulls[f"z{i}"] > 0 for i in range(len(columns))):
-        return _pairwise_correlation(df, columns)
-    vectors = df.select(array_to_vector(F.array(*values.values())).alias("v"))
-    matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray().tolist()
-    rows = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            v = matrix[i][j]
-            if math.isnan(v) or not (nulls[f"varies{i}"] and nulls[f"varies{j}"]):
-                v = None
-            else:
-                v = 1.0 if i == j else max(-1.0, min(1.0, v))
-            rows.append((a, b, v))
-    return df.sparkSession.createDataFrame(rows, "row_column string, col_column string, corr double")
-
-
-def _pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Correlation of each pair over the rows where both values are present:
-    rows are reshaped into (pair, x, y) and aggregated per pair with stable
-    running moments; partial aggregation keeps the shuffle at one row per
-    pair and partition."""
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                 F.col(b).cast("double").alias("y"))
-        for i, a in enumerate(columns) for j, b in enumerate(columns) if j >= i
-    ]
-    long = df.select(F.explode(F.array(*pairs)).alias("q")).select("q.*").where(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = long.groupBy("a", "b").agg(
-        F.covar_pop("x", "y").alias("c"), F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy"))
-    ratio = F.try_divide(F.col("c"), F.col("sx") * F.col("sy"))
-    value = F.when((F.col("sx") > 0) & (F.col("sy") > 0),
-                   F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio))))
-    upper = stats.select("a", "b", value.alias("corr"))
-    mirrored = upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")
-    found = upper.unionByName(mirrored)
-    grid = df.sparkSession.createDataFrame([(a, b) for a in columns for b in columns], "a string, b string")
-    return grid.join(found, ["a", "b"], "left").select(
-        F.col("a").alias("row_column"), F.col("b").alias("col_column"), "corr")
+    values = df.select(*[quoted(c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
+    few = values.limit(1000).agg(*[F.avg(c) for c in values.columns]).first()
+    shift = np.array([x if x is not None and math.isfinite(x) else 0.0 for x in few])
+    row, col = np.triu_indices(len(columns))
+    names = ["n", "x", "y", "xx", "yy", "xy"]
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(names), len(shift), len(shift)))
+        for batch in batches:
+            present = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            x = np.column_stack([pc.fill_null(c, 0.0).to_numpy() for c in batch.columns]) - shift
+            x = np.where(present > 0, x, 0.0)
+            square = x * x
+            total += [present.T @ present, x.T @ present, present.T @ x, square.T @ present, present.T @ square, x.T @ x]
+        yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(col), *(pa.array(t[row, col]) for t in total)], ["i", "j", *names])
+
+    sums = values.mapInArrow(moments, "i bigint, j bigint, " + ", ".join(f"{n} double" for n in names))
+    sums = sums.groupBy("i", "j").agg(*[F.sum(n).alias(n) for n in names])
+    n = F.col("n")
+    spread = {c: F.col(c * 2) - F.col(c) * F.col(c) / n for c in "xy"}
+    varies = [spread[c] > 1e-12 * F.col(c * 2) for c in "xy"]  # what rounding leaves of a constant is less
+    ratio = (F.col("xy") - F.col("x") * F.col("y") / n) / F.sqrt(spread["x"] * spread["y"])
+    corr = F.when((n > 0) & varies[0] & varies[1], F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio))))
+    found = {(r["i"], r["j"]): r["corr"] for r in sums.where("n > 0").select("i", "j", corr.alias("corr")).collect()}  # one row per pair
+    return df.sparkSession.createDataFrame(
+        [(a, b, found.get((min(i, j), max(i, j)))) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "row_column string, col_column string, corr double")
 
 
 def _range(df: DataFrame, columns: list[str]) -> dict:
@@ -152,8 +143,9 @@ def density_curves(df: DataFrame, columns: list[str], points: int = 200, bins: i
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, s the sample deviation) on
     ``points`` evenly spaced values from min to max; the density is
     multiplied by the histogram bin width so it sits on the count scale.
-    Work is done on value counts: each distinct value contributes to every
-    grid point once, weighted by how often it occurs. Zero variance gives no rows.
+    Each distinct value contributes once, weighted by how often it occurs, to the
+    grid points within ``KERNEL_REACH`` bandwidths. The bandwidth shrinks as the table
+    grows, and with it the work for each value. Zero variance gives no rows.
     """
     spark = df.sparkSession
     ranges = _range(df, columns)
@@ -170,11 +162,14 @@ def density_curves(df: DataFrame, columns: list[str], points: int = 200, bins: i
         grid_x = F.when(F.col("point") == points - 1, F.lit(hi)).otherwise(F.col("point").cast("double") * F.lit(step) + F.lit(lo))
         z = (grid_x - F.col("v")) / F.lit(h)
         contribution = F.col("m") * F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2.0 * math.pi))
+        first = F.greatest(F.lit(0), F.ceil((F.col("v") - KERNEL_REACH * h - lo) / step)).cast("int")
+        last = F.least(F.lit(points - 1), F.floor((F.col("v") + KERNEL_REACH * h - lo) / step)).cast("int")
+        reached = counts.withColumns({"first": first, "last": last}).where("first <= last")
+        totals = reached.select("v", "m", F.explode(F.sequence("first", "last")).alias("point")).groupBy("point").agg(F.sum(contribution).alias("total"))
         parts.append(
-            counts.select("v", "m", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-            .groupBy("point").agg(F.sum(contribution).alias("total"))
-            .select(F.lit(c).alias("column_name"), F.col("point").cast("int"), grid_x.alias("x"),
-                    (F.col("total") * F.lit(width / h)).alias("density"))
+            spark.range(points).select(F.col("id").cast("int").alias("point")).join(totals, "point", "left")
+            .select(F.lit(c).alias("column_name"), "point", grid_x.alias("x"),
+                    (F.coalesce("total", F.lit(0.0)) * F.lit(width / h)).alias("density"))
         )
     if not parts:
         return spark.createDataFrame([], "column_name string, point int, x double, density double")

@@ -137,12 +137,13 @@ def exact_modes(df: DataFrame, columns: list[str]) -> dict:
     return modes
 
 
-def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> dict:
+def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000, values_at_once: int = 1_000_000) -> dict:
     """The exact median of each numeric column; for an even count the mean of the middle two.
 
-    A first pass brackets the middle with approximate quantiles, whose rank is
-    off by at most one part in ``accuracy``. A second one counts the rows below
-    the bracket and each value inside it, so no task holds all distinct values.
+    A first pass brackets the middle with approximate quantiles, whose rank is off by
+    at most one part in ``accuracy``. While a bracket may hold more than
+    ``values_at_once`` rows, further passes narrow it in the same way. The last one counts
+    the rows below it and each value inside it, so the largest task doesn't grow with the table.
     """
     medians: dict = dict.fromkeys(columns)
     if not columns:
@@ -154,9 +155,15 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) ->
     known = [i for i in range(len(columns)) if found[f"n{i}"]]
     if not known:
         return medians
+    brackets = {i: tuple(found[f"q{i}"]) for i in known}
+    wide = [i for i in known if 3 * margin * found[f"n{i}"] > values_at_once]
+    while wide:
+        narrowed = _narrowed(df, {i: values[i] for i in wide}, brackets, {i: found[f"n{i}"] for i in wide}, accuracy)
+        wide = [i for i in wide if narrowed[i][1] > values_at_once and narrowed[i][0] != brackets[i]]
+        brackets |= {i: bracket for i, (bracket, _) in narrowed.items()}
     rows = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.when(values[i] >= found[f"q{i}"][0], values[i]).alias("value"), values[i].isNotNull().alias("counted"),
-                 (values[i] <= found[f"q{i}"][1]).alias("inside")) for i in known])))
+        F.struct(F.lit(i).alias("i"), F.when(values[i] >= brackets[i][0], values[i]).alias("value"), values[i].isNotNull().alias("counted"),
+                 (values[i] <= brackets[i][1]).alias("inside")) for i in known])))
     # Rows below the bracket share the null value, which sorts first.
     counts = rows.where("counted and inside").groupBy("i", "value").agg(F.count("*").alias("n"))
     upto = counts.withColumn("upto", F.sum("n").over(Window.partitionBy("i").orderBy(F.asc_nulls_first("value"))))
@@ -169,6 +176,17 @@ def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) ->
     return medians
 
 
+def _narrowed(df: DataFrame, values: dict[int, Column], brackets: dict[int, tuple], rows: dict[int, int], accuracy: int) -> dict[int, tuple]:
+    """A smaller bracket around the middle rows of each column, and how many rows it may hold."""
+    inside = {i: F.when(v.between(*brackets[i]), v) for i, v in values.items()}
+    sizes = df.agg(*[F.count_if(v < brackets[i][0]).alias(f"b{i}") for i, v in values.items()],
+                   *[F.count(v).alias(f"n{i}") for i, v in inside.items()]).first()
+    share = {i: [((rows[i] + 1) // 2 - sizes[f"b{i}"]) / sizes[f"n{i}"], (rows[i] // 2 + 1 - sizes[f"b{i}"]) / sizes[f"n{i}"]] for i in values}
+    cuts = {i: [max(0.0, low - 2 / accuracy), min(1.0, high + 2 / accuracy)] for i, (low, high) in share.items()}
+    found = df.agg(*[F.percentile_approx(v, cuts[i], accuracy).alias(f"q{i}") for i, v in inside.items()]).first()
+    return {i: (tuple(found[f"q{i}"]), (cuts[i][1] - cuts[i][0] + 2 / accuracy) * sizes[f"n{i}"]) for i in values}
+
+
 class ExactImputerModel(Model, _Base):
     numericCols = ExactImputer.numericCols
     textCols = ExactImputer.textCols
@@ -499,3 +517,20 @@ class FeatureVector(Transformer, _Base):
         cols = self.getOrDefault(self.inputCols)
         values = F.array(*[quoted(c).cast("double") for c in cols])
         return df.withColumn(self.getOrDefault(self.outputCol), array_to_vector(values))
+
+
+class NumberedFeatures(Transformer, _Base):
+    """Gives a table's features the names ``_x0``, ``_x1`` and so on, so that theirs can't clash with
+    columns that later stages add. Rows that have these names already stay as they are."""
+
+    @keyword_only
+    def __init__(self, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        features = self.getOrDefault(self.inputCols)
+        if "_x0" in df.columns and features[0] not in df.columns:
+            return df
+        kept = [quoted(c) for c in df.columns if c not in features]
+        return df.select(*kept, *[quoted(c).alias(f"_x{i}") for i, c in enumerate(features)])

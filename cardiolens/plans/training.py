@@ -30,7 +30,8 @@ PREPARED_COLUMNS = ["record_id", "split"] + presets.FEATURE_ORDER + [presets.LAB
 def paths(spark: SparkSession, source: str) -> dict:
     root = ws.workspace(spark, source, "patients")
     names = ["prepared", "scaler", "risk_model", "scored_test", "evaluation", "confusion", "roc_curve", "roc_auc",
-             "importances", "train_metrics", "features", "target"]
+             "importances", "train_metrics", "features", "target", "train_features", "train_target", "test_features", "test_target",
+             "tuned_model", "tuning", "tuned_metrics", "permutation_importances"]
     return {n: f"{root}/{n}" for n in names}
 
 
@@ -51,8 +52,9 @@ def stratified_split(spark: SparkSession, source: str, test_size: float = preset
 
 def prepare_training_split(spark: SparkSession, source: str, test_size: float = presets.TEST_SIZE,
                            seed: int = presets.DEFAULT_SEED) -> DataFrame:
-    """Stratified split plus standardization with train-only statistics;
-    writes the prepared table (partitioned by split) and the scaler."""
+    """Stratified split plus standardization with train-only statistics; writes
+    the scaler, the prepared table (partitioned by split), and from it the
+    features and the target of each side as tables of their own."""
     p = paths(spark, source)
     processed = prep.processed_patients(spark, source)
     require_columns(processed, [presets.LABEL] + presets.SCALED_COLUMNS)
@@ -61,7 +63,12 @@ def prepare_training_split(spark: SparkSession, source: str, test_size: float =
     scaler.write().overwrite().save(p["scaler"])
     ws.commit(spark, p["scaler"])
     prepared = scaler.transform(split).select(*PREPARED_COLUMNS)
-    return ws.write_table(prepared, p["prepared"], partition_by=["split"]).select(*PREPARED_COLUMNS)
+    prepared = ws.write_table(prepared, p["prepared"], partition_by=["split"]).select(*PREPARED_COLUMNS)
+    for side in ("train", "test"):
+        rows = prepared.where(F.col("split") == side)
+        ws.write_table(rows.select("record_id", *presets.FEATURE_ORDER), p[f"{side}_features"])
+        ws.write_table(rows.select("record_id", presets.LABEL), p[f"{side}_target"])
+    return prepared
 
 
 def split_features_target(spark: SparkSession, source: str) -> DataFrame:
@@ -103,15 +110,15 @@ def ensure_risk_model(spark: SparkSession, source: str) -> None:
         train_risk_model(spark, source)
 
 
-def score_prepared(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Class-1 probability and predicted class of standardized feature rows."""
+def score_prepared(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Class-1 probability and predicted class of standardized feature rows, next to the ``keep`` columns."""
     tail = _forest_tail(model)
     index = tail.stages[0]
     classes = index.classes()
     positive = classes.index(1.0) if 1.0 in classes else len(classes) - 1
     scored = tail.transform(rows)
     return scored.select(
-        "record_id", presets.LABEL,
+        "record_id", presets.LABEL, *keep or [],
         index.to_class(F.col("prediction")).alias("predicted"),
         class_probability(F.col("probability"), positive).alias("probability"),
     )
@@ -140,6 +147,21 @@ def _evaluate(spark: SparkSession, source: str, model: PipelineModel, test: Data
     return {"scored": scored, "confusion": confusion, "report": report, "curve": curve, "auc": auc}
 
 
+def fit_forest(rows: DataFrame, num_trees: int, max_depth: int, seed: int) -> PipelineModel:
+    """Class index, feature vector and forest, fitted on standardized rows in a stable layout."""
+    return Pipeline(stages=[
+        ClassIndex(inputCols=[presets.LABEL], outputCol="label"),
+        FeatureVector(inputCols=presets.FEATURE_ORDER, outputCol="features"),
+        forest_classifier(num_trees, seed, max_depth=max_depth, features_per_split=presets.FEATURES_PER_SPLIT),
+    ]).fit(rows)
+
+
+def with_preparation(spark: SparkSession, source: str, fitted: PipelineModel) -> PipelineModel:
+    """One model from raw records to predictions: saved preprocessor, saved scaler and fitted forest."""
+    scaler = PopulationScalerModel.load(paths(spark, source)["scaler"])
+    return PipelineModel(stages=[*prep.saved_preprocessor(spark, source).stages, scaler, *fitted.stages])
+
+
 def train_risk_model(spark: SparkSession, source: str, num_trees: int = presets.RISK_FOREST_TREES,
                      seed: int = presets.DEFAULT_SEED, max_depth: int = RISK_FOREST_DEPTH) -> DataFrame:
     """Train the forest end to end from raw patient records and report its
@@ -149,14 +171,8 @@ def train_risk_model(spark: SparkSession, source: str, num_trees: int = presets.
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
     n_train = train.count()
-    fitted = Pipeline(stages=[
-        ClassIndex(inputCols=[presets.LABEL], outputCol="label"),
-        FeatureVector(inputCols=presets.FEATURE_ORDER, outputCol="features"),
-        forest_classifier(num_trees, seed, max_depth=max_depth, features_per_split=presets.FEATURES_PER_SPLIT),
-    ]).fit(stable_layout(train, "record_id", n_train))
-    preprocessor = prep.saved_preprocessor(spark, source)
-    scaler = PopulationScalerModel.load(p["scaler"])
-    model = PipelineModel(stages=list(preprocessor.stages) + [scaler] + list(fitted.stages))
+    fitted = fit_forest(stable_layout(train, "record_id", n_train), num_trees, max_depth, seed)
+    model = with_preparation(spark, source, fitted)
     model.write().overwrite().save(p["risk_model"])
     ws.commit(spark, p["risk_model"])
     results = _evaluate(spark, source, model, test)

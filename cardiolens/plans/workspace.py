@@ -17,7 +17,7 @@ from cardiolens.sources.tables import table_path
 
 COMMIT_MARKER = "_COMMITTED"
 RUN_KEY = "cardiolens.run"  # optional label that keeps one run's outputs apart from another's
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def _folder(spark: SparkSession, *identity: str) -> str:

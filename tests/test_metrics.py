@@ -117,3 +117,17 @@ def test_report_of_fractional_and_many_classes(spark):
     matrix = metrics.confusion_matrix(many, "y", "p")
     assert matrix.count() == 1500**2 and matrix.where("count > 0").count() == 1500
     assert metrics.classification_report(matrix).where("f1_score = 1").count() == 1503
+
+
+def test_areas_of_groups_over_many_range_partitions(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice("abc"), rng.randint(0, 1), round(rng.random(), rng.choice([1, 6]))) for _ in range(3000)] + [("one class", 1, 0.5)]
+    df = spark.createDataFrame(rows, "g string, y int, s double")
+    counts = metrics.score_counts(df, "y", "s", by=["g"])
+    for size in (100, 1_000_000):
+        found = {r["g"]: r["auc"] for r in metrics.auc_from_ranked(metrics.running_counts_from_top(counts, ["g"], size), ["g"]).collect()}
+        assert found.pop("one class") is None
+        assert found == {g: pytest.approx(_brute_auc([(y, s) for own, y, s in rows if own == g])) for g in "abc"}
+    running = metrics.running_counts_from_top(metrics.score_counts(df, "y", "s"), scores_per_bucket=150)
+    assert {(r["tp"], r["fp"]) for r in running.collect()} == {
+        (sum(y for _, y, s in rows if s >= t), sum(1 - y for _, y, s in rows if s >= t)) for t in {s for *_, s in rows}}

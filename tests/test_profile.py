@@ -82,3 +82,25 @@ def test_a_constant_column_has_no_correlation(spark):
     found = {(r["row_column"], r["col_column"]): r["corr"] for r in profile.correlation_matrix(df, ["a", "k", "b"]).collect()}
     assert found["a", "a"] == found["b", "b"] == 1.0 and found["a", "b"] > 0.99
     assert all(value is None for pair, value in found.items() if "k" in pair)
+
+
+def test_correlation_with_nulls_and_large_offsets(spark):
+    rng = np.random.default_rng(7)
+    values = rng.normal(size=(4000, 4)) @ rng.normal(size=(4, 4)) + [0, 1e8, -5e6, 3]
+    present = rng.random(values.shape) > 0.3
+    df = spark.createDataFrame([[float(x) if p else None for x, p in zip(*pair)] for pair in zip(values, present)],
+                               "a double, b double, c double, d double").repartition(5)
+    for row in profile.correlation_matrix(df, list("abcd")).collect():
+        i, j = ("abcd".index(row[k]) for k in (0, 1))
+        both = present[:, i] & present[:, j]
+        assert row["corr"] == pytest.approx(np.corrcoef(values[both, i], values[both, j])[0, 1], abs=1e-7)
+
+
+def test_density_of_many_values_equals_the_direct_sum(spark):
+    values = np.random.default_rng(3).normal(size=20_000).tolist() + [40.0]
+    found = {r["point"]: r["density"] for r in profile.density_curves(spark.createDataFrame([(v,) for v in values], "x double"), ["x"]).collect()}
+    x, low, high = np.array(values), min(values), max(values)
+    h = x.std(ddof=1) * len(x) ** -0.2
+    for point, at in enumerate(np.linspace(low, high, 200)):
+        direct = np.exp(-0.5 * ((at - x) / h) ** 2).sum() / np.sqrt(2 * np.pi) / h * (high - low) / 20
+        assert found[point] == pytest.approx(direct, rel=1e-9, abs=1e-9)

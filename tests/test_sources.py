@@ -35,3 +35,21 @@ def test_read_without_schema_infers_types(spark, scratch):
 def test_declared_schema_read(spark, data_dir):
     df = read_table(spark, f"{data_dir}/sf0.001", "patients")
     assert df.schema["record_id"].dataType == T.LongType() and df.count() > 0
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_whole(spark, scratch):
+    """Two made-up files: one plain, and one whose text fields hold line breaks, quotes and commas."""
+    plain = [(i, f'say ""{i}"", twice') for i in range(3000)]
+    odd = [(i, f'line {i}\nnext, ""{i}""\n') for i in range(3000, 3010)]
+    for name, rows in (("plain", plain), ("odd", odd)):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as file:
+            file.write("k,note\n" + "".join(f'{k},"{text}"\n' for k, text in rows))
+    assert {f.rsplit("/", 1)[1] for f in csv_io.files_with_open_quotes(spark, scratch)} == {"odd.csv"}
+    found = csv_io.read_csv(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == [(float(k), text.replace('""', '"')) for k, text in plain + odd]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert csv_io.read_csv(spark, f"{scratch}/plain.csv").rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

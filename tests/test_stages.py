@@ -1,5 +1,8 @@
 """Persistable ML stages: fitted state, transforms and save/load."""
 
+import random
+import statistics
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
@@ -131,3 +134,11 @@ def test_saved_steps_leave_rows_without_their_column_alone(spark):
     for step in steps:
         rows = step.transform(rows)
     assert [tuple(r) for r in rows.collect()] == [(1.0,), (1.0,)]
+
+
+def test_medians_with_ever_narrower_brackets(spark):
+    rng = random.Random(3)
+    rows = [(rng.gauss(0, 1), float(rng.randint(0, 3)), rng.random() if i % 3 else None) for i in range(20_001)]
+    df = spark.createDataFrame(rows, "x double, few double, gaps double")
+    expected = {c: statistics.median(v for v in column if v is not None) for c, column in zip(df.columns, zip(*rows))}
+    assert exact_medians(df, df.columns, accuracy=50, values_at_once=10) == expected

@@ -1,6 +1,8 @@
 """Training on an arbitrary table: checks before training, drop-first
 features and class codes, and one saved model that scores raw rows."""
 
+import random
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -69,3 +71,18 @@ def test_train_on_csv_of_unknown_shape(spark, scratch):
         ("c", "text", "feature", 8, 1), ("empty", "number", "feature", 400, 1), (" Label ", "text", "target", 0, 0)}
     importance = {r["column_name"]: r["importance"] for r in found}
     assert abs(sum(importance.values()) - 1) < 1e-9 and importance["x.1"] > 0.5
+
+
+def test_names_of_features_never_clash_with_the_models_own(spark, scratch):
+    """The target is random, so no name of a feature may let a model guess it."""
+    rng = random.Random(1)
+    rows = [(i, rng.choice("ab"), *(rng.random() for _ in range(5))) for i in range(400)]
+    reports = []
+    for names in (["a", "b", "c", "d", "e"], ["label", "target_code", "split", "features", "prediction"]):
+        df = spark.createDataFrame(rows, ["key", "disease", *names])
+        result = auto_train(spark, df, "key", ["key"], f"{scratch}/{names[0]}", target="disease", num_trees=5, max_depth=4)
+        reports.append([tuple(r) for r in result["report"].collect()])
+        assert result["features"] == names
+        scored = score_with_uploaded_model(result["model"], df.drop("disease"), "key", "disease")
+        assert scored.columns == ["key", "prediction", "disease", "probability"] and scored.count() == 400
+    assert reports[0] == reports[1]
