@@ -112,12 +112,13 @@ def without_lines(text: pa.Array, dropped: pa.Array) -> pa.Array:
 
 
 def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
-                      batches: int = BATCHES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                      batches: int = BATCHES, id_col: str = "doc_id", text_col: str = "text",
+                      lines_col: str = "n_lines", dropped_col: str = "n_dropped") -> DataFrame:
     """Drop lines found in at least `min_documents` documents, except from the one with the largest id.
 
     Ids are numbers. Returns every row of `docs` with all its columns, the text
-    replaced by what is left, and `n_lines` (before) and `n_dropped`; columns of
-    these two names are replaced. A null or empty text is one empty line and
+    replaced by what is left, and two counts of lines: all of them before (`lines_col`) and
+    the dropped ones (`dropped_col`); columns of these two names are replaced. A null or empty text is one empty line and
     comes back empty. Rows repeated under one id count as one document and lose
     the same lines; a row without an id is not counted and loses nothing.
     """
@@ -133,14 +134,16 @@ def drop_common_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents
         upper = cut
     dropped = (lines.join(runs.common(), ["low", "high"]).where("doc <> keeper")
                .groupBy(F.col("doc").alias("dropped_doc")).agg(F.collect_set("line").alias("dropped_lines")))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    # Dropped lines grow with the corpus, so texts are always dealt by id to meet them.
+    # Dropped lines grow with the corpus, so texts are always dealt by id to meet them. The
+    # documents' own columns travel as one, so their names can't clash.
     dropped = stored(dropped).hint("merge")
-    return docs.select(*kept).join(dropped, F.col(id_col) == F.col("dropped_doc"), "left").select(
-        *(without_lines(text, F.col("dropped_lines")).alias(c) if c == text_col else F.col(c) for c in kept),
-        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("bigint").alias("n_lines"),
-        F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("bigint").alias("n_dropped"))
+    rows = docs.select(F.struct("*").alias("row"))
+    whole = F.coalesce(F.col("row")[text_col], F.lit(""))
+    return rows.join(dropped, F.col("row")[id_col] == F.col("dropped_doc"), "left").select(
+        *(without_lines(whole, F.col("dropped_lines")).alias(c) if c == text_col else F.col("row")[c].alias(c)
+          for c in docs.columns if c not in (lines_col, dropped_col)),
+        (F.length(whole) - F.length(F.replace(whole, F.lit("\n"), F.lit(""))) + 1).cast("bigint").alias(lines_col),
+        F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("bigint").alias(dropped_col))
 
 
 def documents_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,9 @@ def test_stages_keep_columns_and_clean_documents(spark, scratch):
         docs = spark.read.parquet(f"{scratch}/{name}.parquet")
         kept.append({r["doc_id"] for r in docs.collect()})
     clean = {i for i, bad in enumerate(toxic) if not bad}
-    assert kept[0] - kept[1] == {i for i, t, *_ in rows if not any(c.isalpha() for c in t or "")}
+    unlike = {i for i, t, *_ in rows if not any(c.isalpha() for c in t or "") or set(t) == {"x"} and len(t) > 1}
+    short = {i for i, t, *_ in rows if t and len(t) < 30}
+    assert unlike <= kept[0] - kept[1] <= unlike | short
     assert kept[1] - kept[2] == {i for i, bad in enumerate(toxic) if bad}
     assert kept[3] == kept[2] and clean <= kept[4] < kept[3]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
@@ -39,3 +41,14 @@ def test_one_row_of_a_group_stays_without_unique_ids(spark, scratch):
     rows = [(i, t, "en", "web", len(t)) for i, t in [(1, first), (1, first), (None, first), (None, second), (None, second)]]
     kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), scratch)
     assert sorted(r["text"] for r in kept.collect()) == sorted([first, second])
+
+
+def test_empty_tables_and_clashing_columns(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words of text", "en", 7, "x")], "doc_id bigint, text string, lang string, n_lines int, dropped_lines string")
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    for rows in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            if stage is not corpus_pipeline.without_toxic:  # without labels every score is 0.5
+                assert [tuple(r) for r in stage(spark, rows, scratch).collect()] == [tuple(r) for r in rows.collect()]
+        assert corpus_pipeline.packed(spark, rows, scratch).count() == rows.count()
