@@ -18,15 +18,20 @@ from cardiolens.llm.toxicity import score_toxicity, train_toxicity
 from cardiolens.sources.tables import read_table
 
 
+#: Noise of random letters stays below this cosine with every language; ordinary texts, short ones too, lie above it.
+MIN_LANGUAGE_SCORE = 0.14
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Rows as one column next to their text, so that an operator carries them along as ids."""
     return docs.select(F.struct("*").alias("row"), "text")
 
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told. Texts that are null or have no letter go."""
+    """Documents in one of the languages that the table names. Texts that are null, have no
+    letter, or are like none of these languages go; without any named language, all go."""
     found = identify_language(_whole_rows(docs), language_prototypes(docs), id_col="row")
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +42,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that another document keeps."""
-    kept = drop_common_lines(docs).select(docs.columns)
+    kept = drop_common_lines(docs, lines_col="_lines", dropped_col="_dropped").select(docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 
