@@ -297,6 +297,10 @@ def find_personal_data(docs: DataFrame, model: SkipChain, min_probability: float
     return map_texts(docs, "spans array<struct<kind: string, start: bigint, end: bigint, by_pattern: boolean>>", compute, id_col, text_col)
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -306,5 +310,5 @@ def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = find_personal_data(docs, train_personal_data(docs))
     base = F.filter("spans", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    counts = [_count(base, kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Personal data, against the plain patterns and exhaustive sums. All names and numbers are made up for the tests."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -68,3 +69,13 @@ def test_no_documents(spark):
     untaught = pii.train_personal_data(df.limit(0))
     assert pii.find_personal_data(df.limit(0), untaught).count() == 0
     assert all(s["by_pattern"] for r in pii.find_personal_data(df, untaught).collect() for s in r["spans"])
+
+
+def test_counts_and_digests_of_a_table(spark, scratch):
+    df, rows = documents(spark, ["call +1 (415) 555-2671 or a.b@mail.example.com, a@b.example", None, "10.0.0.1"])
+    df.write.parquet(f"{scratch}/documents.parquet")
+    for row in pii.documents_personal_data(spark, scratch).collect():
+        own = plain_spans(next(t for i, t, *_ in rows if i == row["doc_id"]) or "")
+        assert [row[f"n_{kind}"] for kind in pii.KINDS] == [sum(k == i for k, *_ in own) for i in range(4)]
+        listed = ",".join(f"{pii.KINDS[k]}:{a}:{b}" for k, a, b in own)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and row["spans"].startswith(listed[:5])
