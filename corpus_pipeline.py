@@ -18,8 +18,8 @@ from cardiolens.llm.toxicity import score_toxicity, train_toxicity
 from cardiolens.sources.tables import read_table
 
 
-#: Noise of random letters stays below this cosine with every language; ordinary texts, short ones too, lie above it.
-MIN_LANGUAGE_SCORE = 0.14
+#: Most noise of random letters stays below this cosine with every language; ordinary texts, short ones too, lie above it.
+MIN_LANGUAGE_SCORE = 0.1
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
