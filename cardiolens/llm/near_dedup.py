@@ -9,9 +9,9 @@ This joins most of a group without comparing its pairs.
 
 Where several components are left in a bucket, rare shingles settle the rest. The
 smaller a partner is, the more of a document's shingles it may lack; if it may lack
-k, it has one of the k + 1 rarest. Each of these shingles thus leads to partners up to a
-certain size only, and the many copies of a large group are never compared with each
-other. A document with more shingles of its own than any partner may lack drops out.
+k, it has one of the k + 1 rarest. This holds for both documents of a link, so only
+those that share a shingle which is rare enough in both are compared, and the many
+copies of a large group are not. A document with more shingles of its own than any partner may lack drops out.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -173,22 +173,22 @@ def _rare_shingle_pairs(members: DataFrame, sets: DataFrame, percent: int, store
     alone = counts.where("times = 1").groupBy("doc").agg(F.count("*").alias("alone"))
     waiting = store(waiting.join(alone, "doc", "left").withColumn("alone", F.coalesce("alone", F.lit(0))).where("alone <= spare"))
 
-    # The largest partner that has to have one of a document's rarest shingles up to this one.
+    # All documents rank shingles alike, so the first one that two linked documents share is among the rarest of both.
+    # `reach` is the largest partner with which a document may have nothing in common before this shingle.
     rarest = Window.partitionBy("doc").orderBy("times", "shingle")
     reach = (F.col("n_shingles") + 1 - F.col("place")) * (100 + percent) / percent - F.col("n_shingles")
-    rare = (held.join(waiting.where("apart"), "doc").join(counts.where("times > 1").select("shingle", "times"), "shingle")
-            .withColumn("place", F.col("alone") + F.row_number().over(rarest)).withColumn("reach", F.floor(reach + 1e-6))
-            .where(100 * F.col("reach") >= percent * F.col("n_shingles")))
-    rare = store(rare.select("shingle", "reach", F.col("doc").alias("a"), F.col("n_shingles").alias("a_size"),
-                             F.col("component").alias("a_component"), (F.col("n_shingles") - F.col("alone")).alias("a_common")))
-    met = store(held.join(store(rare.select("shingle").distinct()), "shingle", "left_semi").join(waiting, "doc").select(
-        "shingle", "n_shingles", F.col("doc").alias("b"), "component", (F.col("n_shingles") - F.col("alone")).alias("common")))
-    fitting = (F.col("n_shingles") <= F.col("reach")) & (
-        100 * F.least("a_size", "n_shingles") >= percent * F.greatest("a_size", "n_shingles"))
-    sized = store(rare.join(met.select("shingle", "n_shingles").distinct(), "shingle").where(fitting))
-    enough = (100 + percent) * F.least("a_common", "common") >= percent * (F.col("a_size") + F.col("n_shingles"))
-    return sized.join(met, ["shingle", "n_shingles"]).where(enough & (F.col("component") != F.col("a_component"))).select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    rare = store(held.join(waiting, "doc").join(counts.where("times > 1").select("shingle", "times"), "shingle")
+                 .withColumn("place", F.col("alone") + F.row_number().over(rarest)).withColumn("reach", F.floor(reach + 1e-6))
+                 .where(100 * F.col("reach") >= percent * F.col("n_shingles"))
+                 .select("shingle", "reach", "doc", "n_shingles", "component", "apart", (F.col("n_shingles") - F.col("alone")).alias("common")))
+    one = rare.where("apart").select("shingle", *(F.col(c).alias(f"a_{c}") for c in rare.columns[1:]))
+    fitting = (F.col("n_shingles") <= F.col("a_reach")) & (F.col("a_n_shingles") <= F.col("reach"))
+    sized = store(one.join(rare.select("shingle", "n_shingles", "reach").distinct(), "shingle").where(fitting))
+    enough = (100 + percent) * F.least("a_common", "common") >= percent * (F.col("a_n_shingles") + F.col("n_shingles"))
+    once = ~F.col("apart") | (F.col("a_doc") > F.col("doc"))
+    return sized.join(rare, ["shingle", "n_shingles", "reach"]).where(
+        enough & once & (F.col("component") != F.col("a_component"))).select(
+        F.greatest("a_doc", "doc").alias("a"), F.least("a_doc", "doc").alias("b")).distinct()
 
 
 def _linked_groups(docs: DataFrame, classes: DataFrame, words: int, percent: int, centres: int, id_col: str,
