@@ -88,31 +88,12 @@ def _scores(bias: float, weights: np.ndarray, vectors: np.ndarray, owner: np.nda
     return bias + np.bincount(owner, weights[rows], n) + ((total**2).sum(axis=1) - squares) / 2, total
 
 
-def fit_machine(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, passes: int = 12, batch: int = 64,
-                rate: float = 0.1, decay: float = 1e-4, min_docs: int = 4, min_deviations: float = 3.0,
-                seed: int = 5) -> FactorizationMachine:
-    """Fit by AdaGrad on logistic loss.
-
-    A term is learned if it occurs in at least `min_docs` of the documents and
-    its share of positive ones is at least `min_deviations` standard deviations
-    from that of all documents; the thousands of ordinary words in a long text
-    would otherwise drown the few that matter. Without documents, every score
-    is 0.5."""
-    rng, slot = np.random.default_rng(seed), np.full(1 << TERM_BITS, -1, np.int32)
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    found, positive = np.zeros((2, 1 << TERM_BITS), np.int32)
-    for own, label in zip(terms, labels):  # a text's terms are distinct
-        found[own] += 1
-        if label:
-            positive[own] += 1
-    deviations = (positive - share * found) / np.sqrt(np.maximum(found, 1) * share * (1 - share))
-    learned = np.flatnonzero((found >= min_docs) & (np.abs(deviations) >= min_deviations))
-    slot[learned] = np.arange(len(learned))
-    bias = float(np.log(share / (1 - share)))
-    # Column 0 is the weight, the others the vector.
-    table = np.column_stack([np.zeros(len(learned)), rng.normal(0, 0.01, (len(learned), factors))])
+def _descend(rows: list[np.ndarray], labels: np.ndarray, bias: float, size: int, factors: int, passes: int, batch: int,
+             rate: float, decay: float, seed: int) -> np.ndarray:
+    """Weight (column 0) and vector of `size` terms, fitted by AdaGrad on logistic loss."""
+    rng = np.random.default_rng(seed)
+    table = np.column_stack([np.zeros(size), rng.normal(0, 0.01, (size, factors))])
     seen = np.full(table.shape, 1e-3)
-    rows = [own[own >= 0] for own in (slot[t] for t in terms)]
     for _ in range(passes):
         order = rng.permutation(len(rows))
         for start in range(0, len(order), batch):
@@ -127,6 +108,78 @@ def fit_machine(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, p
             slope = slope / len(chosen) + decay * table[touched]
             seen[touched] += slope**2
             table[touched] -= rate * slope / np.sqrt(seen[touched])
+    return table
+
+
+def _telling_in_pairs(rows: list[np.ndarray], errors: np.ndarray, size: int, deviations: float, signs: int = 32,
+                      min_texts: int = 30, seed: int = 7) -> np.ndarray:
+    """Whether each of `size` terms tells, together with some other term, what a model got wrong.
+
+    Every text gets the sums of random signs of its terms. If errors in the texts of
+    one term depend on another term, they go along with that term's signs. The sum
+    over the term's texts is then larger than its spread by chance, without any pair being counted.
+    What all texts have in common, an average error, tells nothing and is taken off.
+    Terms of fewer than `min_texts` texts are left out, as these share too many ordinary words by chance."""
+    errors = errors - errors.mean() if len(errors) else errors
+    sign = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (size, signs))
+    texts = np.bincount(np.concatenate([np.zeros(0, np.int64), *rows]).astype(np.int64), minlength=size)
+    found, expected = np.zeros((size, signs)), np.zeros(size)
+    for own, error in zip(rows, errors):
+        if len(own) > 1:
+            other = sign[own].sum(axis=0, dtype=np.int32) - sign[own]
+            found[own] += error / np.sqrt(len(own) - 1) * other
+            expected[own] += error**2
+    ratio = (found**2).mean(axis=1) / np.maximum(expected, 1e-9)
+    return (texts >= min_texts) & (ratio > 1 + deviations * np.sqrt(2 / signs))
+
+
+def fit_machine(terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, passes: int = 12, batch: int = 64,
+                rate: float = 0.1, decay: float = 1e-4, min_docs: int = 4, min_deviations: float = 3.0,
+                open_error: float = 0.1, min_open: float = 0.2, pair_deviations: float = 6.0, max_wrong: float = 0.5,
+                seed: int = 5) -> FactorizationMachine:
+    """Fit the machine to texts given by their distinct terms.
+
+    A term is learned if it occurs in at least `min_docs` of the documents and
+    its share of positive ones is at least `min_deviations` standard deviations
+    from that of all documents; the thousands of ordinary words in a long text
+    would otherwise drown the few that matter. Texts on which this model errs by more
+    than `open_error`, if they are more than `min_open` of the number of positive ones, then show
+    which terms may matter only next to others. They are learned
+    too if fewer than `max_wrong` of the wrong decisions on a fifth of the texts, left
+    out of all this, remain: each further term also adds noise.
+    Without documents, every score is 0.5."""
+    slot = np.full(1 << TERM_BITS, -1, np.int32)
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    found, positive = np.zeros((2, 1 << TERM_BITS), np.int32)
+    for own, label in zip(terms, labels):  # a text's terms are distinct
+        found[own] += 1
+        if label:
+            positive[own] += 1
+    bias = float(np.log(share / (1 - share)))
+
+    def fitted(learned: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The table of `learned` terms, fitted to the chosen texts, and the errors on all texts."""
+        slot[:] = -1
+        slot[learned] = np.arange(len(learned))
+        rows = [own[own >= 0] for own in (slot[t] for t in terms)]
+        table = _descend([rows[i] for i in chosen], labels[chosen], bias, len(learned), factors, passes, batch, rate, decay, seed)
+        score = [_scores(bias, table[:, 0], table[:, 1:], np.zeros(len(own), int), own, 1)[0][0] for own in rows]
+        return table, labels - _sigmoid(np.array(score))
+
+    deviations = (positive - share * found) / np.sqrt(np.maximum(found, 1) * share * (1 - share))
+    learned = np.flatnonzero((found >= min_docs) & (np.abs(deviations) >= min_deviations))
+    every = np.arange(len(terms))
+    test = every % 5 == 0
+    table, errors = fitted(learned, every)
+    undecided = np.flatnonzero((np.abs(errors) > open_error) & ~test)
+    if len(undecided) > min_open * labels.sum():
+        frequent = np.flatnonzero(found >= min_docs)
+        place = np.full(1 << TERM_BITS, -1, np.int32)
+        place[frequent] = np.arange(len(frequent))
+        left = [own[own >= 0] for own in (place[terms[i]] for i in undecided)]
+        more = np.union1d(learned, frequent[_telling_in_pairs(left, errors[undecided], len(frequent), pair_deviations)])
+        wrong = [np.count_nonzero((labels - fitted(t, every[~test])[1] >= THRESHOLD)[test] != labels[test]) for t in (learned, more)]
+        table, _ = fitted(more if wrong[1] < max_wrong * wrong[0] else learned, every)
     return FactorizationMachine(bias, slot, table[:, 0].astype(np.float32), table[:, 1:].astype(np.float32))
 
 

@@ -1,10 +1,12 @@
 """Learned models, measured on documents they have not seen, and on odd rows."""
 
+import math
 import random
 
 import numpy as np
 
 from cardiolens.llm import language, quality, toxicity
+from cardiolens.llm.textblocks import text_blocks
 from tests.llm.samples import documents, odd_texts, sentence
 
 LETTERS = {"xa": "aeioulmnr", "xb": "kztpskvygo", "xc": "абвгдеи"}
@@ -67,6 +69,40 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert {r["score"] for r in toxicity.score_toxicity(df, untaught).collect()} == {0.5}
 
 
+def machine_terms(texts):
+    """The distinct terms of each text."""
+    return [np.unique(toxicity.hashed_terms(block)[1]) for text in texts for block in text_blocks([text])]
+
+
+def test_toxicity_learns_terms_that_tell_only_in_pairs():
+    """Made-up terms: texts are toxic if both or neither of two words are there, so neither shifts the average alone."""
+    rng = random.Random(6)
+    texts, labels = [], []
+    for i in range(1600):
+        words = sentence(rng, 30).split(" ") + [w for w, there in (("grolk", i & 1), ("vennish", i & 2)) if there]
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+        labels.append(i % 4 in (0, 3))
+    machine = toxicity.fit_machine(machine_terms(texts[:1200]), np.array(labels[:1200], float))
+    score = np.concatenate([machine.probability(block) for block in text_blocks(texts[1200:])])
+    assert np.mean((score >= 0.5) == labels[1200:]) > 0.95
+
+
+def test_toxicity_equals_the_sum_over_all_pairs():
+    rng = random.Random(7)
+    texts = ["", *(sentence(rng, rng.randint(1, 40), "abc") for _ in range(200))]
+    machine = toxicity.fit_machine(machine_terms(texts), np.array([i % 2 for i in range(len(texts))], float), min_deviations=0.5)
+    assert len(machine.weights) > 20
+    found = np.concatenate([machine.probability(block) for block in text_blocks(texts)])
+    for terms, score in zip([[], *machine_terms(texts[1:])], found):
+        rows = [machine.slot[t] for t in terms if machine.slot[t] >= 0]
+        plain = machine.bias + sum(float(machine.weights[r]) for r in rows)
+        for i, a in enumerate(rows):
+            for b in rows[:i]:
+                plain += sum(float(x) * float(y) for x, y in zip(machine.vectors[a], machine.vectors[b]))
+        assert abs(score - 1 / (1 + math.exp(-plain))) < 1e-4
+
+
 def test_repeated_documents_count_once(spark):
     rng = random.Random(4)
     rows = [(i, sentence(rng, 20) + " grolk" * (i % 2)) for i in range(60)]
