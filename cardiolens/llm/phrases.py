@@ -7,7 +7,7 @@ less had reached the threshold, for one full cycle of shards. Several lengths ar
 thus counted in the same scan. It ends when a full cycle has added nothing.
 
 Scans count 64-bit hashes. Which of them are frequent so far is kept as a bit map of
-fixed size, one per scan, and the maps of this scan and of the one a cycle ago tell
+fixed size, one per scan and without the longest phrases, and the maps of this scan and of the one a cycle ago tell
 whether a phrase is to be counted now. Hashes that share a bit or a value only add
 phrases to a last scan, which counts the frequent ones by their text.
 """
@@ -76,7 +76,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
 
 
 def _bit_map(counts: DataFrame, min_count: int) -> np.ndarray:
-    """The map of frequent phrases, put together from pieces of 4 KB."""
+    """The map of the frequent phrases in `counts`, put together from pieces of 4 KB."""
     place = F.col("key").bitwiseAND(F.lit((1 << _MAP_BITS) - 1))
     pieces = (counts.where(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(place + 1).alias("piece"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")))
@@ -88,28 +88,29 @@ def _bit_map(counts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def _count_scan(texts: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, first_cycle: bool, longest: int) -> DataFrame:
-    """Hashes and numbers of the phrases that are to be counted in this scan."""
+    """Hashes and numbers of the phrases that are to be counted in this scan, and whether they can be part of longer ones."""
     maps = texts.sparkSession.sparkContext.broadcast((now, cycle_ago))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, earlier = maps.value
         for _, blocks in _blocks(batches):
-            keys = [np.zeros(0, np.uint64)]
+            keys: dict[bool, list[np.ndarray]] = {True: [np.zeros(0, np.uint64)], False: [np.zeros(0, np.uint64)]}
             for block, salts in blocks:
                 _, _, phrases = _phrase_hashes(block, salts, longest)
                 if first_cycle:
-                    keys.append(phrases[0][0])
-                for (parts, _), (hashes, whole) in zip(phrases, phrases[1:]):
+                    keys[longest > 1].append(phrases[0][0])
+                for length, ((parts, _), (hashes, whole)) in enumerate(zip(phrases, phrases[1:]), 2):
                     both = _marked(frequent, parts)
                     at = np.flatnonzero(both[:-1] & both[1:] & whole) if len(hashes) else np.zeros(0, np.int64)
                     if not len(at):
                         break
                     counted_before = _marked(earlier, parts[at]) & _marked(earlier, parts[at + 1])
-                    keys.append(hashes[at[~counted_before]])
-            found, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n})
+                    keys[length < longest].append(hashes[at[~counted_before]])
+            for part, own in keys.items():
+                found, n = np.unique(np.concatenate(own), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n, "part": np.full(len(n), part)})
 
-    return texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "key bigint, n bigint, part boolean").groupBy("key").agg(F.sum("n").alias("n"), F.max("part").alias("part"))
 
 
 def _frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: int) -> np.ndarray:
@@ -121,15 +122,16 @@ def _frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: in
         while True:
             cycle_ago = maps[scan - shards] if scan >= shards else maps[0]
             if scan >= shards and (maps[scan] == cycle_ago).all():
-                return maps[scan]
+                return _bit_map(counts, min_count)
             new = _count_scan(texts.where(shard == scan % shards), maps[scan], cycle_ago, scan < shards, longest)
             new = new.withColumn("since", F.lit(scan))
-            total = new if counts is None else counts.union(new).groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
+            total = new if counts is None else counts.union(new).groupBy("key").agg(
+                F.sum("n").alias("n"), F.max("part").alias("part"), F.min("since").alias("since"))
             # A phrase that is still rare a full cycle after it was first counted stays rare.
             last, counts = counts, store(total.where((F.col("n") >= min_count) | (F.col("since") > scan + 1 - shards)))
             if last is not None:
                 store.drop(last)
-            maps.append(_bit_map(counts, min_count))
+            maps.append(_bit_map(counts.where("part"), min_count))
             scan += 1
 
 
