@@ -6,7 +6,7 @@ longer phrase is counted from the scan on at whose start both phrases of one wor
 less had reached the threshold, for one full cycle of shards. Several lengths are
 thus counted in the same scan. It ends when a full cycle has added nothing.
 
-Scans count 64-bit hashes. Which of them are frequent so far is kept as a bit map of
+Texts are cut into words and hashed once; scans count 64-bit hashes. Which of them are frequent so far is kept as a bit map of
 fixed size, one per scan and without the longest phrases, and the maps of this scan and of the one a cycle ago tell
 whether a phrase is to be counted now. Hashes that share a bit or a value only add
 phrases to a last scan, which counts the frequent ones by their text.
@@ -34,27 +34,41 @@ COVERED_PERCENT = 80
 TOP = 2000
 #: Bits of the map of frequent phrases: 8 MB.
 _MAP_BITS = 26
+#: Hashed words that a task counts at once: 2 million.
+_STREAM_BYTES = 1 << 24
+#: Phrases that a task names before it passes them on.
+_NAMES_HELD = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PIECE_ENDS = np.array([ord(c) for c in ".,;:!?\n\x0b\x0c\r"], np.uint32)
 
 
-def _phrase_hashes(block: TextBlock, salts: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Starts and ends of a block's words; and for each length the hash of the phrase that
-    starts at each word, and whether it lies within one piece. `salts` keep languages apart."""
+def _words(block: TextBlock, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends, number of the piece and hash of each word of a block. `salts` keep languages apart."""
     codes = np.where((block.codes - np.uint32(65)) < 26, block.codes + np.uint32(32), block.codes)
     ends_piece = np.isin(codes, _PIECE_ENDS)
     inside = np.concatenate([[False], ~(ends_piece | (codes == 32) | (codes == 9))])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    words = mix(span_hashes(codes, starts, ends) ^ salts[block.owner(starts)])
-    piece = np.cumsum(ends_piece, dtype=np.int32)[starts]
-    out = [(words, np.ones(len(words), bool))]
-    for length in range(2, longest + 1):
-        before, _ = out[-1]
-        out.append((mix(before[:-1] * _STEP + words[length - 1:]), piece[:len(piece) - length + 1] == piece[length - 1:]))
-        if len(words) < length:
-            out[-1] = (np.zeros(0, np.uint64), np.zeros(0, bool))
-    return starts, ends, out
+    words = mix(span_hashes(codes, starts, ends) ^ salts[block.owner(starts)])  # never 0 below: it ends a piece in a stream
+    return starts, ends, np.cumsum(ends_piece, dtype=np.int32)[starts], np.maximum(words, np.uint64(1))
+
+
+def _longer(parts: np.ndarray, words: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
+    """Hashes of the phrases of `length` words that start at the words `at`, from those of one word less."""
+    return np.maximum(mix(parts[at] * _STEP + words[at + (length - 1)]), np.uint64(1))
+
+
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text as the hashes of its words, with a 0 at the end of each piece."""
+    for _, blocks in _blocks(batches):
+        for block, salts in blocks:
+            starts, _, piece, words = _words(block, salts)
+            last = np.append(piece[1:] != piece[:-1], True)[:len(words)]
+            before = np.concatenate([[0], np.cumsum(last)])
+            stream = np.insert(words, np.flatnonzero(last) + 1, 0)
+            first = np.append(np.searchsorted(starts, block.starts), len(words))
+            cuts = (first + before[first]).tolist()
+            yield pa.RecordBatch.from_pydict({"words": pa.array([stream[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -87,45 +101,48 @@ def _bit_map(counts: DataFrame, min_count: int) -> np.ndarray:
     return out
 
 
-def _count_scan(texts: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, first_cycle: bool, longest: int) -> DataFrame:
-    """Hashes and numbers of the phrases that are to be counted in this scan, and whether they can be part of longer ones."""
-    maps = texts.sparkSession.sparkContext.broadcast((now, cycle_ago))
+def _count_scan(streams: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, first_cycle: bool, longest: int) -> DataFrame:
+    """Hashes of the phrases that are to be counted in this scan, their numbers in a few megabytes of text each, and whether they can be part of longer ones."""
+    maps = streams.sparkSession.sparkContext.broadcast((now, cycle_ago))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, earlier = maps.value
-        for _, blocks in _blocks(batches):
+        for batch in text_batches(batches, _STREAM_BYTES):
+            words = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64)
             keys: dict[bool, list[np.ndarray]] = {True: [np.zeros(0, np.uint64)], False: [np.zeros(0, np.uint64)]}
-            for block, salts in blocks:
-                _, _, phrases = _phrase_hashes(block, salts, longest)
-                if first_cycle:
-                    keys[longest > 1].append(phrases[0][0])
-                for length, ((parts, _), (hashes, whole)) in enumerate(zip(phrases, phrases[1:]), 2):
-                    both = _marked(frequent, parts)
-                    at = np.flatnonzero(both[:-1] & both[1:] & whole) if len(hashes) else np.zeros(0, np.int64)
-                    if not len(at):
-                        break
-                    counted_before = _marked(earlier, parts[at]) & _marked(earlier, parts[at + 1])
-                    keys[length < longest].append(hashes[at[~counted_before]])
+            if first_cycle:
+                keys[longest > 1].append(words[words > 0])
+            parts, live, known = words, _marked(frequent, words) & (words > 0), _marked(earlier, words) & (words > 0)
+            for length in range(2, longest + 1):
+                at = np.flatnonzero(live[:-1] & live[1:])  # both parts are frequent, so no piece ends between them
+                if not len(at):
+                    break
+                hashes = _longer(parts, words, length, at)
+                counted_before = known[at] & known[at + 1]  # the scan a cycle ago saw this same condition
+                keys[length < longest].append(hashes[~counted_before])
+                parts, live, known = np.zeros_like(words), np.zeros(len(words), bool), np.zeros(len(words), bool)
+                parts[at], live[at], known[at] = hashes, _marked(frequent, hashes), counted_before & _marked(earlier, hashes)
             for part, own in keys.items():
                 found, n = np.unique(np.concatenate(own), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n, "part": np.full(len(n), part)})
 
-    return texts.mapInArrow(count, "key bigint, n bigint, part boolean").groupBy("key").agg(F.sum("n").alias("n"), F.max("part").alias("part"))
+    return streams.mapInArrow(count, "key bigint, n bigint, part boolean")
 
 
 def _frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: int) -> np.ndarray:
     """The map of all phrases that occur at least `min_count` times, by dynamic itemset counting."""
-    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
     maps, scan = [np.zeros((1 << _MAP_BITS) // 8, np.uint8)], 0
     with PassingTables(texts.sparkSession) as store:
+        streams = texts.mapInArrow(_streams, "words binary")  # texts are cut into words and hashed once, not in every scan
+        streams = store(streams.select(F.pmod(F.xxhash64("words"), F.lit(shards)).alias("shard"), "words"))
         counts = None
         while True:
             cycle_ago = maps[scan - shards] if scan >= shards else maps[0]
             if scan >= shards and (maps[scan] == cycle_ago).all():
                 return _bit_map(counts, min_count)
-            new = _count_scan(texts.where(shard == scan % shards), maps[scan], cycle_ago, scan < shards, longest)
+            new = _count_scan(streams.where(F.col("shard") == scan % shards), maps[scan], cycle_ago, scan < shards, longest)
             new = new.withColumn("since", F.lit(scan))
-            total = new if counts is None else counts.union(new).groupBy("key").agg(
+            total = (new if counts is None else counts.unionByName(new)).groupBy("key").agg(
                 F.sum("n").alias("n"), F.max("part").alias("part"), F.min("since").alias("since"))
             # A phrase that is still rare a full cycle after it was first counted stays rare.
             last, counts = counts, store(total.where((F.col("n") >= min_count) | (F.col("since") > scan + 1 - shards)))
@@ -135,6 +152,31 @@ def _frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: in
             scan += 1
 
 
+class _Names:
+    """Numbers of phrases by hash. A phrase is put into words only when it is first seen."""
+
+    def __init__(self) -> None:
+        self.known, self.slot = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # in order of the hashes
+        self.n = np.zeros(0, np.int64)
+        self.names: list[tuple[str, str]] = []
+
+    def count(self, hashes: np.ndarray, at: np.ndarray) -> list[int]:
+        """Count phrases, and return a place of each new one. Their names are to be added in this order."""
+        found, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        place = np.searchsorted(self.known, found)
+        old = np.append(self.known, np.uint64(0))[place] == found  # no phrase has the hash 0
+        self.n[self.slot[place[old]]] += n[old]
+        slots = np.arange(len(self.n), len(self.n) + int((~old).sum()))
+        self.known, self.slot = np.insert(self.known, place[~old], found[~old]), np.insert(self.slot, place[~old], slots)
+        self.n = np.concatenate([self.n, n[~old]])
+        return at[first[~old]].tolist()
+
+
+def _named(names: list[tuple[str, str]], n: np.ndarray | list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"lang": pa.array([lang for lang, _ in names], pa.string()),
+                                       "phrase": pa.array([phrase for _, phrase in names], pa.string()), "n": pa.array(n, pa.int64())})
+
+
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, shards: int = SHARDS,
                   text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Exact counts of all phrases of 1 to `longest` words that occur at least `min_count` times in their language.
@@ -145,25 +187,34 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MA
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_phrases(texts, min_count, longest, shards))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = _Names()
         for langs, blocks in _blocks(batches):
-            found: dict[tuple[str, str], int] = {}
+            totals: dict[str, int] = {}
             for block, salts in blocks:
-                starts, ends, phrases = _phrase_hashes(block, salts, longest)
-                own, owner = langs[block.first:block.first + len(block)], block.owner(starts)
-                for lang, words in zip(own, np.bincount(owner, minlength=len(block)).tolist()):
-                    found[lang, ""] = found.get((lang, ""), 0) + words
+                own = langs[block.first:block.first + len(block)]
+                starts, ends, piece, words = _words(block, salts)
+                owner = block.owner(starts)
+                for lang, n in zip(own, np.bincount(owner, minlength=len(block)).tolist()):
+                    totals[lang] = totals.get(lang, 0) + n
                 text = block.text.encode().lower().decode()  # bytes lower only A-Z
-                for length, (hashes, whole) in enumerate(phrases, 1):
-                    at = np.flatnonzero(whole & _marked(frequent.value, hashes))
-                    _, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    spans = zip(*(part[at + k].tolist() for k in range(length) for part in (starts, ends)))
-                    for i, span, times in zip(owner[at].tolist(), spans, n.tolist()):
-                        key = own[i], " ".join([text[a:b] for a, b in zip(span[::2], span[1::2])])
-                        found[key] = found.get(key, 0) + times
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([k[0] for k in found], pa.string()),
-                                              "phrase": pa.array([k[1] for k in found], pa.string()),
-                                              "n": pa.array(list(found.values()), pa.int64())})
+                parts, at = words, np.flatnonzero(_marked(frequent.value, words))
+                for length in range(1, longest + 1):
+                    if length > 1:
+                        at = np.flatnonzero(live[:-1] & live[1:] & (piece[:-1] == piece[1:]))
+                        hashes = _longer(parts, words, length, at)
+                        at, hashes = (x[_marked(frequent.value, hashes)] for x in (at, hashes))
+                        parts = np.zeros_like(words)
+                        parts[at] = hashes
+                    live = np.zeros(len(words), bool)
+                    live[at] = True
+                    for first in names.count(parts[at], at):
+                        spans = zip(starts[first:first + length].tolist(), ends[first:first + length].tolist())
+                        names.names.append((own[owner[first]], " ".join([text[a:b] for a, b in spans])))
+            yield _named([(lang, "") for lang in totals], list(totals.values()))
+            if len(names.known) > _NAMES_HELD:
+                yield _named(names.names, names.n)
+                names = _Names()
+        yield _named(names.names, names.n)
 
     counts = texts.mapInArrow(name, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))

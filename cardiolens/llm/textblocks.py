@@ -179,17 +179,17 @@ def _arrow(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the texts in its second column take about `PART_BYTES` at most."""
+def _parts(batch: pa.RecordBatch, part_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts in its second column take about `part_bytes` at most."""
     sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // part_bytes)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
         yield batch.slice(start, end - start)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch], part_bytes: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes of text, which is their second column."""
-    return (part for whole in batches for part in _parts(whole))
+    return (part for whole in batches for part in _parts(whole, part_bytes))
 
 
 def map_texts(docs: DataFrame, columns: str, compute: Callable[[list], dict[str, object]],
