@@ -6,10 +6,11 @@ longer phrase is counted from the scan on at whose start both phrases of one wor
 less had reached the threshold, for one full cycle of shards. Several lengths are
 thus counted in the same scan. It ends when a full cycle has added nothing.
 
-Texts are cut into words and hashed once; scans count 64-bit hashes. Which of them are frequent so far is kept as a bit map of
-fixed size, one per scan and without the longest phrases, and the maps of this scan and of the one a cycle ago tell
-whether a phrase is to be counted now. Hashes that share a bit or a value only add
-phrases to a last scan, which counts the frequent ones by their text.
+Texts are cut into words and hashed once; scans count 64-bit hashes. Every task sorts the hashes that it
+meets and passes them on in ranges, and each range is added up on its own, so Spark moves a few arrays and not a row for
+each phrase. Which hashes are frequent so far is kept as a bit map, one per scan and without the longest phrases, and the
+maps of this scan and of the one a cycle ago tell whether a phrase is to be counted now. Hashes that share a bit or a
+value only add phrases to a last scan, which counts the frequent ones by their text.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,15 @@ SHARDS = 2
 #: A phrase is dropped if a longer one accounts for so many percent of its occurrences.
 COVERED_PERCENT = 80
 TOP = 2000
-#: Bits of the map of frequent phrases: 8 MB.
-_MAP_BITS = 26
-#: Hashed words that a task counts at once: 2 million.
-_STREAM_BYTES = 1 << 24
+#: The map of frequent phrases has about a bit for each word of the texts, within these powers of two: 128 KB to 32 MB.
+_MAP_BITS = (20, 28)
+#: Hashes are counted in ranges that get a million words each on average, in at least 2 ** 5 of them.
+_RANGE_WORDS, _LEAST_RANGE_BITS = 20, 5
+#: Hashed words that a task counts at once: half a million.
+_STREAM_BYTES = 1 << 22
+#: In place of the scan since which phrases are counted: they are frequent already, or the row holds a bit map instead.
+_FREQUENT, _MAP = -1, -2
+_COUNTS = "range int, since int, part boolean, keys binary, n binary"
 #: Phrases that a task names before it passes them on.
 _NAMES_HELD = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -68,11 +75,12 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stream = np.insert(words, np.flatnonzero(last) + 1, 0)
             first = np.append(np.searchsorted(starts, block.starts), len(words))
             cuts = (first + before[first]).tolist()
-            yield pa.RecordBatch.from_pydict({"words": pa.array([stream[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"words": pa.array([stream[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                                              "size": pa.array(np.diff(cuts), pa.int64())})
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64((1 << _MAP_BITS) - 1)
+    place = hashes >> np.uint64(65 - (8 * len(bits)).bit_length())  # their first bits
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
@@ -89,19 +97,58 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
         yield langs, [(block, own[block.first:block.first + len(block)]) for block in text_blocks(batch.column(1).to_pylist())]
 
 
-def _bit_map(counts: DataFrame, min_count: int) -> np.ndarray:
-    """The map of the frequent phrases in `counts`, put together from pieces of 4 KB."""
-    place = F.col("key").bitwiseAND(F.lit((1 << _MAP_BITS) - 1))
-    pieces = (counts.where(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number(place + 1).alias("piece"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")))
-    out = np.zeros((1 << _MAP_BITS) // 8, np.uint8)
-    for row in pieces.toLocalIterator():  # at most 2048 rows
-        start = (row["piece"] - 1) * 4096
-        out[start:start + 4096] = np.frombuffer(row["bits"], np.uint8)
+def _by_range(keys: np.ndarray, n: np.ndarray, since: int, part: bool, range_bits: int) -> pa.RecordBatch:
+    """Sorted hashes and their numbers, with a row for each range that has any."""
+    ranges = (keys >> np.uint64(64 - range_bits)).astype(np.int32)
+    first = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]])[:len(keys)])
+    offsets = pa.py_buffer((np.append(first, len(keys)) * 8).astype(np.int32))
+    keys, n = (pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(np.ascontiguousarray(x))]) for x in (keys, n))
+    return pa.RecordBatch.from_pydict({"range": ranges[first], "since": np.full(len(first), since, np.int32),
+                                       "part": np.full(len(first), part), "keys": keys, "n": n})
+
+
+def _added_up(counts: DataFrame, min_count: int, oldest: int, range_bits: int, map_bits: int) -> DataFrame:
+    """One sum for each hash, without those that are still rare and counted since before the scan `oldest`.
+
+    Every range also gets its share of two bit maps: of the frequent phrases that can be part of longer ones, and of all.
+    """
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("keys", np.uint64), ("n", np.int64)))
+        sizes = pc.binary_length(table["keys"]).to_numpy() // 8
+        since, part = (np.repeat(table[c].to_numpy(), sizes) for c in ("since", "part"))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        keys, n = keys[first], np.add.reduceat(n[order], first)
+        since, part = np.minimum.reduceat(since[order], first), np.logical_or.reduceat(part[order], first)
+        since[n >= min_count] = _FREQUENT
+        out = []
+        for scan in np.unique(since[(since == _FREQUENT) | (since >= oldest)]).tolist():
+            for longer in (True, False):
+                own = (since == scan) & (part == longer)
+                out.append(_by_range(keys[own], n[own], scan, longer, range_bits))
+        place = (keys >> np.uint64(64 - map_bits)).astype(np.int64) & ((1 << (map_bits - range_bits)) - 1)
+        for longer, own in ((True, (since == _FREQUENT) & part), (False, since == _FREQUENT)):
+            marks = np.zeros(1 << (map_bits - range_bits), bool)
+            marks[place[own]] = True
+            out.append(pa.RecordBatch.from_pydict({
+                "range": table["range"][:1].combine_chunks(), "since": pa.array([_MAP], pa.int32()), "part": [longer],
+                "keys": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary()), "n": pa.array([b""], pa.binary())}))
+        return pa.Table.from_batches(out)
+
+    return counts.groupBy("range").applyInArrow(add_up, _COUNTS)
+
+
+def _bit_map(counts: DataFrame, part: bool, map_bits: int) -> np.ndarray:
+    """The map of the frequent phrases in `counts`, all or those that can be part of longer ones, put together from the ranges."""
+    out = np.zeros((1 << map_bits) // 8, np.uint8)
+    for row in counts.where((F.col("since") == _MAP) & (F.col("part") == part)).select("range", "keys").toLocalIterator():
+        share = np.frombuffer(row["keys"], np.uint8)
+        out[row["range"] * len(share):(row["range"] + 1) * len(share)] = share
     return out
 
 
-def _count_scan(streams: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, first_cycle: bool, longest: int) -> DataFrame:
+def _count_scan(streams: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, scan: int, first_cycle: bool, longest: int, range_bits: int) -> DataFrame:
     """Hashes of the phrases that are to be counted in this scan, their numbers in a few megabytes of text each, and whether they can be part of longer ones."""
     maps = streams.sparkSession.sparkContext.broadcast((now, cycle_ago))
 
@@ -124,31 +171,31 @@ def _count_scan(streams: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, firs
                 parts[at], live[at], known[at] = hashes, _marked(frequent, hashes), counted_before & _marked(earlier, hashes)
             for part, own in keys.items():
                 found, n = np.unique(np.concatenate(own), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n, "part": np.full(len(n), part)})
+                yield _by_range(found, n, scan, part, range_bits)
 
-    return streams.mapInArrow(count, "key bigint, n bigint, part boolean")
+    return streams.select("shard", "words").mapInArrow(count, _COUNTS)
 
 
 def _frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: int) -> np.ndarray:
     """The map of all phrases that occur at least `min_count` times, by dynamic itemset counting."""
-    maps, scan = [np.zeros((1 << _MAP_BITS) // 8, np.uint8)], 0
     with PassingTables(texts.sparkSession) as store:
-        streams = texts.mapInArrow(_streams, "words binary")  # texts are cut into words and hashed once, not in every scan
-        streams = store(streams.select(F.pmod(F.xxhash64("words"), F.lit(shards)).alias("shard"), "words"))
-        counts = None
+        streams = texts.mapInArrow(_streams, "words binary, size bigint")  # texts are cut into words and hashed once, not in every scan
+        streams = store(streams.select(F.pmod(F.xxhash64("words"), F.lit(shards)).alias("shard"), "words", "size"))
+        size_bits = int(streams.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]).bit_length()
+        map_bits = min(max(size_bits, _MAP_BITS[0]), _MAP_BITS[1])
+        range_bits = min(max(size_bits - _RANGE_WORDS, _LEAST_RANGE_BITS), map_bits - 3)
+        maps, scan, counts = [np.zeros((1 << map_bits) // 8, np.uint8)], 0, None  # the maps of the last cycle
         while True:
-            cycle_ago = maps[scan - shards] if scan >= shards else maps[0]
-            if scan >= shards and (maps[scan] == cycle_ago).all():
-                return _bit_map(counts, min_count)
-            new = _count_scan(streams.where(F.col("shard") == scan % shards), maps[scan], cycle_ago, scan < shards, longest)
-            new = new.withColumn("since", F.lit(scan))
-            total = (new if counts is None else counts.unionByName(new)).groupBy("key").agg(
-                F.sum("n").alias("n"), F.max("part").alias("part"), F.min("since").alias("since"))
+            cycle_ago = maps[0] if scan >= shards else np.zeros_like(maps[0])
+            if scan >= shards and (maps[-1] == cycle_ago).all():
+                return _bit_map(counts, False, map_bits)
+            new = _count_scan(streams.where(F.col("shard") == scan % shards), maps[-1], cycle_ago, scan, scan < shards, longest, range_bits)
             # A phrase that is still rare a full cycle after it was first counted stays rare.
-            last, counts = counts, store(total.where((F.col("n") >= min_count) | (F.col("since") > scan + 1 - shards)))
+            last, total = counts, new if counts is None else counts.where(F.col("since") != _MAP).unionByName(new)
+            counts = store(_added_up(total, min_count, scan + 2 - shards, range_bits, map_bits))
             if last is not None:
                 store.drop(last)
-            maps.append(_bit_map(counts.where("part"), min_count))
+            maps = [*maps, _bit_map(counts, True, map_bits)][-shards - 1:]
             scan += 1
 
 

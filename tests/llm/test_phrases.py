@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cardiolens.llm import phrases
@@ -46,6 +47,17 @@ def test_collocations_equal_plain_counts(spark, shards, top):
     assert sorted(map(tuple, found.collect())) == expected(rows, 5, top)
 
 
+def test_scan_passes_on_ranges_not_phrases(spark):
+    """However many phrases a scan meets, Spark moves a row for each range of hashes, and their numbers stay exact."""
+    words = np.repeat(np.arange(1, 5001, dtype=np.uint64) << np.uint64(50), 2)
+    streams = spark.createDataFrame([(0, words.tobytes())], "shard int, words binary").coalesce(1)
+    none = np.zeros(1 << 17, np.uint8)
+    rows = phrases._count_scan(streams, none, none, scan=0, first_cycle=True, longest=4, range_bits=5).collect()
+    assert len(rows) <= 32
+    assert sum(len(r["keys"]) // 8 for r in rows) == 5000
+    assert {n for r in rows for n in np.frombuffer(r["n"], np.int64).tolist()} == {2}
+
+
 def test_no_documents(spark):
     df, _ = documents(spark, ["some words"])
     assert phrases.collocations(df.limit(0)).count() == 0
