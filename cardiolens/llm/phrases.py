@@ -43,8 +43,9 @@ _STREAM_BYTES = 1 << 22
 #: In place of the scan since which phrases are counted: they are frequent already, or the row holds a bit map instead.
 _FREQUENT, _MAP = -1, -2
 _COUNTS = "range int, since int, part boolean, keys binary, n binary"
-#: Phrases that a task names before it passes them on.
-_NAMES_HELD = 500_000
+#: Phrases that a task names before it passes them on, and the bits of their hashes that tell in which range.
+_NAMES_HELD, _NAME_BITS = 500_000, 9
+_NAMED = "range int, lang array<string>, phrase array<string>, n array<bigint>"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PIECE_ENDS = np.array([ord(c) for c in ".,;:!?\n\x0b\x0c\r"], np.uint32)
 
@@ -218,20 +219,22 @@ class _Names:
         self.n = np.concatenate([self.n, n[~old]])
         return at[first[~old]].tolist()
 
+    def by_range(self) -> pa.RecordBatch:
+        return _named([self.names[i] for i in self.slot.tolist()], self.n[self.slot], (self.known >> np.uint64(64 - _NAME_BITS)).astype(np.int32))
 
-def _named(names: list[tuple[str, str]], n: np.ndarray | list[int]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"lang": pa.array([lang for lang, _ in names], pa.string()),
-                                       "phrase": pa.array([phrase for _, phrase in names], pa.string()), "n": pa.array(n, pa.int64())})
 
+def _named(names: list[tuple[str, str]], n: np.ndarray | list[int], ranges: np.ndarray) -> pa.RecordBatch:
+    """Languages, phrases and their numbers, in order of their ranges, with a row for each range that has any."""
+    first = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]])[:len(ranges)])
+    offsets = pa.array(np.append(first, len(ranges)), pa.int32())
+    columns = {"lang": pa.array([lang for lang, _ in names], pa.string()), "phrase": pa.array([phrase for _, phrase in names], pa.string()),
+               "n": pa.array(n, pa.int64())}
+    return pa.RecordBatch.from_pydict({"range": pa.array(ranges[first], pa.int32()), **{c: pa.ListArray.from_arrays(offsets, v) for c, v in columns.items()}})
 
-def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, shards: int = SHARDS,
-                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Exact counts of all phrases of 1 to `longest` words that occur at least `min_count` times in their language.
 
-    Returns `lang`, `phrase` (words joined by spaces) and `n`; the row with an empty phrase holds the number of all words.
-    """
-    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_phrases(texts, min_count, longest, shards))
+def _phrases_by_range(texts: DataFrame, frequent_map: np.ndarray, longest: int) -> DataFrame:
+    """The frequent phrases of each task with their numbers, in a row for each range of hashes; empty phrases hold the numbers of all words."""
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_map)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _Names()
@@ -257,14 +260,30 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MA
                     for first in names.count(parts[at], at):
                         spans = zip(starts[first:first + length].tolist(), ends[first:first + length].tolist())
                         names.names.append((own[owner[first]], " ".join([text[a:b] for a, b in spans])))
-            yield _named([(lang, "") for lang in totals], list(totals.values()))
+            yield _named([(lang, "") for lang in totals], list(totals.values()), np.zeros(len(totals), np.int32))
             if len(names.known) > _NAMES_HELD:
-                yield _named(names.names, names.n)
+                yield names.by_range()
                 names = _Names()
-        yield _named(names.names, names.n)
+        yield names.by_range()
+
+    return texts.mapInArrow(name, _NAMED)
+
+
+def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, shards: int = SHARDS,
+                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Exact counts of all phrases of 1 to `longest` words that occur at least `min_count` times in their language.
+
+    Returns `lang`, `phrase` (words joined by spaces) and `n`; the row with an empty phrase holds the number of all words.
+    """
+    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+
+    def add_up(table: pa.Table) -> pa.Table:
+        phrases = pa.table({c: pc.list_flatten(table[c]) for c in ("lang", "phrase", "n")})
+        sums = phrases.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+        return sums.filter(pc.or_(pc.greater_equal(sums["n"], min_count), pc.equal(sums["phrase"], "")))
 
-    counts = texts.mapInArrow(name, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return counts.where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+    named = _phrases_by_range(texts, _frequent_phrases(texts, min_count, longest, shards), longest)
+    return named.groupBy("range").applyInArrow(add_up, "lang string, phrase string, n bigint")
 
 
 def _part(first: Column, size: Column) -> Column:

@@ -62,3 +62,11 @@ def test_no_documents(spark):
     df, _ = documents(spark, ["some words"])
     assert phrases.collocations(df.limit(0)).count() == 0
     assert phrases.collocations(df).count() == 0
+
+
+def test_naming_passes_on_ranges_not_a_row_for_each_phrase(spark):
+    text = " ".join(f"w{i}" for i in range(4000))
+    df = spark.createDataFrame([("en", text)] * 2, "lang string, text string").coalesce(1)
+    named = phrases._phrases_by_range(df, np.full(1 << 17, 255, np.uint8), 4)
+    assert named.count() <= (1 << phrases._NAME_BITS) + 2
+    assert phrases.phrase_counts(df, min_count=2).count() == 4000 + 3999 + 3998 + 3997 + 1
