@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -149,9 +150,15 @@ def _bit_map(counts: DataFrame, part: bool, map_bits: int) -> np.ndarray:
     return out
 
 
-def _count_scan(streams: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, scan: int, first_cycle: bool, longest: int, range_bits: int) -> DataFrame:
-    """Hashes of the phrases that are to be counted in this scan, their numbers in a few megabytes of text each, and whether they can be part of longer ones."""
+def _count_scan(streams: DataFrame, now: np.ndarray, cycle_ago: np.ndarray, scan: int, first_cycle: bool, longest: int, range_bits: int,
+                sent: list[Broadcast] | None = None) -> DataFrame:
+    """Hashes of the phrases that are to be counted in this scan, their numbers in a few megabytes of text each, and whether they can be part of longer ones.
+
+    The maps sent to all tasks are added to `sent`, to be destroyed once the scan is over.
+    """
     maps = streams.sparkSession.sparkContext.broadcast((now, cycle_ago))
+    if sent is not None:
+        sent.append(maps)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, earlier = maps.value
@@ -190,10 +197,13 @@ def _frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: in
             cycle_ago = maps[0] if scan >= shards else np.zeros_like(maps[0])
             if scan >= shards and (maps[-1] == cycle_ago).all():
                 return _bit_map(counts, False, map_bits)
-            new = _count_scan(streams.where(F.col("shard") == scan % shards), maps[-1], cycle_ago, scan, scan < shards, longest, range_bits)
+            sent: list[Broadcast] = []
+            new = _count_scan(streams.where(F.col("shard") == scan % shards), maps[-1], cycle_ago, scan, scan < shards, longest, range_bits, sent)
             # A phrase that is still rare a full cycle after it was first counted stays rare.
             last, total = counts, new if counts is None else counts.where(F.col("since") != _MAP).unionByName(new)
             counts = store(_added_up(total, min_count, scan + 2 - shards, range_bits, map_bits))
+            for passed in sent:
+                passed.destroy()  # or every scan's maps stay on disk to the end
             if last is not None:
                 store.drop(last)
             maps = [*maps, _bit_map(counts, True, map_bits)][-shards - 1:]
