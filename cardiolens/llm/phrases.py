@@ -99,14 +99,24 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
         yield langs, [(block, own[block.first:block.first + len(block)]) for block in text_blocks(batch.column(1).to_pylist())]
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted hashes as their differences, first bytes first, then all second bytes and so on: the last ones are 0 and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _by_range(keys: np.ndarray, n: np.ndarray, since: int, part: bool, range_bits: int) -> pa.RecordBatch:
     """Sorted hashes and their numbers, with a row for each range that has any."""
     ranges = (keys >> np.uint64(64 - range_bits)).astype(np.int32)
     first = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]])[:len(keys)])
-    offsets = pa.py_buffer((np.append(first, len(keys)) * 8).astype(np.int32))
-    keys, n = (pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, pa.py_buffer(np.ascontiguousarray(x))]) for x in (keys, n))
+    cuts = np.append(first, len(keys))
+    n = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((cuts * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(n))])
+    packed = pa.array([_packed(keys[a:b]) for a, b in zip(cuts.tolist(), cuts[1:].tolist())], pa.binary())
     return pa.RecordBatch.from_pydict({"range": ranges[first], "since": np.full(len(first), since, np.int32),
-                                       "part": np.full(len(first), part), "keys": keys, "n": n})
+                                       "part": np.full(len(first), part), "keys": packed, "n": n})
 
 
 def _added_up(counts: DataFrame, min_count: int, oldest: int, range_bits: int, map_bits: int) -> DataFrame:
@@ -115,7 +125,8 @@ def _added_up(counts: DataFrame, min_count: int, oldest: int, range_bits: int, m
     Every range also gets its share of two bit maps: of the frequent phrases that can be part of longer ones, and of all.
     """
     def add_up(table: pa.Table) -> pa.Table:
-        keys, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("keys", np.uint64), ("n", np.int64)))
+        keys = np.concatenate([_unpacked(own) for own in table["keys"].to_pylist()])
+        n = np.frombuffer(b"".join(table["n"].to_pylist()), np.int64)
         sizes = pc.binary_length(table["keys"]).to_numpy() // 8
         since, part = (np.repeat(table[c].to_numpy(), sizes) for c in ("since", "part"))
         order = np.argsort(keys)

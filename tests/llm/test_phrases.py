@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardiolens.llm import phrases
@@ -70,3 +71,12 @@ def test_naming_passes_on_ranges_not_a_row_for_each_phrase(spark):
     named = phrases._phrases_by_range(df, np.full(1 << 17, 255, np.uint8), 4)
     assert named.count() <= (1 << phrases._NAME_BITS) + 2
     assert phrases.phrase_counts(df, min_count=2).count() == 4000 + 3999 + 3998 + 3997 + 1
+
+
+def test_sorted_hashes_pack_smaller_and_come_back():
+    """Close hashes, as in one range of many, differ in their lower bytes only."""
+    keys = np.unique(np.random.default_rng(5).integers(1 << 59, 1 << 60, 20_000, np.uint64))
+    packed = phrases._packed(keys)
+    assert (phrases._unpacked(packed) == keys).all()
+    assert len(pa.compress(packed, "lz4_raw", asbytes=True)) < 0.8 * len(pa.compress(keys.tobytes(), "lz4_raw", asbytes=True))
+    assert len(phrases._unpacked(phrases._packed(keys[:0]))) == 0
